@@ -102,7 +102,7 @@ FROM bank_contests s FULL OUTER JOIN b ON s.contest_key = b.contest_key
 APPLY_PROBLEM_TAGS_SQL = """
 WITH e AS (
   SELECT t.problem_id, t.tagged_at, lower(trim(t.primary_topic)) AS primary_topic,
-         list_transform(t.secondary_topics, x -> lower(trim(x))) AS secondary_topics, t.techniques
+         list_transform(t.secondary_topics, lambda x: lower(trim(x))) AS secondary_topics, t.techniques
   FROM problem_tags t WHERE t.problem_id IN (SELECT problem_id FROM bank_problems)),
 l AS (
   SELECT problem_id,

@@ -83,7 +83,7 @@ WITH r AS (
          CASE WHEN json_type(try_cast(metrics_json AS JSON), '$.validation.rmse') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
               THEN json_extract(try_cast(metrics_json AS JSON), '$.validation.rmse')::DOUBLE END AS validation_rmse
   FROM model_registry),
-u AS (SELECT * FROM r WHERE validation_rmse IS NOT NULL AND NOT isnan(validation_rmse))
+u AS (SELECT * FROM r WHERE validation_rmse IS NOT NULL AND (isfinite(validation_rmse) OR isinf(validation_rmse)))
 SELECT feature_version, target_column, run_name, validation_rmse, runs_considered FROM (
   SELECT *, count(*) OVER (PARTITION BY feature_version, target_column) AS runs_considered,
          row_number() OVER (PARTITION BY feature_version, target_column
@@ -102,16 +102,16 @@ CONVERT_PREDICTIONS_SQL = """
 WITH rng AS (SELECT min(difficulty_estimate) AS lo, greatest(max(difficulty_estimate) - min(difficulty_estimate), 1e-9) AS span
              FROM bank_problems WHERE difficulty_estimate IS NOT NULL),
 s AS (SELECT s.run_name, s.problem_id, s.created_at, r.target_column,
-             CASE WHEN isnan(s.predicted_difficulty) THEN NULL ELSE s.predicted_difficulty END AS d,
-             CASE WHEN isnan(s.predicted_solve_rate) THEN NULL ELSE s.predicted_solve_rate END AS r
+             CASE WHEN isfinite(s.predicted_difficulty) OR isinf(s.predicted_difficulty) THEN s.predicted_difficulty END AS d,
+             CASE WHEN isfinite(s.predicted_solve_rate) OR isinf(s.predicted_solve_rate) THEN s.predicted_solve_rate END AS r
       FROM model_scores s JOIN model_registry r USING (run_name))
 SELECT run_name, problem_id, created_at,
        CASE WHEN target_column IN ('difficulty_estimate', 'predicted_difficulty') THEN d
-            WHEN target_column IN ('solve_rate', 'predicted_solve_rate') THEN 1.0 - least(greatest(r, 0.0), 1.0)
+            WHEN target_column IN ('solve_rate', 'predicted_solve_rate') THEN 1.0 - CASE WHEN r IS NOT NULL THEN least(greatest(r, 0.0), 1.0) END
             ELSE d END AS difficulty,
        CASE WHEN target_column IN ('difficulty_estimate', 'predicted_difficulty')
-              THEN least(greatest(1.0 - (d - lo) / span, 0.0), 1.0)
-            WHEN target_column IN ('solve_rate', 'predicted_solve_rate') THEN least(greatest(r, 0.0), 1.0)
+              THEN CASE WHEN d IS NOT NULL THEN least(greatest(1.0 - (d - lo) / span, 0.0), 1.0) END
+            WHEN target_column IN ('solve_rate', 'predicted_solve_rate') THEN CASE WHEN r IS NOT NULL THEN least(greatest(r, 0.0), 1.0) END
        END AS rate
 FROM s, rng
 """
@@ -128,9 +128,9 @@ CASE WHEN count(*) < 2 THEN 0.0
 
 REGRESSION_METRICS_SQL = f"""
 WITH l AS (
-  SELECT run_name, problem_id, CASE WHEN isnan(predicted_difficulty) THEN NULL ELSE predicted_difficulty END AS prediction
+  SELECT run_name, problem_id, CASE WHEN isfinite(predicted_difficulty) OR isinf(predicted_difficulty) THEN predicted_difficulty END AS prediction
   FROM (SELECT *, row_number() OVER (PARTITION BY run_name, problem_id
-          ORDER BY created_at DESC, CASE WHEN isnan(predicted_difficulty) THEN NULL ELSE predicted_difficulty END DESC NULLS LAST) AS rn
+          ORDER BY created_at DESC, CASE WHEN isfinite(predicted_difficulty) OR isinf(predicted_difficulty) THEN predicted_difficulty END DESC NULLS LAST) AS rn
         FROM model_scores) WHERE rn = 1),
 j AS (SELECT l.run_name, l.prediction, p.difficulty_estimate AS label, {_SPLIT_CASE} AS split_name
       FROM l JOIN bank_problems p USING (problem_id)
@@ -141,7 +141,7 @@ SELECT run_name, split_name, {_METRICS_SELECT} FROM j GROUP BY run_name, split_n
 _LATEST_SCORE_CTE = """
 ls AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_name, problem_id
-          ORDER BY created_at DESC, CASE WHEN isnan(predicted_solve_rate) THEN NULL ELSE predicted_solve_rate END DESC NULLS LAST) AS rn
+          ORDER BY created_at DESC, CASE WHEN isfinite(predicted_solve_rate) OR isinf(predicted_solve_rate) THEN predicted_solve_rate END DESC NULLS LAST) AS rn
         FROM model_scores) WHERE rn = 1)
 """
 
@@ -149,11 +149,11 @@ UPSERT_PREDICTIONS_SQL = f"""
 WITH k AS (SELECT * FROM model_scores
            WHERE problem_id IN (SELECT problem_id FROM bank_problems) AND run_name IN (SELECT run_name FROM model_registry)),
 ls AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_name, problem_id
-          ORDER BY created_at DESC, CASE WHEN isnan(predicted_solve_rate) THEN NULL ELSE predicted_solve_rate END DESC NULLS LAST) AS rn
+          ORDER BY created_at DESC, CASE WHEN isfinite(predicted_solve_rate) OR isinf(predicted_solve_rate) THEN predicted_solve_rate END DESC NULLS LAST) AS rn
         FROM k) WHERE rn = 1)
 SELECT run_name, problem_id,
-       CASE WHEN predicted_solve_rate IS NULL OR isnan(predicted_solve_rate) THEN 0.0 ELSE predicted_solve_rate END AS predicted_solve_rate,
-       CASE WHEN isnan(predicted_difficulty) THEN NULL ELSE predicted_difficulty END AS predicted_difficulty
+       coalesce(CASE WHEN isfinite(predicted_solve_rate) OR isinf(predicted_solve_rate) THEN predicted_solve_rate END, 0.0) AS predicted_solve_rate,
+       CASE WHEN isfinite(predicted_difficulty) OR isinf(predicted_difficulty) THEN predicted_difficulty END AS predicted_difficulty
 FROM ls
 """
 
@@ -161,8 +161,8 @@ SNAPSHOT_WITH_PREDICTIONS_SQL = f"""
 WITH run AS (SELECT run_name FROM model_registry ORDER BY created_at DESC, run_name DESC LIMIT 1),
 {_LATEST_SCORE_CTE}
 SELECT p.problem_id, p.year, p.contest_type, p.problem_number,
-       CASE WHEN isnan(ls.predicted_solve_rate) THEN NULL ELSE ls.predicted_solve_rate END AS predicted_solve_rate,
-       CASE WHEN isnan(ls.predicted_difficulty) THEN NULL ELSE ls.predicted_difficulty END AS predicted_difficulty
+       CASE WHEN isfinite(ls.predicted_solve_rate) OR isinf(ls.predicted_solve_rate) THEN ls.predicted_solve_rate END AS predicted_solve_rate,
+       CASE WHEN isfinite(ls.predicted_difficulty) OR isinf(ls.predicted_difficulty) THEN ls.predicted_difficulty END AS predicted_difficulty
 FROM bank_problems p LEFT JOIN ls ON ls.problem_id = p.problem_id AND ls.run_name IN (SELECT run_name FROM run)
 """
 
