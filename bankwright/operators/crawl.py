@@ -86,7 +86,12 @@ def page_frontier(runs: DataFrame, catalog: DataFrame, base_url: str = K.WIKI_BA
 
 
 def fetch_outcomes(attempts: DataFrame) -> DataFrame:
-    """HTTP outcome per (run, url): the lowest attempt with 200 or 404 decides.
+    """HTTP outcome per (run, url): the lowest attempt with 200 or 404 decides."""
+    return attempt_outcomes(attempts).drop("last_attempt_at")
+
+
+def attempt_outcomes(attempts: DataFrame) -> DataFrame:
+    """Fetch outcome per (run, url) plus the time of the last attempt.
 
     All aggregates ignore repeated identical rows, so the log needs no
     separate de-duplication shuffle, and partial aggregation runs before it.
@@ -99,6 +104,7 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
         F.max(third_failed).alias("third_failed"),
         F.max(F.when(third_failed, F.col("error"))).alias("third_error"),
         F.size(F.collect_set("attempt")).cast("int").alias("attempts"),
+        F.max("attempted_at").alias("last_attempt_at"),
     )
     http_status = F.col("decided_status")
     error = (
@@ -109,7 +115,7 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
     )
     return agg.select(
         "run_key", "url", http_status.cast("int").alias("http_status"), error.alias("error"), "attempts",
-        F.coalesce(http_status == 200, F.lit(False)).alias("fetched"),
+        F.coalesce(http_status == 200, F.lit(False)).alias("fetched"), "last_attempt_at",
     )
 
 

@@ -24,6 +24,7 @@ def upsert(
     keys: Sequence[str],
     now,
     insert_defaults: dict[str, Column] | None = None,
+    stamp_from: str | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` by ``keys``.
 
@@ -31,12 +32,15 @@ def upsert(
     columns it does not supply keep the stored value (or take
     ``insert_defaults`` for new keys).  ``created_at`` is set on insert and
     kept on update; ``updated_at`` is set on insert and moves only when a
-    supplied value changed.  The result carries a ``created`` flag.
+    supplied value changed.  The time written is ``now``, or, with
+    ``stamp_from``, that batch column of each row (for example the fetch time
+    of the page a record came from), which keeps replays deterministic.  The
+    result carries a ``created`` flag.
     """
     keys = list(keys)
     insert_defaults = insert_defaults or {}
-    now_col = F.lit(now).cast("timestamp")
     supplied = [c for c in batch.columns if c not in keys]
+    now_col = F.col(f"_new_{stamp_from}") if stamp_from else F.lit(now).cast("timestamp")
     t = target.withColumn("_in_target", F.lit(True))
     b = batch.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in supplied], F.lit(True).alias("_in_batch"))
     joined = t.join(b, keys, "full_outer")

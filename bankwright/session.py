@@ -42,3 +42,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's outputs."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers on every executor.
+
+    Stages that run Python per partition (``mapInArrow``, ``applyInPandas``)
+    call functions of this package, which workers import by name.  The
+    package is zipped once per application into the shared checkpoint folder
+    and added with ``addPyFile``; when the package is already on the
+    workers' path (an installed wheel) this is harmless.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "python-package")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(
+        os.path.join(target, "bankwright"), "zip", root_dir=os.path.dirname(package_dir), base_dir="bankwright"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
