@@ -148,3 +148,93 @@ def paper_detail(spark: SparkSession, tables_dir: str, name: str | None = None)
         F.col("constraint_config_json").alias("constraints"),
         F.coalesce(F.col("items"), F.array().cast(nested.schema["items"].dataType)).alias("items"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the deterministic jobs above.
+
+
+def _nn(x: str) -> str:
+    """NaN as NULL (every NaN bit pattern)."""
+    return f"CASE WHEN isfinite({x}) OR isinf({x}) THEN {x} END"
+
+
+_EFFECTIVE_CTE = """
+r AS (
+  SELECT * FROM (
+    SELECT *, count(*) OVER (PARTITION BY name) AS requests,
+           row_number() OVER (PARTITION BY name ORDER BY requested_at DESC, n_problems DESC,
+                              time_limit_minutes DESC) AS rn
+    FROM paper_requests) WHERE rn = 1),
+latest AS (SELECT run_name FROM model_registry ORDER BY created_at DESC, run_name DESC LIMIT 1),
+e AS (
+  SELECT name, n_problems::INT AS n_problems, time_limit_minutes::INT AS time_limit_minutes, contest_type,
+         year::INT AS year, coalesce(run_name, (SELECT run_name FROM latest)) AS run_used, requests, topic_bounds
+  FROM r)
+"""
+
+EFFECTIVE_REQUESTS_SQL = f"""
+WITH {_EFFECTIVE_CTE}
+SELECT name, n_problems, time_limit_minutes, contest_type, year, run_used,
+       coalesce(run_used IN (SELECT run_name FROM model_registry), false) AS run_known, requests
+FROM e
+"""
+
+TOPIC_BOUNDS_SQL = f"""
+WITH {_EFFECTIVE_CTE},
+j AS (SELECT name, try_cast(topic_bounds AS JSON) AS b FROM e),
+o AS (SELECT name, b FROM j WHERE json_type(b) = 'OBJECT')
+SELECT name, t.key AS topic,
+       trunc(try_cast(trim(json_extract_string(t.value, '$.min')) AS DOUBLE))::INT AS min_count,
+       trunc(try_cast(trim(json_extract_string(t.value, '$.max')) AS DOUBLE))::INT AS max_count
+FROM o, json_each(o.b) t
+"""
+
+_POOL_CTE = f"""
+{_EFFECTIVE_CTE},
+pool AS (
+  SELECT e.name, e.run_used, p.problem_id, p.difficulty_estimate, p.estimated_solve_minutes,
+         p.problem_length_words, p.primary_topic, p.techniques
+  FROM e JOIN bank_problems p
+    ON (coalesce(e.contest_type, '') = '' OR p.contest_type = e.contest_type)
+   AND (coalesce(e.year, 0) = 0 OR p.year = e.year))
+"""
+
+CANDIDATES_SQL = f"""
+WITH {_POOL_CTE},
+ls AS (
+  SELECT * FROM (
+    SELECT run_name, problem_id, predicted_solve_rate, predicted_difficulty,
+           row_number() OVER (PARTITION BY run_name, problem_id
+                              ORDER BY created_at DESC, {_nn('predicted_solve_rate')} DESC NULLS LAST) AS rn
+    FROM model_scores) WHERE rn = 1),
+j AS (
+  SELECT pool.*, ls.problem_id IS NOT NULL AS scored,
+         CASE WHEN ls.problem_id IS NOT NULL THEN coalesce({_nn('ls.predicted_solve_rate')}, 0.0) END AS rate,
+         {_nn('ls.predicted_difficulty')} AS pdiff
+  FROM pool LEFT JOIN ls ON ls.run_name = pool.run_used AND ls.problem_id = pool.problem_id),
+d AS (
+  SELECT *, coalesce(pdiff, CASE WHEN scored THEN printf('%.4f', 1.0 - rate)::DOUBLE END,
+                     difficulty_estimate, 0.0) AS difficulty
+  FROM j)
+SELECT name, problem_id, rate, difficulty,
+       CASE WHEN rate IS NOT NULL THEN rate * (1.0 - rate)
+            ELSE 1.0 - abs(least(greatest(difficulty / 7.0, 0.0), 1.0) - 0.5) END AS weight,
+       CASE WHEN estimated_solve_minutes IS NULL OR estimated_solve_minutes = 0
+            THEN greatest(coalesce(problem_length_words, 0) / 18.0, 2.0) ELSE estimated_solve_minutes END AS minutes,
+       primary_topic, coalesce(techniques, []::VARCHAR[]) AS techniques
+FROM d
+"""
+
+POOL_SIZES_SQL = f"""
+WITH {_POOL_CTE},
+c AS (SELECT name, count(*) AS n FROM pool GROUP BY name)
+SELECT e.name, coalesce(c.n, 0)::BIGINT AS source_problem_count, coalesce(c.n, 0) >= e.n_problems AS enough
+FROM e LEFT JOIN c USING (name)
+"""
+
+TECHNIQUE_GROUPS_SQL = f"""
+WITH {_POOL_CTE}
+SELECT name, techniques, count(*)::BIGINT AS members, list_sort(list(problem_id)) AS problem_ids
+FROM pool WHERE len(techniques) > 0
+GROUP BY name, techniques HAVING count(*) >= 2
+"""
