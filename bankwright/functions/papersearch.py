@@ -16,10 +16,14 @@ Two steps:
    dominator shares its technique group, or dominators span ``n`` distinct
    groups: in any paper holding c, some dominator is then free to replace it
    without breaking a constraint or worsening the result.
-2. Depth-first branch and bound over the survivors in (weight desc, minutes,
-   id) order.  The bound is the better of the plain top-r weights and a
-   Lagrangian bound on the time budget; a subtree is also cut when its
-   cheapest completion overruns the budget or cannot meet a topic minimum.
+2. Depth-first branch and bound over the survivors, ordered by reduced cost
+   ``w - lam * m`` with ``lam`` the Lagrange multiplier of the time budget at
+   the root.  The bound is the better of the plain top-r weights and that
+   Lagrangian bound; a subtree is also cut when its cheapest completion
+   overruns the budget or cannot meet a topic minimum.  On the branch that
+   skips a candidate, every undecided candidate it dominates is banned (the
+   same exchange argument), which removes the many equivalent papers that
+   equal weights and minutes would otherwise make the search visit.
 """
 
 from __future__ import annotations
@@ -57,6 +61,33 @@ def prune(weights, minutes, ids, groups, classes, n: int) -> np.ndarray:
     return np.asarray(keep, dtype=np.int64)
 
 
+def _top_sum(values: np.ndarray, r: int) -> float:
+    """Sum of the ``r`` largest values."""
+    if r >= values.size:
+        return float(values.sum())
+    return float(np.partition(values, values.size - r)[values.size - r:].sum())
+
+
+def lagrange_bound(w: np.ndarray, m: np.ndarray, r: int, budget: float, lam: float) -> float:
+    """Upper bound on the weight of ``r`` items within ``budget`` minutes, for any lam >= 0."""
+    return _top_sum(w - lam * m, r) + lam * budget
+
+
+def root_multiplier(w: np.ndarray, m: np.ndarray, r: int, budget: float) -> float:
+    """The multiplier that minimizes the Lagrangian bound (it is convex in lam)."""
+    if w.size == 0 or r <= 0:
+        return 0.0
+    a, b = 0.0, float(max(w.max(), EPS) / max(m.min(), EPS))
+    for _ in range(40):
+        x1, x2 = a + 0.382 * (b - a), a + 0.618 * (b - a)
+        if lagrange_bound(w, m, r, budget, x1) <= lagrange_bound(w, m, r, budget, x2):
+            b = x2
+        else:
+            a = x1
+    lam = (a + b) / 2
+    return lam if lagrange_bound(w, m, r, budget, lam) < lagrange_bound(w, m, r, budget, 0.0) else 0.0
+
+
 def choose(weights, minutes, ids, groups, classes, n: int, budget: float, lo, hi, node_limit: int = 2_000_000):
     """Best paper as (status, chosen indices, nodes searched).
 
@@ -77,33 +108,27 @@ def choose(weights, minutes, ids, groups, classes, n: int, budget: float, lo, hi
         return "infeasible", [], 0
 
     keep = prune(weights, minutes, ids, groups, classes, n)
+    if keep.size < n:
+        return "infeasible", [], 0
+    lam = root_multiplier(weights[keep], minutes[keep], n, budget)
+    # Search order: reduced cost w - lam * m first, so good papers are met early.
+    reduced = weights[keep] - lam * minutes[keep]
+    keep = keep[sorted(range(keep.size), key=lambda i: (-reduced[i], -weights[keep[i]], minutes[keep[i]], ids[keep[i]]))]
     w, m, g, c = weights[keep], minutes[keep], groups[keep], classes[keep]
     ids_kept = [ids[i] for i in keep]
     size = len(keep)
-    _, g = np.unique(g, return_inverse=True)
-    used = np.zeros(g.max() + 1 if size else 1, dtype=bool)
+    _, g, group_sizes = np.unique(g, return_inverse=True, return_counts=True)
+    alone = group_sizes[g] == 1
+    # Preference rank by (weight desc, minutes, id): the order dominance is judged by.
+    pref = np.empty(size, dtype=np.int64)
+    pref[sorted(range(size), key=lambda i: (-w[i], m[i], ids_kept[i]))] = np.arange(size)
+    banned = np.zeros(size, dtype=bool)
+    used = np.zeros(g.max() + 1, dtype=bool)
     counts = np.zeros(len(lo), dtype=np.int64)
     chosen: list[int] = []
     best = {"key": None, "w": -np.inf, "m": np.inf, "pick": None}
     nodes = [0]
 
-    def lagrange(idx, r, rem, lam):
-        vals = w[idx] - lam * m[idx]
-        top = np.partition(vals, vals.size - r)[vals.size - r:] if r < vals.size else vals
-        return top.sum() + lam * rem
-
-    def bound_lambda(idx, r, rem):
-        # Convex in lambda: a short golden-section search for its minimum.
-        a, b = 0.0, float(w[idx].max() / max(m[idx].min(), EPS))
-        f0 = lagrange(idx, r, rem, 0.0)
-        for _ in range(20):
-            x1, x2 = a + 0.382 * (b - a), a + 0.618 * (b - a)
-            if lagrange(idx, r, rem, x1) <= lagrange(idx, r, rem, x2):
-                b = x2
-            else:
-                a = x1
-        return min(f0, lagrange(idx, r, rem, (a + b) / 2))
-
     def leaf(W, M):
         if np.any(counts < lo):
             return
@@ -112,7 +137,7 @@ def choose(weights, minutes, ids, groups, classes, n: int, budget: float, lo, hi
         if best["key"] is None or key < best["key"]:
             best.update(key=key, w=W, m=M, pick=list(chosen))
 
-    def search(start, W, M, depth_for_lambda):
+    def search(start, W, M):
         nodes[0] += 1
         if nodes[0] > node_limit:
             return
@@ -123,7 +148,7 @@ def choose(weights, minutes, ids, groups, classes, n: int, budget: float, lo, hi
         r = n - k
         rem = budget - M
         tail = np.arange(start, size)
-        ok = ~used[g[tail]] & (m[tail] <= rem + EPS) & (counts[c[tail]] < hi[c[tail]])
+        ok = ~banned[tail] & ~used[g[tail]] & (m[tail] <= rem + EPS) & (counts[c[tail]] < hi[c[tail]])
         idx = tail[ok]
         if idx.size < r:
             return
@@ -134,33 +159,38 @@ def choose(weights, minutes, ids, groups, classes, n: int, budget: float, lo, hi
             avail = np.bincount(c[idx], minlength=len(lo))
             if np.any(avail < need):
                 return
-        cheapest = np.partition(m[idx], r - 1)[:r].sum()
+        cheapest = _top_sum(-m[idx], r) * -1.0
         if cheapest > rem + EPS:
             return
-        upper = W + w[idx[:r]].sum()
         if best["key"] is not None:
+            upper = W + min(_top_sum(w[idx], r), lagrange_bound(w[idx], m[idx], r, rem, lam))
             if upper < best["w"] - EPS:
                 return
-            if depth_for_lambda and cheapest <= rem and upper >= best["w"] - EPS:
-                upper = min(upper, W + bound_lambda(idx, r, rem))
-                if upper < best["w"] - EPS:
-                    return
             if upper <= best["w"] + EPS and M + cheapest > best["m"] + EPS:
                 return
         j = int(idx[0])
         chosen.append(j)
         used[g[j]] = True
         counts[c[j]] += 1
-        search(j + 1, W + w[j], M + m[j], depth_for_lambda)
+        search(j + 1, W + w[j], M + m[j])
         chosen.pop()
         used[g[j]] = False
         counts[c[j]] -= 1
-        search(j + 1, W, M, depth_for_lambda)
+        # Skipping j: a candidate j dominates cannot be in a best paper of this
+        # branch, since swapping it for j (whose group is then free) is better.
+        later = tail[tail > j]
+        dominated = (c[later] == c[j]) & (m[later] >= m[j] - EPS) & (pref[later] > pref[j]) & ~banned[later]
+        if not alone[j]:
+            dominated &= g[later] == g[j]
+        newly = later[dominated]
+        banned[newly] = True
+        search(j + 1, W, M)
+        banned[newly] = False
 
     limit = sys.getrecursionlimit()
     sys.setrecursionlimit(max(limit, 4 * size + 1000))
     try:
-        search(0, 0.0, 0.0, True)
+        search(0, 0.0, 0.0)
     finally:
         sys.setrecursionlimit(limit)
     if best["pick"] is None:

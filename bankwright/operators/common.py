@@ -76,3 +76,16 @@ def nan_low(c: str) -> Column:
     """Sort key that ranks NULL and NaN below every number (use with desc)."""
     col = F.col(c)
     return F.when(col.isNull() | F.isnan(col), F.lit(None).cast("double")).otherwise(col)
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python stage at least one input partition per core.
+
+    A large table already arrives in many splits and is left alone (no
+    shuffle).  A table stored as a few big files or row groups would put a
+    per-row Python pass on a few cores, so it is spread round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import wikihtml
+from .common import spread_for_python
 
 IMAGE_TYPE = T.ArrayType(
     T.StructType(
@@ -79,7 +80,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     keep = [f for f in pages.schema.fields if f.name != "html"]
     schema = T.StructType(keep + EXTRACTED_FIELDS)
-    ordered = pages.select(*[f.name for f in keep], "html")
+    ordered = spread_for_python(pages.select(*[f.name for f in keep], "html"))
     return ordered.mapInArrow(_read_batches, schema)
 
 
