@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import keys as K
-from .common import broadcast_if_small
 
 # Years crawled when a run names none, and the pages of a test-mode run.
 DEFAULT_FIRST_YEAR = 2010
@@ -52,13 +51,14 @@ def _run_years(runs: DataFrame) -> DataFrame:
 def frontier_contests(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     """(run_key, year, contest_type, problems) for every contest a run's arguments call for.
 
-    The catalog is folded into one row holding all contest types, so each run
-    picks its types from that array; a filter naming an unknown type picks none.
+    The catalog is a fixed dimension (one row per contest type), so it is read
+    once and inlined as a literal array; each run picks its types from that
+    array, and a filter naming an unknown type picks none.
     """
-    types = catalog.agg(
-        F.collect_list(F.struct(F.col("contest_type"), F.col("problems"))).alias("catalog_types")
-    )
-    per_run = _run_years(runs).crossJoin(broadcast_if_small(types, 1))
+    rows = catalog.select("contest_type", F.col("problems").cast("int")).collect()
+    types = F.array(*[F.struct(F.lit(r[0]).alias("contest_type"), F.lit(r[1]).alias("problems")) for r in rows])
+    per_run = _run_years(runs).withColumn("catalog_types", types if rows else F.array().cast(
+        "array<struct<contest_type:string,problems:int>>"))
     chosen = F.filter(
         "catalog_types",
         lambda t: F.col("type_filter").isNull() | (t["contest_type"] == F.col("type_filter")),
@@ -235,7 +235,7 @@ def upsert_counts(pages: DataFrame, problems: DataFrame) -> DataFrame:
         F.count_if(F.col("change") == "created").alias("created"),
         F.count_if(F.col("change") == "updated").alias("updated"),
     )
-    bank = problems.agg(F.count_distinct("problem_id").alias("_bank"))
-    return counts.crossJoin(bank).select(
-        "processed", "created", "updated", (F.col("_bank") + F.col("created")).alias("bank_after")
+    bank = problems.agg(F.count_distinct("problem_id")).first()[0]
+    return counts.select(
+        "processed", "created", "updated", (F.lit(bank) + F.col("created")).alias("bank_after")
     )

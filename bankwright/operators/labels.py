@@ -128,11 +128,12 @@ def median_baseline(problems: DataFrame, target: str = DEFAULT_TARGET, **split_a
     labelled = with_split(problems, **split_args).where(F.col(target).isNotNull()).select(
         "split_name", F.col(target).alias("label")
     )
-    med = labelled.where(F.col("split_name") == "train").agg(F.median("label").alias("prediction"))
-    scored = labelled.join(evaluation_splits(labelled), "split_name", "left_semi").crossJoin(med)
+    med = labelled.where(F.col("split_name") == "train").agg(F.median("label")).first()[0]
+    prediction = F.lit(med).cast("double")
+    scored = labelled.join(evaluation_splits(labelled), "split_name", "left_semi").withColumn("prediction", prediction)
     scored = scored.where(F.col("prediction").isNotNull())
     metrics = error_metrics(scored, ["split_name"])
-    return metrics.crossJoin(med).select("split_name", "n", "prediction", "rmse", "mae", "r2")
+    return metrics.select("split_name", "n", prediction.alias("prediction"), "rmse", "mae", "r2")
 
 
 def approx_label_median(problems: DataFrame, target: str = DEFAULT_TARGET, accuracy: int = 10000) -> DataFrame:

@@ -79,10 +79,11 @@ def convert_prediction_columns(target, raw_difficulty, raw_rate, lo, span):
 
 def convert_predictions(scores: DataFrame, registry: DataFrame, problems: DataFrame) -> DataFrame:
     """Each stored score row as (difficulty, rate) according to its run's target."""
-    rng = label_range(problems).select(F.col("min_label").alias("_lo"), F.col("span").alias("_span"))
-    joined = scores.join(registry.select("run_name", "target_column"), "run_name", "inner").crossJoin(rng)
+    lo, span = label_range(problems).select("min_label", "span").first()
+    joined = scores.join(registry.select("run_name", "target_column"), "run_name", "inner")
     difficulty, rate = convert_prediction_columns(
-        "target_column", F.col("predicted_difficulty"), F.col("predicted_solve_rate"), F.col("_lo"), F.col("_span")
+        "target_column", F.col("predicted_difficulty"), F.col("predicted_solve_rate"),
+        F.lit(lo).cast("double"), F.lit(span).cast("double"),
     )
     return joined.select("run_name", "problem_id", "created_at", difficulty.alias("difficulty"), rate.alias("rate"))
 
