@@ -87,10 +87,21 @@ def upsert_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.upsert_problems(t.bank_problems, I.newest_records(_records(spark, tables_dir)))
 
 
+def written_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page pass written once under the checkpoint folder and read back.
+
+    Jobs that use the extraction in more than one branch read it from here,
+    so pages are parsed once and a lost executor costs a re-read, not a re-parse.
+    """
+    path = scratch_path(spark, "extracted-pages")
+    extracted_pages(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status, contest and page counts per crawl run."""
     t = Tables(spark, tables_dir)
-    outcomes = _outcomes(spark, tables_dir)
+    outcomes = _outcomes(spark, tables_dir, written_extraction(spark, tables_dir))
     changes = I.change_kinds(_records(spark, tables_dir, outcomes), t.bank_problems)
     return I.run_summary(t.crawl_runs, t.contest_catalog, outcomes, changes)
 
