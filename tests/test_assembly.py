@@ -64,6 +64,7 @@ def test_assemble_matches_brute_force(spark):
     requests = spark.createDataFrame(req, "name string, n_problems int, time_limit_minutes int").selectExpr(
         "*", "CAST(NULL AS STRING) AS contest_type", "CAST(NULL AS INT) AS year",
         "CAST(NULL AS STRING) AS run_used", "CAST(NULL AS STRING) AS topic_bounds",
+        "TIMESTAMP'2025-01-01 00:00:00' AS requested_at",
     )
     cand_df = spark.createDataFrame(cands, CAND_SCHEMA)
     bound_df = spark.createDataFrame(bounds, "name string, topic string, min_count int, max_count int")
