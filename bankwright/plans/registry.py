@@ -47,6 +47,31 @@ def upsert_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.stored_predictions(t.model_scores, t.bank_problems, t.model_registry).drop("created_at")
 
 
+def store_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the stored predictions partitioned by run; returns processed, stored and dropped counts.
+
+    Dropped rows name a problem or run that is not registered; superseded rows
+    are earlier writes of a (run, problem) that a later one replaced.
+    """
+    import os
+
+    from ..session import scratch_path
+
+    t = Tables(spark, tables_dir)
+    stored = R.stored_predictions(t.model_scores, t.bank_problems, t.model_registry)
+    path = os.path.join(out_dir or scratch_path(spark, "predictions"), "problem_predictions")
+    stored.write.mode("overwrite").partitionBy("run_name").parquet(path)
+    kept = spark.read.parquet(path).count()
+    known = t.model_scores.join(t.bank_problems.select("problem_id"), "problem_id", "left_semi").join(
+        t.model_registry.select("run_name"), "run_name", "left_semi"
+    ).count()
+    processed = t.model_scores.count()
+    return spark.createDataFrame(
+        [(path, processed, kept, processed - known, known - kept)],
+        "path string, processed bigint, stored bigint, dropped bigint, superseded bigint",
+    )
+
+
 def snapshot_with_predictions(spark: SparkSession, tables_dir: str, run_name: str | None = None) -> DataFrame:
     """Every bank problem with one run's prediction (default: the latest registered run)."""
     t = Tables(spark, tables_dir)
