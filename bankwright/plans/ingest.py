@@ -146,9 +146,34 @@ def ingest_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     I.run_summary(t.crawl_runs, t.contest_catalog, page_log, changes).write.mode("overwrite").parquet(
         paths["run_summary"]
     )
+    paths["manifests"] = os.path.join(out_dir, "manifests")
+    run_manifests(spark, t.crawl_runs, paths).write.mode("overwrite").json(paths["manifests"])
     return paths
 
 
+def run_manifests(spark: SparkSession, runs: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """One manifest per run: key, status, times, counters, arguments, and where its issues are.
+
+    Issues can be many per run, so the manifest counts them and points at the
+    issue table instead of embedding them.
+    """
+    summary = spark.read.parquet(paths["run_summary"])
+    issues = spark.read.parquet(paths["issues"]).groupBy("run_key").agg(
+        F.count_if(F.col("level") == "error").alias("errors"),
+        F.count_if(F.col("level") == "warning").alias("warnings"),
+    )
+    args = runs.select(
+        "run_key", "delay_seconds",
+        F.struct("contest_filter", "years_arg", "test_mode").alias("arguments"),
+    )
+    return summary.join(args, "run_key", "left").join(issues, "run_key", "left").select(
+        "run_key", "status", "started_at", "completed_at", "delay_seconds", "contests_attempted",
+        "contests_completed", "problems_seen", "problems_created", "problems_updated", "problems_failed",
+        "arguments", F.coalesce("errors", F.lit(0)).alias("errors"), F.coalesce("warnings", F.lit(0)).alias("warnings"),
+        F.lit(paths["issues"]).alias("issues_path"),
+    )
+
+
 def page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingest job and return its run summaries, read back from the written output."""
     paths = ingest_pages(spark, tables_dir)

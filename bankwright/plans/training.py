@@ -13,6 +13,7 @@ from ..functions import numeric as N
 from ..functions import splits as S
 from ..operators import features as FT
 from ..operators import labels as L
+from ..operators import merge as M
 from ..operators import registry as R
 from ..operators import training as TR
 from ..session import scratch_path
@@ -143,7 +144,8 @@ def train_difficulty_model(spark: SparkSession, tables_dir: str, feature_version
 
     Validates that labelled train rows exist, compares the candidates, refits
     the winner on all labelled rows, scores every problem, saves the model,
-    appends a registry row and writes the predictions partitioned by run.
+    upserts the run into the registry (written beside the model) and writes
+    the predictions partitioned by run.
     """
     t = Tables(spark, tables_dir)
     check = L.validate_snapshot(t.bank_problems).first()
@@ -165,12 +167,14 @@ def train_difficulty_model(spark: SparkSession, tables_dir: str, feature_version
                      S.split_version(S.DEFAULT_TRAIN_END_YEAR, S.DEFAULT_VALIDATION_YEARS, S.DEFAULT_TEST_YEARS),
                      json.dumps({"trees": TR.FOREST_TREES, "rounds": TR.BOOSTING_ROUNDS, "step": TR.BOOSTING_STEP}),
                      json.dumps(metrics, sort_keys=True), None, os.path.join(out_dir, "model"), now.replace(tzinfo=None))]
-    spark.createDataFrame(
+    new_run = spark.createDataFrame(
         registry_row,
         "run_name string, model_family string, target_column string, feature_version string, split_version string, "
         "params_json string, metrics_json string, training_snapshot_path string, artifact_path string, "
         "created_at timestamp",
-    ).write.mode("overwrite").parquet(os.path.join(out_dir, "registry_row"))
+    )
+    registered = M.upsert(t.model_registry, new_run.drop("created_at"), ["run_name"], now.replace(tzinfo=None))
+    registered.drop("created").write.mode("overwrite").parquet(os.path.join(out_dir, "model_registry"))
     return spark.read.parquet(os.path.join(out_dir, "predictions")).select(
         "problem_id", "predicted_difficulty", "predicted_solve_rate", "run_name"
     )
