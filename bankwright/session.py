@@ -28,12 +28,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
     A cluster names a folder every executor can reach; that setting is read
-    from the session and never replaced.  It raises when the setting is
-    missing, so that no job silently falls back to a machine-local folder.
+    from the session and never replaced.  On a cluster it raises when the
+    setting is missing, so that no job falls back to a machine-local folder.
+    A local-mode session runs every executor on this machine, so there a
+    fresh folder is made and set when none is named.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="bankwright-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
     return root
