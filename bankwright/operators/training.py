@@ -7,7 +7,7 @@ gradient boosting on those rows, score train, the selection split and test,
 pick the lowest selection RMSE, refit the winner on every labelled row and
 score every problem.
 
-Only small, bounded things reach the driver: payload key names, fill values
+Only small, bounded things reach the Spark driver program: payload key names, fill values
 (one per input), category lists (one per category) and metrics.  Fits run as
 MLlib jobs over a persisted frame.
 """
