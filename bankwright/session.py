@@ -60,19 +60,26 @@ def ship_package(spark: SparkSession) -> None:
 
     Stages that run Python per partition (``mapInArrow``, ``applyInPandas``)
     call functions of this package, which workers import by name.  The
-    package is zipped once per application into the shared checkpoint folder
-    and added with ``addPyFile``; when the package is already on the
-    workers' path (an installed wheel) this is harmless.
+    package is zipped once per application and added with ``addPyFile``,
+    which copies it to every executor itself; when the package is already on
+    the workers' path (an installed wheel) this is harmless.  The zip goes
+    under the checkpoint folder when that is a local path, else into a
+    folder on the driver, since only the driver reads it.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     import shutil
+    import tempfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "python-package")
-    os.makedirs(target, exist_ok=True)
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        target = tempfile.mkdtemp(prefix="bankwright-package-")
+    else:
+        target = scratch_path(spark, "python-package").replace("file:", "", 1)
+        os.makedirs(target, exist_ok=True)
     archive = shutil.make_archive(
         os.path.join(target, "bankwright"), "zip", root_dir=os.path.dirname(package_dir), base_dir="bankwright"
     )
