@@ -84,3 +84,39 @@ def test_assemble_matches_brute_force(spark):
     for name in {r.name for r in ordered}:
         diffs = [(r.difficulty, r.problem_id) for r in ordered if r.name == name]
         assert diffs == sorted(diffs)
+
+
+def test_paper_store_updates(spark):
+    import datetime as dt
+
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1)
+    headers = spark.createDataFrame(
+        [("A", "older", "old_objective", 2, 30, 9, 1.0, "assembled", "{}", "run0", t0, t0),
+         ("B", "older", "old_objective", 1, 30, 9, 0.5, "assembled", "{}", "run0", t0, t0)],
+        A.HEADER_SCHEMA,
+    )
+    items = spark.createDataFrame(
+        [("A", 1, "a1", None, 1.0, 2.0, None, []), ("A", 2, "a2", None, 2.0, 2.0, None, []),
+         ("B", 1, "b1", None, 1.0, 2.0, None, [])],
+        A.ITEM_SCHEMA,
+    )
+    summary = spark.createDataFrame(
+        [("A", "assembled", 3, 40, 12, 1.5, None, None, "run1", None, t1),
+         ("B", "infeasible", 1, 40, 12, None, None, None, "run1", None, t1)],
+        "name string, status string, n_problems int, time_limit_minutes int, source_problem_count bigint, "
+        "objective_value double, contest_type string, year int, run_used string, topic_bounds string, "
+        "requested_at timestamp",
+    )
+    new_items = spark.createDataFrame(
+        [("A", 1, "x1", 0.5, 1.0, 3.0, "algebra", ["casework"])],
+        "name string, order_index int, problem_id string, rate double, difficulty double, minutes double, "
+        "primary_topic string, techniques array<string>",
+    )
+    h, i = A.store_papers(headers, items, summary, new_items)
+    rows = {r.name: r for r in h.collect()}
+    a, b = rows["A"], rows["B"]
+    assert (a.solver_name, a.objective_name, a.status, a.created_at) == ("older", "old_objective", "assembled", t0)
+    assert (a.requested_problem_count, a.objective_value, a.model_run, a.updated_at) == (3, 1.5, "run1", t1)
+    assert tuple(b) == tuple(headers.where("name = 'B'").first()) + (False,)
+    got = sorted((r.name, r.order_index, r.problem_id) for r in i.collect())
+    assert got == [("A", 1, "x1"), ("B", 1, "b1")]
