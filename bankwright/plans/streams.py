@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import scratch_path, ship_package
 from ..sources.tables import Tables
 from ..streaming import jobs as J
+from . import crawl, merge
+
+# Once every row has arrived, a stream's result equals its batch job; the
+# reference SQL of both streams is the batch SQL narrowed to the stream's columns.
+STREAM_FETCH_OUTCOMES_SQL = f"SELECT run_key, url, http_status, error FROM ({crawl.FETCH_OUTCOMES_SQL})"
+STREAM_TAG_MERGE_SQL = (
+    f"SELECT problem_id, primary_topic, secondary_topics, techniques FROM ({merge.APPLY_PROBLEM_TAGS_SQL})"
+)
 
 
 def stream_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
