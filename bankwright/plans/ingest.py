@@ -31,6 +31,31 @@ def page_content_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.page_content_flag(X.extract_pages(pages))
 
 
+# An independent statement of the container rule with regular expressions:
+# drop comments, scripts and styles, then look for a div open tag whose class
+# value (double-, single- or unquoted) splits on white space into a list that
+# holds mw-parser-output.  It agrees with the parser on the page tables; the
+# job itself uses the parser, which also copes with '>' inside attribute values.
+PAGE_CONTENT_FLAG_SQL = r"""
+WITH s AS (
+  SELECT page_id, url,
+    regexp_replace(regexp_replace(regexp_replace(coalesce(html, ''),
+      '(?s)<!--.*?(-->|$)', ' ', 'g'),
+      '(?is)<script\b.*?(</script\s*>|$)', ' ', 'g'),
+      '(?is)<style\b.*?(</style\s*>|$)', ' ', 'g') AS h
+  FROM wiki_pages),
+d AS (
+  SELECT page_id, url, regexp_extract_all(h, '(?i)<div(\s[^>]*)?>', 1) AS tags FROM s)
+SELECT page_id, url,
+  coalesce(list_bool_or(list_transform(tags, lambda t: list_contains(string_split_regex(trim(coalesce(
+      nullif(regexp_extract(t, '(?i)(?:^|\s)class\s*=\s*"([^"]*)"', 1), ''),
+      nullif(regexp_extract(t, '(?i)(?:^|\s)class\s*=\s*''([^'']*)''', 1), ''),
+      regexp_extract(t, '(?i)(?:^|\s)class\s*=\s*([^\s"''>]+)', 1))), '\s+'), 'mw-parser-output'))),
+    false) AS has_content
+FROM d
+"""
+
+
 def page_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Problem, first solution and full container text of each page."""
     return X.page_sections(extracted_pages(spark, tables_dir))
