@@ -41,7 +41,6 @@ def list_contests(contests: DataFrame) -> DataFrame:
     out = ranked(
         contests,
         [("year", False), ("contest_type", True), ("contest_key", True)],
-        bucket=["year"],
     )
     return out.select("position", "contest_key", "contest_type", "year", "variant", "num_problems")
 
@@ -82,7 +81,6 @@ def canonical_order(problems: DataFrame) -> DataFrame:
     out = ranked(
         problems.select("problem_id", "year", "contest_type", "problem_number"),
         [("year", True), ("contest_type", True), ("problem_number", True), ("problem_id", True)],
-        bucket=["year", "contest_type"],
         name="rank",
     )
     return out.select("problem_id", F.col("rank").cast("long").alias("rank"))

@@ -26,39 +26,36 @@ def _order_col(name: str, ascending: bool) -> Column:
     return F.col(name).asc_nulls_first() if ascending else F.col(name).desc_nulls_last()
 
 
-def ranked(
-    df: DataFrame,
-    order: Sequence[tuple[str, bool]],
-    bucket: Sequence[str],
-    name: str = "position",
-) -> DataFrame:
-    """Add a 1-based position over the whole frame without a single-partition window.
-
-    ``order`` is a list of (column, ascending) that must start with the
-    ``bucket`` columns.  Rows are numbered inside each bucket by a partitioned
-    window; each bucket's offset is a running sum over the per-bucket counts,
-    a table with one row per bucket.  Only that small table is ordered as a
-    whole, so the work on the rows themselves stays spread over the cluster.
+def ranked(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "position") -> DataFrame:
+    """Add a 1-based position over the whole frame, with the work spread evenly.
+
+    ``order`` is a list of (column, ascending); it should end in a unique
+    column so that the order, and so the numbering, is total.  Rows are
+    range-partitioned on the full order (Spark samples the keys to choose the
+    boundaries, so a leading value shared by a third of the rows still spreads
+    over many tasks), sorted inside each range and numbered there.  Each
+    range's offset is a running sum over per-range counts, a table with one
+    row per range, which is broadcast back: its size is the partition count.
     """
-    bucket = list(bucket)
-    assert [c for c, _ in order[: len(bucket)]] == bucket, "order must start with the bucket columns"
-    counts = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    before = Window.orderBy(*[_order_col(c, a) for c, a in order[: len(bucket)]]).rowsBetween(
-        Window.unboundedPreceding, -1
+    cols = [_order_col(c, a) for c, a in order]
+    # An explicit count fixes the ranges, so the count and the numbering read the same ones.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(parts, *cols)
+    # monotonically_increasing_id holds the partition id in its upper 31 bits
+    # and the row's place in its partition in the lower 33.
+    tagged = spread.sortWithinPartitions(*cols).withColumn("_range", F.spark_partition_id()).withColumn(
+        "_in_range", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), 33)
     )
+    # Both branches read the same range exchange, which Spark runs once.
+    counts = spread.groupBy(F.spark_partition_id().alias("_range")).agg(F.count(F.lit(1)).alias("_range_rows"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *[F.col(c).alias(f"_b_{c}") for c in bucket],
-        F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_bucket_offset"),
+        F.col("_range").alias("_r"), F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_offset")
     )
-    cond = None
-    for c in bucket:
-        term = F.col(c).eqNullSafe(F.col(f"_b_{c}"))
-        cond = term if cond is None else cond & term
-    inside = Window.partitionBy(*bucket).orderBy(*[_order_col(c, a) for c, a in order[len(bucket):]])
     return (
-        df.join(offsets, cond, "inner")
-        .withColumn(name, (F.col("_bucket_offset") + F.row_number().over(inside)).cast("int"))
-        .drop("_bucket_offset", *[f"_b_{c}" for c in bucket])
+        tagged.join(F.broadcast(offsets), F.col("_range") == F.col("_r"), "inner")
+        .withColumn(name, (F.col("_offset") + F.col("_in_range") + 1).cast("int"))
+        .drop("_range", "_in_range", "_r", "_offset")
     )
 
 

@@ -144,7 +144,6 @@ def list_model_runs(registry: DataFrame) -> DataFrame:
     out = ranked(
         registry.withColumn("_day", F.to_date("created_at")),
         [("_day", False), ("created_at", False), ("run_name", True)],
-        bucket=["_day"],
     )
     return out.select(
         "position", "run_name", "model_family", "feature_version", "split_version", "metrics_json",

@@ -122,7 +122,7 @@ def list_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = assemble_and_store(spark, tables_dir)
     headers = spark.read.parquet(paths["headers"])
     by_month = headers.withColumn("_month", F.date_trunc("month", "created_at"))
-    listed = ranked(by_month, [("_month", False), ("created_at", False), ("name", True)], ["_month"])
+    listed = ranked(by_month, [("_month", False), ("created_at", False), ("name", True)])
     return listed.select(
         "position", "name", "solver_name", "objective_name", "requested_problem_count", "time_limit_minutes",
         "source_problem_count", "objective_value", "status", "created_at",
