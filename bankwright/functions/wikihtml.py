@@ -78,12 +78,17 @@ class Element:
         return [k for k in kids[i + 1:] if isinstance(k, Element)]
 
 
+class _ContainerClosed(Exception):
+    """Stops the reader once the article container has closed: nothing later can change it."""
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("[document]", {}, None)
         self.stack = [self.root]
         self.container: Element | None = None
+        self.container_depth: int | None = None
 
     def _open(self, tag: str, attrs, push: bool) -> None:
         parent = self.stack[-1]
@@ -91,6 +96,7 @@ class _TreeBuilder(HTMLParser):
         parent.kids.append(el)
         if self.container is None and tag == "div" and CONTAINER_CLASS in el.classes():
             self.container = el
+            self.container_depth = len(self.stack)
         if push and tag not in VOID_TAGS:
             self.stack.append(el)
 
@@ -104,6 +110,8 @@ class _TreeBuilder(HTMLParser):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].name == tag:
                 del self.stack[i:]
+                if self.container_depth is not None and len(self.stack) <= self.container_depth:
+                    raise _ContainerClosed
                 return
 
     def handle_data(self, data):
@@ -113,9 +121,17 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(html: str) -> _TreeBuilder:
+    """Build the tree up to the end of the article container (the footer and menus after it are skipped).
+
+    Once the container's end tag is read, its subtree is final: later
+    elements attach to its ancestors, so reading on cannot change any answer.
+    """
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    try:
+        builder.feed(html)
+        builder.close()
+    except _ContainerClosed:
+        pass
     return builder
 
 

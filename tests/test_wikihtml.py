@@ -101,3 +101,44 @@ def test_answer_choices_inline_then_latex_line(spark):
     df = spark.createDataFrame(rows, "problem_text string, full_text string, want string")
     got = df.select(X.answer_choices().alias("c"), "want").collect()
     assert [r.c for r in got] == [r.want for r in got]
+
+
+class _ReadToEnd(W._TreeBuilder):
+    """The same tree builder, but it never stops early: it reads every page to its last byte."""
+
+    def _open(self, tag, attrs, push):
+        super()._open(tag, attrs, push)
+        self.container_depth = None
+
+
+def _read_whole_page(html: str) -> dict:
+    tree = _ReadToEnd()
+    tree.feed(html)
+    tree.close()
+    original = W.parse
+    try:
+        W.parse = lambda _: tree
+        return W.read_page(html)
+    finally:
+        W.parse = original
+
+
+def test_stopping_at_container_end_changes_nothing_on_made_up_markup():
+    cases = [
+        page(PROBLEM + "<p>a</p>") + "<div class='footer'><h2>Problem</h2><img src='x.png'></div>",
+        '<div class="mw-parser-output"/><h2>Problem</h2><p>x</p></div>',
+        '<body><div class="mw-parser-output"><h2>Problem</h2><p>a</body><p>b</p>',
+        '<div><div class="mw-parser-output"><h2>Problem</h2><p>a</div></div><div>tail</div>',
+        '<div class="mw-parser-output"><h2>Problem</h2><p>a <img alt="$x$" src="y.png">',
+    ]
+    for html in cases:
+        assert W.read_page(html) == _read_whole_page(html)
+
+
+def test_stopping_at_container_end_changes_nothing_on_table_pages(sf_small, odd_dir):
+    import pyarrow.parquet as pq
+
+    for folder in (sf_small, odd_dir):
+        pages = pq.read_table(f"{folder}/wiki_pages.parquet", columns=["html"]).column("html").to_pylist()
+        for html in pages:
+            assert W.read_page(html or "") == _read_whole_page(html or "")
