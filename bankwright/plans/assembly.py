@@ -54,16 +54,17 @@ def technique_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _assembled(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Items and summary of every request.
 
-    Candidates feed pool sizes, bounds, pruning and the item details, so they
-    are written once under the checkpoint folder and read back rather than
-    recomputed per branch.
+    Candidates feed pool sizes, bounds, pruning and the item details, and
+    the search results feed both items and summary, so each is written once
+    under the checkpoint folder and read back rather than recomputed per
+    branch.
     """
     ship_package(spark)
     requests = _requests(spark, tables_dir)
     path = scratch_path(spark, "paper-candidates")
     _candidates(spark, tables_dir, requests).write.mode("overwrite").parquet(path)
     cands = spark.read.parquet(path)
-    return A.assemble(requests, cands, A.topic_bounds(requests))
+    return A.assemble(requests, cands, A.topic_bounds(requests), scratch_path(spark, "paper-search"))
 
 
 def assemble_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
