@@ -142,7 +142,7 @@ def fit(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str
     sample = texts.join(F.broadcast(chosen), F.col("_id") == F.col("_labelled")).select("_id", "_text", "_quality")
     stats = textstats.with_counts(sample, "_text", ["_id", "_quality"])
     names = textstats.ratios()
-    rows = stats.select("_id", "_quality", *[c.alias(k) for k, c in names.items()]).toPandas()
+    rows = stats.select("_id", "_quality", *[c.alias(k) for k, c in names.items()]).toArrow().to_pandas()
     rows = rows.sort_values(["_id", "_quality"]).reset_index(drop=True)
     return learn({k: rows[k].to_numpy(np.float64) for k in names}, rows["_quality"].to_numpy() == 0)
 

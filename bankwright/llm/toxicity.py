@@ -283,7 +283,7 @@ def fit(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str
     chosen = rows.orderBy(F.xxhash64("_labelled"), "_labelled", "_toxic").limit(TRAINING_ROWS)
     texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
     sample = texts.join(F.broadcast(chosen), F.col("_id") == F.col("_labelled")).where(F.length("_text") <= TRAINING_CHARS)
-    data = sample.select("_id", "_text", "_toxic").toPandas().sort_values(["_id", "_toxic", "_text"])
+    data = sample.select("_id", "_text", "_toxic").toArrow().to_pandas().sort_values(["_id", "_toxic", "_text"])
     return train(data["_text"].tolist(), data["_toxic"].to_numpy())
 
 
