@@ -177,6 +177,8 @@ def mix(
     # A source's blocks average a little under the full length, as its last one is short.
     slots = np.round(target * blocks / np.maximum(sizes, 1)).astype(np.int64)
     picks = _slots(spark, blocks, slots, seed).groupBy("s", "block").agg(F.count("*").alias("times"), F.min("shard").alias("shard"))
+    # The planner judges the slots by the short plan they come from; once stored, their true size decides how to join.
+    picks = stored(picks, "mixture-picks")
     laid = _laid_out(rows.where("size > 0").select("id", "s", "size"))
     block = F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)))
     cut = laid.select("id", "s", "start", "size", block.alias("block"))
