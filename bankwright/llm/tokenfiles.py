@@ -28,7 +28,7 @@ END = 2
 # Bytes of text that one file is made from, about.
 FILE_BYTES = 32_000_000
 # Words whose ids a Python worker remembers, at most; then it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 
 _SPLIT_ONLY_BY_PYTHON = "\x1c\x1d\x1e\x1f"
 _MARK = "\x01"
@@ -70,13 +70,12 @@ class WordEncoder:
         whole = [self._mark is None or any(c in t for c in _SPLIT_ONLY_BY_PYTHON + _MARK) for t in texts]
         words = [[] if w else t.split() for t, w in zip(texts, whole, strict=True)]
         known = self._known
-        new = [w for w in dict.fromkeys(w for ws in words for w in ws) if w not in known]
+        distinct = set().union(*words)
+        new = distinct.difference(known)
         if new:
-            if len(known) + len(new) > REMEMBERED:
-                new = list(dict.fromkeys(w for ws in words for w in ws))
-            self._learn(new)
+            self._learn(list(distinct if len(known) + len(new) > REMEMBERED else new))
         return [
-            np.array(self._plain(t), np.uint32) if w else np.frombuffer(b"".join([known[x] for x in ws]), np.uint32)
+            np.array(self._plain(t), np.uint32) if w else np.frombuffer(b"".join(map(known.__getitem__, ws)), np.uint32)
             for t, w, ws in zip(texts, whole, words, strict=True)
         ]
 
