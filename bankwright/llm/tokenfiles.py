@@ -157,6 +157,8 @@ def with_checksums(tokens: DataFrame, name: str = "ids_crc32") -> DataFrame:
     """Replace ``ids`` by n_tokens and the CRC-32 of the ids as little-endian unsigned 32-bit integers."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        # Reading needs no encoder: a worker that has written before gives its memory back.
+        _ENCODERS.clear()
         column = batch.column("ids")
         offsets, flat = column.offsets.to_numpy(), column.values.to_numpy().astype("<u4", copy=False)
         sums = [zlib.crc32(flat[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
