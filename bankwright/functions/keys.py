@@ -61,7 +61,7 @@ def url_contest_key(url) -> Column:
 
 def url_problem_number(url) -> Column:
     """The problem number in a page URL, or NULL."""
-    return F.nullif(F.regexp_extract(_col(url), _URL_TITLE, 2), F.lit("")).cast("int")
+    return F.nullif(F.regexp_extract(_col(url), _URL_TITLE, 2), F.lit("")).try_cast("int")
 
 
 def url_problem_key(url) -> Column:

@@ -33,6 +33,8 @@ import sys
 import numpy as np
 
 ROUND = 9
+# Finer than ROUND, so that the sum of a whole paper's weights still rounds right.
+WEIGHT_ROUND = 12
 EPS = 1e-9
 
 
@@ -88,15 +90,15 @@ def root_multiplier(w: np.ndarray, m: np.ndarray, r: int, budget: float) -> floa
     return lam if lagrange_bound(w, m, r, budget, lam) < lagrange_bound(w, m, r, budget, 0.0) else 0.0
 
 
-def choose(weights, minutes, ids, groups, classes, n: int, budget: float, lo, hi, node_limit: int = 2_000_000):
+def choose(weights, minutes, ids, groups, classes, n: int, budget: float, lo, hi):
     """Best paper as (status, chosen indices, nodes searched).
 
     ``lo``/``hi`` give per-class minimum and maximum counts (index = class
     number; the shared class has 0 and a large maximum).  Status is
-    ``assembled``, ``infeasible`` or ``search_limit`` (the best paper found
-    when the node limit stopped the search, not proven optimal).
+    ``assembled``, with a paper proven best, or ``infeasible``.  Weights that
+    differ only by floating-point noise count as equal.
     """
-    weights = np.asarray(weights, dtype=np.float64)
+    weights = np.round(np.asarray(weights, dtype=np.float64), WEIGHT_ROUND)
     minutes = np.asarray(minutes, dtype=np.float64)
     groups = np.asarray(groups, dtype=np.int64)
     classes = np.asarray(classes, dtype=np.int64)
@@ -139,8 +141,6 @@ def choose(weights, minutes, ids, groups, classes, n: int, budget: float, lo, hi
 
     def search(start, W, M):
         nodes[0] += 1
-        if nodes[0] > node_limit:
-            return
         k = len(chosen)
         if k == n:
             leaf(W, M)
@@ -194,7 +194,5 @@ def choose(weights, minutes, ids, groups, classes, n: int, budget: float, lo, hi
     finally:
         sys.setrecursionlimit(limit)
     if best["pick"] is None:
-        status = "search_limit" if nodes[0] > node_limit else "infeasible"
-        return status, [], nodes[0]
-    status = "search_limit" if nodes[0] > node_limit else "assembled"
-    return status, [int(keep[i]) for i in best["pick"]], nodes[0]
+        return "infeasible", [], nodes[0]
+    return "assembled", [int(keep[i]) for i in best["pick"]], nodes[0]

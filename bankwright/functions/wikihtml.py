@@ -114,6 +114,10 @@ class _TreeBuilder(HTMLParser):
                     raise _ContainerClosed
                 return
 
+    def parse_marked_section(self, i, report=1):
+        # Browsers read any marked section in HTML as a comment; the base class fails on unknown ones.
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data):
         top = self.stack[-1]
         if top.name not in NON_TEXT_TAGS:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 # Largest side, in rows, that a join may broadcast after checking its size.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -46,8 +48,11 @@ def ranked(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "positi
     tagged = spread.sortWithinPartitions(*cols).withColumn("_range", F.spark_partition_id()).withColumn(
         "_in_range", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), 33)
     )
-    # Both branches read the same range exchange, which Spark runs once.
-    counts = spread.groupBy(F.spark_partition_id().alias("_range")).agg(F.count(F.lit(1)).alias("_range_rows"))
+    # Boundaries are sampled, and a second run may sample others, so the ranges are written once and read for both uses.
+    path = scratch_path(df.sparkSession, "ranked")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
+    counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_range_rows"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         F.col("_range").alias("_r"), F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_offset")

@@ -186,7 +186,7 @@ def page_archive_paths(pages: DataFrame) -> DataFrame:
         "page_id", "run_key", "url",
         F.regexp_extract(path, ARCHIVE_PATH_PATTERN, 1).alias("path_run_key"),
         F.regexp_extract(path, ARCHIVE_PATH_PATTERN, 2).alias("path_contest_key"),
-        F.regexp_extract(path, ARCHIVE_PATH_PATTERN, 3).cast("int").alias("path_problem_number"),
+        F.regexp_extract(path, ARCHIVE_PATH_PATTERN, 3).try_cast("int").alias("path_problem_number"),
     )
     tail = F.concat(
         F.lit("/"), F.col("path_contest_key"), F.lit("_Problems/Problem_"), F.col("path_problem_number").cast("string")

@@ -101,7 +101,7 @@ def image_is_figure(img: Column) -> Column:
     drawn = F.lower(alt).contains("[asy]") | F.lower(alt).contains("asymptote")
     w, h = img["width"], img["height"]
     digits = w.rlike("^[0-9]+$") & h.rlike("^[0-9]+$")
-    large = F.when(digits, (w.cast("long") > 100) & (h.cast("long") > 100)).otherwise(F.lit(False))
+    large = F.when(digits, (w.try_cast("double") > 100) & (h.try_cast("double") > 100)).otherwise(F.lit(False))
     return plain | drawn | F.coalesce(large, F.lit(False))
 
 

@@ -43,13 +43,18 @@ RECORD_COLUMNS = (
 
 
 def archived_extraction(extracted: DataFrame) -> DataFrame:
-    """One extracted page per (run, url): the newest fetch, then the smallest page_id.
+    """One extracted page per (run, url): the newest usable fetch, then the smallest page_id.
 
-    Pages archived twice by the same run are copies, so one stands for both.
+    A page is usable when its container and problem text were read; a broken
+    later copy does not displace a good earlier one.  Pages archived twice by
+    the same run are copies, so one stands for both.
     ``max_by`` is a partial aggregate: each task keeps one candidate per key.
     """
     cols = [c for c in extracted.columns if c not in ("run_key", "url")]
-    order = F.struct(F.col("fetched_at"), (-F.col("page_id")).alias("neg_id"))
+    usable = F.col("parse_error").isNull() & F.col("has_content") & (F.coalesce("problem_text", F.lit("")) != "")
+    order = F.struct(
+        F.coalesce(usable, F.lit(False)).alias("usable"), F.col("fetched_at"), (-F.col("page_id")).alias("neg_id")
+    )
     agg = extracted.groupBy("run_key", "url").agg(
         F.max_by(F.struct(*cols), order).alias("p"), F.count(F.lit(1)).alias("archived_copies")
     )
@@ -72,7 +77,7 @@ def page_outcomes(attempts: DataFrame, archived: DataFrame, catalog: DataFrame)
         "*",
         ckey.alias("contest_key"),
         F.regexp_extract(ckey, _CONTEST_KEY, 2).alias("contest_type"),
-        F.regexp_extract(ckey, _CONTEST_KEY, 1).cast("int").alias("year"),
+        F.regexp_extract(ckey, _CONTEST_KEY, 1).try_cast("int").alias("year"),
         K.url_problem_number("url").alias("problem_number"),
         K.url_problem_key("url").alias("problem_key"),
     ).join(cat, "contest_type", "left")

@@ -33,14 +33,18 @@ from ..operators import merge as M
 TAG_COLUMNS = M.TAG_COLUMNS
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` matching ``file_glob`` as a stream, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+def file_stream(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int = 100) -> DataFrame:
+    """The Parquet tables of ``folder`` matching ``file_glob`` as a stream, many files per micro-batch.
+
+    A table may be one file, which a stream finds by name in its folder, or a
+    folder of part files, which is read as it is.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{file_glob}")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.parquet(f"{folder}/{file_glob}")
+    return reader.option("pathGlobFilter", file_glob).parquet(folder)
 
 
 def _write_updates(out_dir: str):
