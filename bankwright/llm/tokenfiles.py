@@ -29,6 +29,8 @@ END = 2
 FILE_BYTES = 32_000_000
 # Words whose ids a Python worker remembers, at most; then it starts anew.
 REMEMBERED = 800_000
+# New words in one call of the tokenizer, which needs much memory for each.
+LEARNED_AT_ONCE = 4_000
 
 _SPLIT_ONLY_BY_PYTHON = "\x1c\x1d\x1e\x1f"
 _MARK = "\x01"
@@ -42,7 +44,8 @@ class WordEncoder:
     together, parted by a mark that becomes one id of its own.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int | None = None):
+        self._remembered = remembered or REMEMBERED
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -58,12 +61,14 @@ class WordEncoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, words: list[str]) -> None:
-        if len(self._known) + len(words) > REMEMBERED:
+        if len(self._known) + len(words) > self._remembered:
             self._known.clear()
-        ids = np.array(self._plain(f" {_MARK} ".join(words)), dtype=np.uint32)
-        at = np.concatenate([[-1], np.flatnonzero(ids == self._mark), [len(ids)]])
-        for word, a, b in zip(words, (at[:-1] + 1).tolist(), at[1:].tolist(), strict=True):
-            self._known[word] = ids[a:b].tobytes()
+        for k in range(0, len(words), LEARNED_AT_ONCE):
+            part = words[k : k + LEARNED_AT_ONCE]
+            ids = np.array(self._plain(f" {_MARK} ".join(part)), dtype=np.uint32)
+            at = np.concatenate([[-1], np.flatnonzero(ids == self._mark), [len(ids)]])
+            for word, a, b in zip(part, (at[:-1] + 1).tolist(), at[1:].tolist(), strict=True):
+                self._known[word] = ids[a:b].tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the tokenizer gives them for the whole text."""
@@ -73,7 +78,7 @@ class WordEncoder:
         distinct = set().union(*words)
         new = distinct.difference(known)
         if new:
-            self._learn(list(distinct if len(known) + len(new) > REMEMBERED else new))
+            self._learn(list(distinct if len(known) + len(new) > self._remembered else new))
         return [
             np.array(self._plain(t), np.uint32) if w else np.frombuffer(b"".join(map(known.__getitem__, ws)), np.uint32)
             for t, w, ws in zip(texts, whole, words, strict=True)
@@ -83,23 +88,26 @@ class WordEncoder:
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
-def _encoder(definition: str) -> WordEncoder:
+def _encoder(definition: str, remembered: int | None) -> WordEncoder:
     """The worker's encoder for a definition, kept from task to task."""
-    key = hash(definition)
+    key = hash((definition, remembered))
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(definition)
+        _ENCODERS[key] = WordEncoder(definition, remembered)
     return _ENCODERS[key]
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, doc_id: str = "doc_id", text: str = "text", end: int = END) -> None:
+def write_tokens(
+    docs: DataFrame, path: str, tokenizer: str, *, doc_id: str = "doc_id", text: str = "text", end: int = END, remembered: int | None = None
+) -> None:
     """Write (shard, doc_id, start, ids) for every row of ``docs`` to ORC files at ``path``.
 
     ``tokenizer`` is a tokenizer's JSON file on the driver.  Each document's
     ids end with ``end``; a null or empty text has that id alone.  ``start``
     counts the ids before the document in its shard, and shards follow one
     another in order of ids; null ids come first and equal ids in the order of
-    their texts.
+    their texts.  ``remembered`` bounds the words that a worker keeps ids for
+    (REMEMBERED by default): fewer take less memory and more time.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -110,7 +118,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, doc_id: str = "d
     ordered = rows.repartitionByRange(max(1, -(-size // FILE_BYTES)), "doc_id").sortWithinPartitions("doc_id", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = _encoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, shard, start = _encoder(definition.value, remembered), TaskContext.get().partitionId(), 0
         for batch in batches:
             for texts in wordscan.slices(batch.column("text")):
                 ids = encoder.encode([texts.text(i) for i in range(len(texts))])

@@ -38,7 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Per document its place in the token files, its number of ids and their checksum."""
     path = scratch_path(spark, "corpus-tokens")
-    tokenfiles.write_tokens(docs, path, tokenizer_path())
+    # Workers still hold memory of the stages before.
+    tokenfiles.write_tokens(docs, path, tokenizer_path(), remembered=200_000)
     return tokenfiles.with_checksums(tokenfiles.read_tokens(spark, path))
 
 
