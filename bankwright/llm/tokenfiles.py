@@ -28,7 +28,7 @@ END = 2
 # Bytes of text that one file is made from, about.
 FILE_BYTES = 32_000_000
 # Words whose ids a Python worker remembers, at most; then it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 1_500_000
 # New words in one call of the tokenizer, which needs much memory for each.
 LEARNED_AT_ONCE = 4_000
 
