@@ -8,12 +8,15 @@ lists, which ORC stores run-length encoded.  Stripes can be read in parallel.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +30,35 @@ from .frames import with_arrow_columns
 END = 2
 # Bytes of text that one file is made from, about.
 FILE_BYTES = 32_000_000
-# Words whose ids a Python worker remembers, at most; then it starts anew.
-REMEMBERED = 1_000_000
+# Words, and pieces of words, whose ids a Python worker remembers, at most; then it starts anew.
+REMEMBERED = 500_000
 # New words in one call of the tokenizer, which needs much memory for each.
 LEARNED_AT_ONCE = 4_000
 
 _SPLIT_ONLY_BY_PYTHON = "\x1c\x1d\x1e\x1f"
 _MARK = "\x01"
+# Characters whose kind and lower case are the same in all versions of Unicode, and that nothing composes.
+_LATIN = regex.compile(r"[\x00-\u024f]*")
+
+
+def _piece_pattern(definition: str) -> regex.Pattern | None:
+    """The pattern by which a tokenizer cuts Latin words into pieces that it encodes one by one.
+
+    None unless the tokenizer only lower-cases such words, cuts them by one
+    pattern, and encodes the pieces' bytes.
+    """
+    steps = json.loads(definition)
+    normal = (steps["normalizer"] or {}).get("normalizers", [])
+    cut = (steps["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if {n["type"] for n in normal} - {"NFC", "Replace", "Lowercase"} or {"type": "Lowercase"} not in normal:
+        return None
+    if any(n["type"] == "Replace" and n["pattern"] != {"Regex": r"\s+"} for n in normal):
+        return None
+    if [c["type"] for c in cut] != ["Split", "ByteLevel"] or cut[1]["use_regex"] or cut[1]["add_prefix_space"]:
+        return None
+    if cut[0]["behavior"] != "Removed" or not cut[0]["invert"] or "Regex" not in cut[0]["pattern"]:
+        return None
+    return regex.compile(cut[0]["pattern"]["Regex"])
 
 
 class WordEncoder:
@@ -41,16 +66,24 @@ class WordEncoder:
 
     Such a tokenizer gives a word the same ids wherever it stands, so each
     distinct word is encoded once and remembered.  New words are encoded
-    together, parted by a mark that becomes one id of its own.
+    together, parted by a mark that becomes one id of its own.  Where the
+    tokenizer allows it, Latin words are put together from remembered pieces,
+    as most new words repeat known pieces.
     """
 
     def __init__(self, definition: str, remembered: int | None = None):
         self._remembered = remembered or REMEMBERED
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
+        self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._known: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
+        self._pattern = _piece_pattern(definition)
+        # Tokens that the tokenizer finds in a text before it cuts anything.
+        self._added = [t["content"] for t in json.loads(definition)["added_tokens"]]
         mark = self._plain(_MARK)
         sample = "it's 12 Cafés, (Áb)\n\n don't"
         joined = [i for w in sample.split() for i in self._plain(w)]
@@ -63,6 +96,8 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         if len(self._known) + len(words) > self._remembered:
             self._known.clear()
+        if self._pattern:
+            words = self._learn_by_pieces(words)
         for k in range(0, len(words), LEARNED_AT_ONCE):
             part = words[k : k + LEARNED_AT_ONCE]
             ids = np.array(self._plain(f" {_MARK} ".join(part)), dtype=np.uint32)
@@ -70,6 +105,25 @@ class WordEncoder:
             for word, a, b in zip(part, (at[:-1] + 1).tolist(), at[1:].tolist(), strict=True):
                 self._known[word] = ids[a:b].tobytes()
 
+    def _learn_by_pieces(self, words: list[str]) -> list[str]:
+        """Learn the Latin words among ``words``; return the others."""
+        known, pieces, find, others = self._known, self._pieces, self._pattern.findall, []
+        for word in words:
+            if not (word.isascii() or _LATIN.fullmatch(word)) or any(map(word.__contains__, self._added)):
+                others.append(word)
+                continue
+            ids = []
+            for piece in find(word.lower()):
+                found = pieces.get(piece)
+                if found is None:
+                    if len(pieces) >= self._remembered:
+                        pieces.clear()
+                    characters = piece if piece.isascii() and piece.isprintable() else self._as_bytes(piece)[0][0]
+                    found = pieces[piece] = array("I", [t.id for t in self._model.tokenize(characters)]).tobytes()
+                ids.append(found)
+            known[word] = ids[0] if len(ids) == 1 else b"".join(ids)
+        return others
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the tokenizer gives them for the whole text."""
         whole = [self._mark is None or any(c in t for c in _SPLIT_ONLY_BY_PYTHON + _MARK) for t in texts]

@@ -48,6 +48,16 @@ def test_worker_forgets_and_learns_again(monkeypatch):
         assert [*encoder.encode([t])[0].tolist(), tokenfiles.END] == encoded("word_bpe_49k.json", [t])[0]
 
 
+def test_words_from_pieces_equal_whole_texts():
+    # Made-up mixtures of letters, signs and control characters that Unicode treats in special ways.
+    signs = "aZé'ıİŉßǅΣσςẞ0٣²\u0301\xad_x\x7f\x85\xa0 \x1c\n<|>ªº½S'llͅŁĿȺ"
+    pick = np.random.default_rng(7)
+    texts = ["".join(pick.choice(list(signs), n)) for n in pick.integers(0, 30, 3000)]
+    with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = tokenfiles.WordEncoder(file.read(), 500)
+    assert [[*ids.tolist(), tokenfiles.END] for ids in encoder.encode(texts)] == encoded("word_bpe_49k.json", texts)
+
+
 def test_no_documents(spark, scratch_dir, no_docs):
     tokenfiles.write_tokens(no_docs, f"{scratch_dir}/none", f"{FOLDER}/word_bpe_49k.json")
     assert tokenfiles.read_tokens(spark, f"{scratch_dir}/none").count() == 0
