@@ -31,7 +31,9 @@ END = 2
 # Bytes of text that one file is made from, about.
 FILE_BYTES = 32_000_000
 # Words, and pieces of words, whose ids a Python worker remembers, at most; then it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 340_000
+# Bytes of text that a worker holds as single words at a time, about.
+SPLIT_AT_ONCE = 500_000
 # New words in one call of the tokenizer, which needs much memory for each.
 LEARNED_AT_ONCE = 4_000
 
@@ -174,7 +176,7 @@ def write_tokens(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, start = _encoder(definition.value, remembered), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for texts in wordscan.slices(batch.column("text")):
+            for texts in wordscan.slices(batch.column("text"), SPLIT_AT_ONCE):
                 ids = encoder.encode([texts.text(i) for i in range(len(texts))])
                 sizes = np.array([len(x) + 1 for x in ids])
                 ends = np.cumsum(sizes)
