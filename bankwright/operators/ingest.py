@@ -193,7 +193,8 @@ def upsert_problems(bank: DataFrame, newest: DataFrame) -> DataFrame:
 
     Extracted columns overwrite the stored ones; topics, techniques and
     ``created_at`` survive a re-ingest.  New problems start with no topic and
-    empty lists.  Times come from each record's fetch time.
+    empty lists.  Times come from each record's fetch time, and a page fetched
+    before the stored text was leaves the problem as it is.
     """
     supplied = [c for c in RECORD_COLUMNS if c in bank.columns]
     batch = newest.select(*supplied)
@@ -201,7 +202,7 @@ def upsert_problems(bank: DataFrame, newest: DataFrame) -> DataFrame:
         "secondary_topics": F.array().cast("array<string>"),
         "techniques": F.array().cast("array<string>"),
     }
-    return M.upsert(bank, batch, ["problem_id"], None, defaults, stamp_from="last_scraped_at")
+    return M.upsert(bank, batch, ["problem_id"], None, defaults, stamp_from="last_scraped_at", newest_by="last_scraped_at")
 
 
 def change_kinds(records: DataFrame, bank: DataFrame) -> DataFrame:

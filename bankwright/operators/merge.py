@@ -25,6 +25,7 @@ def upsert(
     now,
     insert_defaults: dict[str, Column] | None = None,
     stamp_from: str | None = None,
+    newest_by: str | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` by ``keys``.
 
@@ -34,8 +35,9 @@ def upsert(
     kept on update; ``updated_at`` is set on insert and moves only when a
     supplied value changed.  The time written is ``now``, or, with
     ``stamp_from``, that batch column of each row (for example the fetch time
-    of the page a record came from), which keeps replays deterministic.  The
-    result carries a ``created`` flag.
+    of the page a record came from), which keeps replays deterministic.  A batch
+    row whose ``newest_by`` value is lower than the stored one changes nothing.
+    The result carries a ``created`` flag.
     """
     keys = list(keys)
     insert_defaults = insert_defaults or {}
@@ -45,6 +47,8 @@ def upsert(
     b = batch.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in supplied], F.lit(True).alias("_in_batch"))
     joined = t.join(b, keys, "full_outer")
     in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
+    if newest_by:
+        in_batch &= ~F.coalesce(F.col(f"_new_{newest_by}") < F.col(newest_by), F.lit(False))
     created = F.col("_in_target").isNull()
     changed = None
     out_cols = []

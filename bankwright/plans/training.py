@@ -87,7 +87,8 @@ def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.model_frame(Tables(spark, tables_dir).bank_problems, None)
+    t = Tables(spark, tables_dir)
+    return TR.model_frame(t.bank_problems, t.bank_contests)
 
 
 def one_hot_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,8 +162,8 @@ def train_difficulty_model(spark: SparkSession, tables_dir: str, feature_version
     lo, hi = t.bank_problems.agg(F.min(L.DEFAULT_TARGET), F.max(L.DEFAULT_TARGET)).first()
     scored = TR.solve_rates(predicted, lo, hi).withColumn("run_name", F.lit(run_name))
     scored.write.mode("overwrite").partitionBy("run_name").parquet(os.path.join(out_dir, "predictions"))
-    metrics = {f"{r['model']}/{r['split_name']}": {"rmse": r["rmse"], "mae": r["mae"], "r2": r["r2"], "n": r["n"]}
-               for r in comparison.collect()}
+    metrics = {r["split_name"]: {"rmse": r["rmse"], "mae": r["mae"], "r2": r["r2"], "n": r["n"]}
+               for r in comparison.where(F.col("model") == name).collect()}
     registry_row = [(run_name, name, L.DEFAULT_TARGET, feature_version,
                      S.split_version(S.DEFAULT_TRAIN_END_YEAR, S.DEFAULT_VALIDATION_YEARS, S.DEFAULT_TEST_YEARS),
                      json.dumps({"trees": TR.FOREST_TREES, "rounds": TR.BOOSTING_ROUNDS, "step": TR.BOOSTING_STEP}),

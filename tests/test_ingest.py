@@ -5,6 +5,7 @@ import os
 import duckdb
 
 from bankwright.functions import wikihtml as W
+from bankwright.operators import merge
 from bankwright.plans import ingest, streams
 
 from .oracle import rows_key
@@ -43,3 +44,12 @@ def test_incremental_ingest_equals_batch(spark, sf_small):
     batch = ingest.upsert_problems(spark, sf_small)
     stream = streams.incremental_ingest(spark, sf_small)
     assert rows_key(stream.select(*batch.columns).collect()) == rows_key(batch.collect())
+
+
+def test_older_page_leaves_newer_text(spark):
+    columns = "problem_id string, problem_text string, last_scraped_at int"
+    bank = spark.createDataFrame([("a", "new", 5), ("b", "old", 5), ("c", "undated", None)], columns)
+    batch = spark.createDataFrame([("a", "late", 4), ("b", "newer", 6), ("c", "dated", 1), ("d", "first", 1)], columns)
+    merged = merge.upsert(bank, batch, ["problem_id"], None, newest_by="last_scraped_at")
+    got = {r.problem_id: (r.problem_text, r.last_scraped_at) for r in merged.collect()}
+    assert got == {"a": ("new", 5), "b": ("newer", 6), "c": ("dated", 1), "d": ("first", 1)}
