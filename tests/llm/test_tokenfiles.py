@@ -45,7 +45,7 @@ def test_worker_forgets_and_learns_again(monkeypatch):
         encoder = tokenfiles.WordEncoder(file.read())
     texts = ["a b c d e f", "g h i j k l m", "a g <|endoftext|> n't 'sx", "\x01 a\x1cb"]
     for t in texts * 2:
-        assert [*encoder.encode([t])[0].tolist(), tokenfiles.END] == encoded("word_bpe_49k.json", [t])[0]
+        assert [*encoder.encode(t).tolist(), tokenfiles.END] == encoded("word_bpe_49k.json", [t])[0]
 
 
 def test_words_from_pieces_equal_whole_texts():
@@ -53,9 +53,11 @@ def test_words_from_pieces_equal_whole_texts():
     signs = "aZé'ıİŉßǅΣσςẞ0٣²\u0301\xad_x\x7f\x85\xa0 \x1c\n<|>ªº½S'llͅŁĿȺ"
     pick = np.random.default_rng(7)
     texts = ["".join(pick.choice(list(signs), n)) for n in pick.integers(0, 30, 3000)]
+    latin = [chr(c) for c in range(256)] + list("aBé'st. ") * 20
+    texts += ["".join(pick.choice(latin, n)) for n in pick.integers(0, 30, 3000)] + ["a<|EndOfText|>", "é<|endoftext|>."]
     with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as file:
         encoder = tokenfiles.WordEncoder(file.read(), 500)
-    assert [[*ids.tolist(), tokenfiles.END] for ids in encoder.encode(texts)] == encoded("word_bpe_49k.json", texts)
+    assert [[*ids.tolist(), tokenfiles.END] for ids in map(encoder.encode, texts)] == encoded("word_bpe_49k.json", texts)
 
 
 def test_no_documents(spark, scratch_dir, no_docs):
