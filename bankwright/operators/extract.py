@@ -13,7 +13,7 @@ never fails the task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,10 +123,33 @@ def answer_choices(problem_text: str = "problem_text", full_text: str = "full_te
 
 
 def page_sections(extracted: DataFrame) -> DataFrame:
-    """Problem, first-solution and full text of each page."""
-    return extracted.select(
-        "page_id", "url", "has_content", "problem_text", "solution_text", "full_text", "parse_error"
+    """Problem, first-solution and full text of each page; NULL without an article container."""
+    texts = [F.when(F.col("has_content"), F.col(c)).alias(c) for c in ("problem_text", "solution_text", "full_text")]
+    return extracted.select("page_id", "url", *texts)
+
+
+def problem_revisions(extracted: DataFrame) -> DataFrame:
+    """Per problem URL, each run of successive pages whose problem and solution texts stay the same.
+
+    Pages are taken in the order they were fetched, and those without a
+    problem text are left out.  Digests stand for the texts while pages are
+    compared, so texts move only for the first page of each revision.
+    """
+    pages = extracted.where(F.col("has_content") & (F.col("problem_text") != ""))
+    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    slim = pages.select(
+        "url", "page_id", "fetched_at", F.sha2("problem_text", 256).alias("_p"), F.sha2("solution_text", 256).alias("_s")
+    )
+    for digest, changed in (("_p", "problem_changed"), ("_s", "solution_changed")):
+        slim = slim.withColumn(changed, F.coalesce(F.lag(digest).over(order) != F.col(digest), F.lit(False)))
+    starts = F.lag("page_id").over(order).isNull() | F.col("problem_changed") | F.col("solution_changed")
+    slim = slim.withColumn("_start", starts).withColumn("revision", F.count_if("_start").over(order).cast("int"))
+    revisions = slim.groupBy("url", "revision").agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count(F.lit(1)).alias("pages"),
+        F.bool_or("problem_changed").alias("problem_changed"), F.bool_or("solution_changed").alias("solution_changed"),
+        F.max(F.when(F.col("_start"), F.col("page_id"))).alias("page_id"),
     )
+    return revisions.join(pages.select("page_id", "problem_text", "solution_text"), "page_id").drop("page_id")
 
 
 def page_content_flag(extracted: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import assembly as A
+from ..operators import paperaudit
 from ..operators.common import ranked
 from ..session import scratch_path, ship_package
 from ..sources.tables import Tables
@@ -90,27 +92,27 @@ def empty_store(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
 def assemble_and_store(
     spark: SparkSession,
     tables_dir: str,
-    store_dir: str | None = None,
+    store: tuple[DataFrame, DataFrame] | None = None,
     out_dir: str | None = None,
+    now: datetime | None = None,
 ) -> dict[str, str]:
     """Assemble every request and write the updated paper store.
 
-    ``store_dir`` holds the current store (``headers`` and ``items``
-    Parquet folders); without it the store starts empty.  The new store is
-    written under ``out_dir`` (default: a fresh folder under the shared
-    checkpoint root), never over the one being read.  Items are written
-    before headers, so a header never points at missing items.
+    ``store`` holds the current headers and items; without it the store
+    starts empty.  The new store is written under ``out_dir`` (default: a
+    fresh folder under the shared checkpoint root), never over the one being
+    read.  Items are written before headers, so a header never points at
+    missing items.  New papers are created ``now``, by default when they
+    were requested.
     """
-    if store_dir:
-        headers = spark.read.parquet(os.path.join(store_dir, "headers"))
-        items = spark.read.parquet(os.path.join(store_dir, "items"))
-    else:
-        headers, items = empty_store(spark)
+    headers, items = store or empty_store(spark)
     new_items, summary = _assembled(spark, tables_dir)
     out_dir = out_dir or scratch_path(spark, "paper-store")
     paths = {k: os.path.join(out_dir, k) for k in ("summary", "items", "headers")}
     summary.write.mode("overwrite").parquet(paths["summary"])
     summary = spark.read.parquet(paths["summary"])
+    if now:
+        summary = summary.withColumn("requested_at", F.lit(now))
     new_items = new_items.join(summary.select("name"), "name", "left_semi")
     merged_headers, merged_items = A.store_papers(headers, items, summary, new_items)
     merged_items.write.mode("overwrite").parquet(paths["items"])
@@ -118,6 +120,33 @@ def assemble_and_store(
     return paths
 
 
+def update_paper_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored papers after every request is assembled, one row each, with what happened to it.
+
+    Papers that were not stored are ``created``, stored ones that were
+    assembled again are ``updated`` with new items, and all others are
+    ``kept`` as they were, also when their request failed.
+    """
+    t = Tables(spark, tables_dir)
+    paths = assemble_and_store(spark, tables_dir, (t.bank_papers, t.bank_paper_items), now=datetime.now(UTC))
+    headers, items, summary = (spark.read.parquet(paths[k]) for k in ("headers", "items", "summary"))
+    done = summary.where("status = 'assembled'").select("name", F.lit("updated").alias("_done"))
+    in_order = F.array_sort(F.collect_list(F.struct("order_index", "problem_id")))
+    ids = items.groupBy("name").agg(in_order.getField("problem_id").alias("_ids"))
+    return headers.join(done, "name", "left").join(ids, "name", "left").select(
+        "name", F.when(F.col("created"), "created").otherwise(F.coalesce("_done", F.lit("kept"))).alias("change"),
+        "solver_name", "objective_name", "status", "requested_problem_count", "time_limit_minutes",
+        F.col("source_problem_count").cast("long").alias("source_problem_count"), "objective_value", "run_name",
+        "created_at", F.coalesce("_ids", F.array().cast("array<string>")).alias("problem_ids"),
+    )
+
+
+def paper_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule that a stored paper breaks."""
+    t = Tables(spark, tables_dir)
+    return paperaudit.paper_audit(t.bank_papers, t.bank_paper_items, t.bank_problems)
+
+
 def list_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored papers newest first, after assembling every request into an empty store."""
     paths = assemble_and_store(spark, tables_dir)

@@ -123,6 +123,11 @@ def written_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def problem_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each problem's wiki text changed over all crawls."""
+    return X.problem_revisions(written_extraction(spark, tables_dir))
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status, contest and page counts per crawl run."""
     t = Tables(spark, tables_dir)

@@ -22,6 +22,8 @@ TABLES = (
     "model_registry",
     "model_scores",
     "paper_requests",
+    "bank_papers",
+    "bank_paper_items",
 )
 
 

@@ -116,7 +116,7 @@ def test_paper_store_updates(spark):
     rows = {r.name: r for r in h.collect()}
     a, b = rows["A"], rows["B"]
     assert (a.solver_name, a.objective_name, a.status, a.created_at) == ("older", "old_objective", "assembled", t0)
-    assert (a.requested_problem_count, a.objective_value, a.model_run, a.updated_at) == (3, 1.5, "run1", t1)
+    assert (a.requested_problem_count, a.objective_value, a.run_name, a.updated_at) == (3, 1.5, "run1", t1)
     assert tuple(b) == tuple(headers.where("name = 'B'").first()) + (False,)
     got = sorted((r.name, r.order_index, r.problem_id) for r in i.collect())
     assert got == [("A", 1, "x1"), ("B", 1, "b1")]

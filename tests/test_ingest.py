@@ -18,9 +18,9 @@ def test_page_pass_equals_direct_reads(spark, sf_small):
     want = {}
     for page_id, html in pages:
         r = W.read_page(html)
-        want[page_id] = (r["has_content"], r["problem_text"], r["solution_text"])
+        want[page_id] = (r["problem_text"], r["solution_text"], r["full_text"]) if r["has_content"] else (None, None, None)
     got = {
-        r.page_id: (r.has_content, r.problem_text, r.solution_text)
+        r.page_id: (r.problem_text, r.solution_text, r.full_text)
         for r in ingest.page_sections(spark, sf_small).collect()
     }
     assert got == want
