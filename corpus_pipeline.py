@@ -39,7 +39,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """Per document its place in the token files, its number of ids and their checksum."""
     path = scratch_path(spark, "corpus-tokens")
     # Workers still hold memory of the stages before.
-    tokenfiles.write_tokens(docs, path, tokenizer_path(), remembered=400_000)
+    tokenfiles.write_tokens(docs, path, tokenizer_path(), remembered=150_000)
     return tokenfiles.with_checksums(tokenfiles.read_tokens(spark, path))
 
 
