@@ -4,7 +4,9 @@ Every stretch of text on a page hangs on a path of tags from the root.  Text
 of an article keeps to a few paths that hold much text and punctuation per
 occurrence and few links; menus and notices spread little text over many.
 Each path's ratios are smoothed with those of its neighbours in the same
-article or under the same parent, fused into one score, and paths below a share of the best are dropped.
+article or under the same parent and fused into one score.  Paths that reach a
+share of the best show where the content is; the part of the page that holds
+them is then kept whole, with its headings, lists and tables, however short.
 Parts whose tag or class already names them as page furniture never compete.
 """
 
@@ -13,6 +15,8 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +48,25 @@ _FURNITURE = frozenset(
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE = frozenset(("article", "main"))
+# Elements that are parts of a text; what stands beside them belongs to the same text.
+_PARTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr blockquote pre figure figcaption section header hr".split())
+
+
+class _Block(NamedTuple):
+    tags: tuple[str, ...]
+    # Numbers of the elements that the tags stand for.
+    nodes: tuple[int, ...]
+    text: str
+    linked: int
+
+    @property
+    def prose(self) -> int:
+        """Characters outside links."""
+        return max(len(self.text) - self.linked, 0)
+
+    @property
+    def in_article(self) -> bool:
+        return not _ARTICLE.isdisjoint(self.tags)
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -57,10 +80,11 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def _blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """(path, text, characters in links) of each block of text outside page furniture, in page order."""
-    out: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, bool]] = []
+def _blocks(page: str) -> list[_Block]:
+    """Each block of text outside page furniture, in page order."""
+    out: list[_Block] = []
+    # Tag, whether it is hidden, and where it starts, which numbers it.
+    stack: list[tuple[str, bool, int]] = []
     parts: list[str] = []
     linked = 0
 
@@ -68,7 +92,8 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append((tuple(t for t, _ in stack if t not in _INLINE), text, linked))
+            path = [(t, at) for t, _, at in stack if t not in _INLINE]
+            out.append(_Block(tuple(t for t, _ in path), tuple(at for _, at in path), text, linked))
         parts.clear()
         linked = 0
 
@@ -79,7 +104,7 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     for m in _TOKEN.finditer(page):
         if m.start() > at and not hidden():
             parts.append(page[at : m.start()])
-            if any(t == "a" for t, _ in stack):
+            if any(e[0] == "a" for e in stack):
                 linked += m.start() - at
         at = m.end()
         tag = (m[3] or "").lower()
@@ -92,7 +117,7 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if block:
             close()
         if m[2]:
-            if any(t == tag for t, _ in stack):
+            if any(e[0] == tag for e in stack):
                 while stack.pop()[0] != tag:
                     pass
         elif tag not in _VOID and not m[4].rstrip().endswith("/"):
@@ -104,8 +129,8 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                         break
                     if stack[k][0] not in _INLINE:
                         break
-            inside = any(t in _ARTICLE for t, _ in stack)
-            stack.append((tag, hidden() or _is_furniture(tag, m[4], inside)))
+            inside = any(e[0] in _ARTICLE for e in stack)
+            stack.append((tag, hidden() or _is_furniture(tag, m[4], inside), m.start()))
     if at < len(page) and not hidden():
         parts.append(page[at:])
     close()
@@ -120,31 +145,71 @@ def _neighbourhood(path: tuple[str, ...]) -> tuple[str, ...]:
     return path[:-1]
 
 
-def main_text(page: str | None) -> str:
-    """The page's main text, a line per block; empty if there is none."""
-    blocks = _blocks(page or "")
-    if not blocks:
-        return ""
+def _content_paths(blocks: list[_Block]) -> set[tuple[str, ...]]:
+    """The tag paths whose score reaches a share of the best."""
     # Per path and per neighbourhood: occurrences, characters outside links, punctuation.
     own: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
     near: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked in blocks:
-        marks = len(_PUNCTUATION.findall(text))
-        for table, key in ((own, path), (near, _neighbourhood(path))):
+    for b in blocks:
+        marks = len(_PUNCTUATION.findall(b.text))
+        for table, key in ((own, b.tags), (near, _neighbourhood(b.tags))):
             n = table[key]
             n[0] += 1
-            n[1] += max(len(text) - linked, 0)
+            n[1] += b.prose
             n[2] += marks
 
     def ratio(n: list[float]) -> float:
         return n[1] / n[0] * (1 + n[2] / n[0])
 
+    # Articles that hold little of the text are teasers, which must not outdo the content.
+    weight = 10 if 2 * sum(b.prose for b in blocks if b.in_article) >= sum(b.prose for b in blocks) else 1
     score = {}
     for path, n in own.items():
         smooth = max(ratio(n), ratio(near[_neighbourhood(path)]))
-        score[path] = smooth * (10 if any(t in _ARTICLE for t in path) else 1)
+        score[path] = smooth * (1 if _ARTICLE.isdisjoint(path) else weight)
     least = THRESHOLD * max(score.values())
-    return "\n".join(text for path, text, _ in blocks if score[path] >= least)
+    return {path for path, x in score.items() if x >= least}
+
+
+def _container(tags: tuple[str, ...], nodes: tuple[int, ...]) -> tuple[int, ...]:
+    """The element around a text that has a part at this place."""
+    n = len(nodes)
+    while n and tags[n - 1] in _PARTS:
+        n -= 1
+    return nodes[:n]
+
+
+def _content(blocks: list[_Block]) -> list[_Block]:
+    """The blocks of all articles, and of the smallest element that holds the content outside them."""
+    paths = _content_paths(blocks)
+    kept = [b.in_article for b in blocks]
+    found = [i for i, b in enumerate(blocks) if b.tags in paths and not b.in_article]
+    if found:
+        shared = commonprefix([blocks[i].nodes for i in found])
+        tags = blocks[found[0]].tags
+        root = _container(tags[: len(shared)], shared)
+        whole_page = not root or tags[len(root) - 1] in ("html", "body")
+        around = {_container(blocks[i].tags, blocks[i].nodes) for i in found}
+        for i, b in enumerate(blocks):
+            if b.in_article or b.nodes[: len(root)] != root:
+                continue
+            # With no element to set the content apart, what comes before and after it counts only beside it, and menus do not.
+            beside = 2 * b.linked < len(b.text) and _container(b.tags, b.nodes) in around
+            kept[i] = not whole_page or found[0] <= i <= found[-1] or b.tags in paths or beside
+    # The title often stands above the element that holds the text.
+    first = kept.index(True)
+    if not any(k and "h1" in b.tags for k, b in zip(kept, blocks, strict=True)):
+        for i in range(first - 1, -1, -1):
+            if "h1" in blocks[i].tags and 2 * blocks[i].linked < len(blocks[i].text):
+                kept[i] = True
+                break
+    return [b for k, b in zip(kept, blocks, strict=True) if k]
+
+
+def main_text(page: str | None) -> str:
+    """The page's main text, a line per block; empty if there is none."""
+    blocks = _blocks(page or "")
+    return "\n".join(b.text for b in _content(blocks)) if blocks else ""
 
 
 def extract_main_text(pages: DataFrame, *, html_column: str = "html", keep: list[str] | None = None, name: str = "text") -> DataFrame:

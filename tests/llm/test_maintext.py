@@ -23,6 +23,23 @@ def test_ratios_without_an_article_tag():
     assert maintext.main_text(page) == "\n".join([prose.strip()] * 2)
 
 
+def test_short_parts_of_a_text_stay():
+    """Headings, list items and table cells belong to the text, with or without an article element."""
+    prose = "Some words, and then some more of them. " * 15
+    short = [f"Short part number {i}" for i in range(24)]
+    parts = "".join(f"<h2>{a}</h2><p>{prose}</p><ul><li>{b}<li>{c}</ul><table><tr><td>{d}<td>{e}</table><div><dl><dt>{f}</dl></div>" for a, b, c, d, e, f in zip(*[iter(short)] * 6))
+    want = "\n".join(["Title"] + [x for i in range(0, 24, 6) for x in (short[i], prose.strip(), *short[i + 1 : i + 6])])
+    menu = "<ul><li><a href=1>one</a><li><a href=2>two</a></ul>"
+    for page in (
+        f"<body>{menu}<article><h1>Title</h1>{parts}</article>{menu}",
+        f"<body>{menu}<div><h1>Title</h1>{parts}</div>{menu}",
+        f"<body>{menu}<div><h1>Title</h1><div>{parts}</div></div>{menu}",
+    ):
+        assert maintext.main_text(page) == want
+    items = "".join(f"<li>{x}" for x in short)
+    assert maintext.main_text(f"<article><ul>{items}</ul></article><div>{prose}</div>").startswith("\n".join(short))
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "text only", "</p></div>", "<!-- open", "<script>x", "a < b and c > d", "<p>" * 3000 + "deep"]
     rows = spark.createDataFrame([(i, p, "own") for i, p in enumerate(pages)], "page_id long, html string, n_chars string")
