@@ -7,7 +7,9 @@ Each path's ratios are smoothed with those of its neighbours in the same
 article or under the same parent and fused into one score.  Paths that reach a
 share of the best show where the content is; the part of the page that holds
 them is then kept whole, with its headings, lists and tables, however short.
-Parts whose tag or class already names them as page furniture never compete.
+Menus, footers and the like never compete.  Names of a class, id or role are
+weaker signs: they count against an element only if most of the text lies
+outside elements with such names.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -34,20 +37,29 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?]")
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE_TAGS = frozenset("head nav aside footer form button dialog menu".split())
-# Words in a class, id or role that name page furniture.
+_FURNITURE_TAGS = frozenset("head nav aside footer button dialog menu".split())
+# Words in a class, id or role that can name page furniture.
 _FURNITURE = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer footer header login "
     "menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that leave the meaning of such a name as it is: "top-banner" is a banner, "banner-ships" need not be.
+_NEUTRAL = frozenset(
+    "area bar block bottom box btn button buttons container content entry form global group icons inner item items js left link links list main "
+    "media outer page post posts primary right secondary section site slot text top unit widgets wrap wrapper".split()
+)
 _ARTICLE = frozenset(("article", "main"))
+# Inside an article these name parts of it.
+_IN_ARTICLES = frozenset("banner disclaimer header menu notice notices related search".split())
+# Share of its usual score that a path outside articles keeps for each element whose name holds a furniture word.
+DOUBTED = 0.1
 # Elements that are parts of a text; what stands beside them belongs to the same text.
 _PARTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr blockquote pre figure figcaption section header hr".split())
 
@@ -59,6 +71,10 @@ class _Block(NamedTuple):
     text: str
     linked: int
 
+    # Elements around it that are named as furniture, and those whose names only hold such a word.
+    named: int
+    doubted: int
+
     @property
     def prose(self) -> int:
         """Characters outside links."""
@@ -69,22 +85,33 @@ class _Block(NamedTuple):
         return not _ARTICLE.isdisjoint(self.tags)
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _FURNITURE_TAGS or (tag == "header" and not in_article):
-        return True
-    if tag in ("html", "body", *_ARTICLE):
-        return False
-    for names in _NAMES.findall(attributes):
-        if any(part in _FURNITURE for part in re.split(r"[^a-z]+", "".join(names).lower())):
-            return True
-    return False
+def _signs(tag: str, attributes: str, in_article: bool) -> tuple[int, int]:
+    """Whether an element is named as page furniture, and whether its name only holds a word for it."""
+    if tag == "form":
+        return (0, 0) if in_article else (1, 0)
+    if tag in ("html", "body", "h1", "h2", "h3", "h4", "h5", "h6", *_ARTICLE):
+        return 0, 0
+    doubted = 0
+    found = [(kind.lower(), "".join(names).lower()) for kind, *names in _NAMES.findall(attributes)]
+    # The id of a section is made from its heading.
+    titled = tag in _PARTS or any(kind == "class" and "section" in names.split() for kind, names in found)
+    for kind, names in found:
+        if kind == "id" and titled:
+            continue
+        for name in names.split():
+            words = {w for w in re.split(r"[^a-z]+", name) if w}
+            if not words.isdisjoint(_FURNITURE):
+                if words <= _FURNITURE | _NEUTRAL and not (in_article and words <= _IN_ARTICLES | _NEUTRAL):
+                    return 1, 0
+                doubted = 1
+    return 0, doubted
 
 
 def _blocks(page: str) -> list[_Block]:
-    """Each block of text outside page furniture, in page order."""
+    """Each block of text outside the tags of page furniture, in page order."""
     out: list[_Block] = []
-    # Tag, whether it is hidden, and where it starts, which numbers it.
-    stack: list[tuple[str, bool, int]] = []
+    # Tag, whether it is hidden, where it starts, which numbers it, and the signs of furniture down to it.
+    stack: list[tuple[str, bool, int, int, int]] = []
     parts: list[str] = []
     linked = 0
 
@@ -92,8 +119,8 @@ def _blocks(page: str) -> list[_Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            path = [(t, at) for t, _, at in stack if t not in _INLINE]
-            out.append(_Block(tuple(t for t, _ in path), tuple(at for _, at in path), text, linked))
+            path = [(e[0], e[2]) for e in stack if e[0] not in _INLINE]
+            out.append(_Block(tuple(t for t, _ in path), tuple(k for _, k in path), text, linked, *(stack[-1][3:] if stack else (0, 0))))
         parts.clear()
         linked = 0
 
@@ -130,7 +157,15 @@ def _blocks(page: str) -> list[_Block]:
                     if stack[k][0] not in _INLINE:
                         break
             inside = any(e[0] in _ARTICLE for e in stack)
-            stack.append((tag, hidden() or _is_furniture(tag, m[4], inside), m.start()))
+            if tag in ("body", "main"):
+                # Neither can lie in furniture, so what is open there was never closed.
+                while hidden():
+                    stack.pop()
+            furniture = hidden() or tag in _FURNITURE_TAGS or (tag == "header" and not inside)
+            named, doubted = _signs(tag, m[4], inside) if m[4] or tag == "form" else (0, 0)
+            if stack:
+                named, doubted = named + stack[-1][3], doubted + stack[-1][4]
+            stack.append((tag, furniture, m.start(), named, doubted))
     if at < len(page) and not hidden():
         parts.append(page[at:])
     close()
@@ -145,8 +180,23 @@ def _neighbourhood(path: tuple[str, ...]) -> tuple[str, ...]:
     return path[:-1]
 
 
-def _content_paths(blocks: list[_Block]) -> set[tuple[str, ...]]:
-    """The tag paths whose score reaches a share of the best."""
+def _usual(blocks: list[_Block], signs: Callable[[_Block], int]) -> int:
+    """The fewest signs of furniture within which most of the text lies, or most of the articles' if there are any."""
+    articles = [b for b in blocks if b.in_article]
+    scope = articles if any(b.prose for b in articles) else blocks
+    total: dict[int, int] = defaultdict(int)
+    for b in scope:
+        total[signs(b)] += b.prose
+    half, reached = sum(total.values()) / 2, 0
+    for n in sorted(total):
+        reached += total[n]
+        if reached >= half:
+            return n
+    return 0
+
+
+def _on_content_paths(blocks: list[_Block]) -> list[bool]:
+    """For each block whether the score of its tag path reaches a share of the best."""
     # Per path and per neighbourhood: occurrences, characters outside links, punctuation.
     own: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
     near: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
@@ -163,12 +213,13 @@ def _content_paths(blocks: list[_Block]) -> set[tuple[str, ...]]:
 
     # Articles that hold little of the text are teasers, which must not outdo the content.
     weight = 10 if 2 * sum(b.prose for b in blocks if b.in_article) >= sum(b.prose for b in blocks) else 1
-    score = {}
-    for path, n in own.items():
-        smooth = max(ratio(n), ratio(near[_neighbourhood(path)]))
-        score[path] = smooth * (1 if _ARTICLE.isdisjoint(path) else weight)
-    least = THRESHOLD * max(score.values())
-    return {path for path, x in score.items() if x >= least}
+    usual = _usual(blocks, lambda b: b.doubted)
+    scores = []
+    for b in blocks:
+        smooth = max(ratio(own[b.tags]), ratio(near[_neighbourhood(b.tags)]))
+        scores.append(smooth * (weight if b.in_article else DOUBTED ** max(b.doubted - usual, 0)))
+    least = THRESHOLD * max(scores)
+    return [x >= least for x in scores]
 
 
 def _container(tags: tuple[str, ...], nodes: tuple[int, ...]) -> tuple[int, ...]:
@@ -181,9 +232,9 @@ def _container(tags: tuple[str, ...], nodes: tuple[int, ...]) -> tuple[int, ...]
 
 def _content(blocks: list[_Block]) -> list[_Block]:
     """The blocks of all articles, and of the smallest element that holds the content outside them."""
-    paths = _content_paths(blocks)
+    likely = _on_content_paths(blocks)
     kept = [b.in_article for b in blocks]
-    found = [i for i, b in enumerate(blocks) if b.tags in paths and not b.in_article]
+    found = [i for i, b in enumerate(blocks) if likely[i] and not b.in_article]
     if found:
         shared = commonprefix([blocks[i].nodes for i in found])
         tags = blocks[found[0]].tags
@@ -195,7 +246,7 @@ def _content(blocks: list[_Block]) -> list[_Block]:
                 continue
             # With no element to set the content apart, what comes before and after it counts only beside it, and menus do not.
             beside = 2 * b.linked < len(b.text) and _container(b.tags, b.nodes) in around
-            kept[i] = not whole_page or found[0] <= i <= found[-1] or b.tags in paths or beside
+            kept[i] = not whole_page or found[0] <= i <= found[-1] or likely[i] or beside
     # The title often stands above the element that holds the text.
     first = kept.index(True)
     if not any(k and "h1" in b.tags for k, b in zip(kept, blocks, strict=True)):
@@ -209,6 +260,8 @@ def _content(blocks: list[_Block]) -> list[_Block]:
 def main_text(page: str | None) -> str:
     """The page's main text, a line per block; empty if there is none."""
     blocks = _blocks(page or "")
+    usual = _usual(blocks, lambda b: b.named)
+    blocks = [b for b in blocks if b.named <= usual]
     return "\n".join(b.text for b in _content(blocks)) if blocks else ""
 
 

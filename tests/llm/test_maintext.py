@@ -40,6 +40,29 @@ def test_short_parts_of_a_text_stay():
     assert maintext.main_text(f"<article><ul>{items}</ul></article><div>{prose}</div>").startswith("\n".join(short))
 
 
+def test_names_hide_no_text():
+    """A class, id or role with a furniture word hides neither sections of a text nor what holds most of it."""
+    prose = ("Some words, and then some more of them. " * 8).strip()
+    text = (
+        f'<h1>Title</h1><p>{prose}</p><h2 id="related-work">Related work</h2><p>{prose}</p>'
+        f'<section id="search-trees"><h2>Search trees</h2><ul><li>short</ul></section><section id="search"><h2>Search</h2><p>{prose}</p></section>'
+        '<div class="ad">Buy this, now.</div><div class="share-buttons">Share it.</div>'
+    )
+    want = "\n".join(["Title", prose, "Related work", prose, "Search trees", "short", "Search", prose])
+    around = '<div class="cookie-notice">We use cookies, and more.</div>', '<div class="comments"><p>Thanks, I liked it.</p></div>'
+    for start, end in (
+        ("<article>", "</article>"),
+        ("<div>", "</div>"),
+        ('<div class="content no-sidebar"><article>', "</article></div>"),
+        ('<div class="content no-sidebar">', "</div>"),
+        ('<article class="x"><div class="sidebar-left">', "</div></article>"),
+    ):
+        assert maintext.main_text(f"<body>{around[0]}{start}{text}{end}{around[1]}") == want
+    assert maintext.main_text(f"<body><form action=x><article>{text}</article></form>") == want
+    assert maintext.main_text(f"<body><form action=x><nav>A, b.</nav><div>{text}</div></form>") == want
+    assert maintext.main_text(f"<head><title>No</title><body><nav>A, b.<main>{text}</main>") == want
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "text only", "</p></div>", "<!-- open", "<script>x", "a < b and c > d", "<p>" * 3000 + "deep"]
     rows = spark.createDataFrame([(i, p, "own") for i, p in enumerate(pages)], "page_id long, html string, n_chars string")
