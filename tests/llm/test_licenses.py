@@ -29,6 +29,36 @@ def test_texts(spark):
     assert licenses.find_licenses(df.limit(0)).count() == 0
 
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
+GPL2 = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""
+
+
+def test_wordings_and_wrappings(spark):
+    texts = {
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "Distributed under the MIT License.": ["MIT"],
+        "Released under GPLv3": ["GPL-3.0"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0.": ["MPL-2.0"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1-or-later"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Licensed under CC0 1.0": ["CC0-1.0"],
+        "License: AGPL-3.0": ["AGPL-3.0"],
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+        "The licence was not released under\nthe MIT license.": [],
+    }
+    for text, want in ((APACHE, ["Apache-2.0"]), (GPL2, ["GPL-2.0-or-later"]), (GPL2.replace("General", "Affero General").replace("version 2", "version 3"), ["AGPL-3.0-or-later"])):
+        words = text.split()
+        for width in (1, 5, 11, len(words)):
+            for mark in ("", "# ", " * ", "// ", "dnl "):
+                texts["\n".join(mark + " ".join(words[i : i + width]) for i in range(0, len(words), width))] = want
+    found = licenses.find_licenses(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r.text: r.licenses for r in found.collect()} == texts
+
+
 def test_table(spark, sf_mid):
     """The tables' notices stand on lines of their own."""
     notices = {"Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Released under the MIT License.": "MIT", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0"}
