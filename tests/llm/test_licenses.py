@@ -59,6 +59,15 @@ def test_wordings_and_wrappings(spark):
     assert {r.text: r.licenses for r in found.collect()} == texts
 
 
+def test_sentences_once_and_in_text_order(spark):
+    """A notice broken by line and a wrapped licence are both listed."""
+    notice = "Licensed under the Apache License, Version 2.0\n"
+    row = licenses.find_licenses(spark.createDataFrame([(notice + MIT + "\n\n" + notice,), ("license the " * 50_000,)], "text string")).collect()
+    assert row[0].license_sentences == ["notice:Apache-2.0", "mit_grant", "mit_condition"]
+    assert row[0].licenses == ["Apache-2.0", "MIT"]
+    assert row[1].license_sentences == row[1].licenses == []
+
+
 def test_table(spark, sf_mid):
     """The tables' notices stand on lines of their own."""
     notices = {"Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Released under the MIT License.": "MIT", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0"}
