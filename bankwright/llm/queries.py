@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import decisionlist, decontaminate, jaccard, licenses, maintext, mixture, secretscan, tokenfiles, toxicity, urlfilter
+from . import centroids, decisionlist, decontaminate, jaccard, licenses, maintext, mixture, secretscan, simhash, tokenfiles, toxicity, urlfilter
 from .frames import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -103,3 +103,23 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its shingles and the smallest id among its near duplicates."""
     return jaccard.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector its cluster of 16, its squared distance, the inertia of its cluster and of all, and its centroid's digest."""
+    vectors = centroids.integer_vectors(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding", 64, 64)
+    clustered, centres = centroids.cluster_vectors(vectors)
+    own = [(i, ",".join(map(str, c))) for i, c in enumerate(centres.tolist())]
+    digests = spark.createDataFrame(own, "number int, components string")
+    inertia = clustered.groupBy(F.col("cluster").alias("number")).agg(F.sum("distance").alias("cluster_inertia"))
+    # One row per centroid.
+    facts = inertia.join(digests, "number").withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    joined = clustered.join(F.broadcast(facts), F.col("cluster") == F.col("number"))
+    digest = F.sha2(F.col("components").cast("binary"), 256)
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its SimHash fingerprint and the smallest id among the documents with near fingerprints."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
