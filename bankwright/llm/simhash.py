@@ -224,9 +224,10 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     rows = stored(with_fingerprints(rows, "text", ["doc_id"]), "fingerprints")
-    prints = stored(rows.select("fingerprint").distinct(), "distinct-fingerprints")
+    prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = components(fingerprint_links(prints))
-    grouped = rows.join(roots, F.col("fingerprint") == F.col("node"), "left")
-    grouped = grouped.select("doc_id", "fingerprint", F.coalesce("root", "fingerprint").alias("key"))
-    least = grouped.groupBy("key").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(least, "key").select("doc_id", "fingerprint", "component_id")
+    # Copies are one row from here on; only the last join sees all documents.
+    keyed = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("key", F.coalesce("root", "fingerprint"))
+    least = keyed.groupBy("key").agg(F.min("first").alias("component_id"))
+    found = keyed.join(least, "key").select("fingerprint", "component_id")
+    return rows.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
