@@ -292,7 +292,7 @@ def score_texts(df: DataFrame, network: Network, *, text: str = "text", keep: li
     model = df.sparkSession.sparkContext.broadcast(network)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        parts = [model.value.text_scores(t) for t in wordscan.slices(batch.column(text), wordscan.SLICE_BYTES // 2)]
+        parts = [model.value.text_scores(t) for t in wordscan.slices(batch.column(text), 2 * wordscan.SLICE_BYTES)]
         return [pa.array(np.concatenate(parts), pa.float64())]
 
     return with_arrow_columns(df, [StructField(name, DoubleType())], compute, keep)

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 # Texts are scanned in groups of about this many bytes, so that the arrays
 # made on the way stay small; one longer text is scanned by itself.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
