@@ -52,6 +52,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+# Texts and pages are long, so batches for Python stages are cut by size: Spark's own
+# limit of 64 MB takes several times that in the executor and in each of its workers.
+ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_DEFAULT, ARROW_BATCH_BYTES = "67108864b", "8388608b"
+
 _SHIPPED: set[str] = set()
 
 
@@ -65,7 +70,11 @@ def ship_package(spark: SparkSession) -> None:
     the workers' path (an installed wheel) this is harmless.  The zip goes
     under the checkpoint folder when that is a local path, else into a
     folder on the driver, since only the driver reads it.
+
+    Also bounds the bytes of one batch, unless the session has a bound of its own.
     """
+    if spark.conf.get(ARROW_BATCH, None) == ARROW_BATCH_DEFAULT:
+        spark.conf.set(ARROW_BATCH, ARROW_BATCH_BYTES)
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
