@@ -53,6 +53,19 @@ def stored_predictions(scores: DataFrame, problems: DataFrame, registry: DataFra
     )
 
 
+def with_run_scores(scores: DataFrame, predicted: DataFrame, run_name: str, now) -> DataFrame:
+    """``scores`` after one run's predictions are stored: one row per problem of the run, the new ones winning.
+
+    Rows of other runs are passed on without a shuffle.
+    """
+    new = predicted.select(
+        F.lit(run_name).alias("run_name"), "problem_id", "predicted_solve_rate", "predicted_difficulty",
+        F.lit(now).cast(scores.schema["created_at"].dataType).alias("created_at"),
+    )
+    earlier = scores.where(F.col("run_name") == run_name).join(new, "problem_id", "left_anti")
+    return scores.where(~F.col("run_name").eqNullSafe(F.lit(run_name))).unionByName(latest_scores(earlier)).unionByName(new)
+
+
 def label_range(problems: DataFrame, label: str = "difficulty_estimate") -> DataFrame:
     """Count, minimum and maximum of the non-NULL label, and the span used for conversions."""
     y = F.col(label)
@@ -99,8 +112,6 @@ def error_metrics(df: DataFrame, group_cols, prediction: str = "prediction", lab
         F.count(F.lit(1)).alias("n"),
         F.sum(e * e).alias("_sse"),
         F.sum(F.abs(e)).alias("_sae"),
-        F.sum(F.col(label)).alias("_sy"),
-        F.sum(F.col(label) * F.col(label)).alias("_syy"),
         F.var_pop(F.col(label)).alias("_var"),
     )
     n = F.col("n")

@@ -1,11 +1,11 @@
 """Difficulty models with MLlib: inputs, fill values, encodings, fits, comparison and scoring.
 
-The flow follows the training job: build a model frame (bank inputs plus
-feature-payload keys), split by year, compute fill values and category lists
-on labelled train rows only, fit the median baseline, a random forest and
-gradient boosting on those rows, score train, the selection split and test,
-pick the lowest selection RMSE, refit the winner on every labelled row and
-score every problem.
+A model frame has the inputs by name, ``split_name`` and ``label``.  It comes
+from the bank (``model_frame``) or from a frozen snapshot (``snapshot_frame``),
+whose inputs follow the feature payload.  Candidates are fitted on labelled
+train rows and judged on the selection split; the winner is fitted again on
+every labelled row.  Fill values, categories and encoding are stages of the
+fitted pipeline, so a saved model takes frames as they are.
 
 Only small, bounded things reach the Spark driver program: payload key names, fill values
 (one per input), category lists (one per category) and metrics.  Fits run as
@@ -14,10 +14,15 @@ MLlib jobs over a persisted frame.
 
 from __future__ import annotations
 
+import json
+import os
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import numeric as N
@@ -30,15 +35,28 @@ MODEL_ORDER = ("dummy_median", "random_forest", "gradient_boosting")
 PAYLOAD_PREFIX = "feature__"
 NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
-# Tree settings: 300 trees and 250 boosting rounds at step 0.05, leaves of at least 2 rows, seed 42.
-FOREST_TREES = 300
-BOOSTING_ROUNDS = 250
-BOOSTING_STEP = 0.05
-MIN_LEAF_ROWS = 2
-SEED = 42
-# MLlib trees need a depth cap (at most 30); deeper trees cost time for little gain on these inputs.
-FOREST_DEPTH = 12
-BOOSTING_DEPTH = 5
+# Labelled rows that one partition of the training data holds, about; small fits are then not all task overhead.
+PARTITION_ROWS = 50_000
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """Trees of the forest, rounds and step of boosting, and limits of each tree; 30 is the greatest depth MLlib has."""
+
+    trees: int = 300
+    rounds: int = 250
+    step: float = 0.05
+    min_leaf_rows: int = 2
+    depth: int = 30
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """Names of a model's inputs, in the order in which the model takes them."""
+
+    numeric: tuple[str, ...]
+    categorical: tuple[str, ...]
 
 
 def _value_kind(kind: Column) -> Column:
@@ -130,137 +148,183 @@ NUMERIC_INPUTS = BANK_NUMERIC_INPUTS + (
 )
 
 
-def fill_values(train: DataFrame, numeric: list[str], categorical: list[str]) -> tuple[dict, dict, dict]:
-    """(medians, modes, sorted categories) over the given rows; all-NULL inputs are left out.
+BANK_INPUTS = Inputs(NUMERIC_INPUTS, CATEGORICAL_INPUTS)
+SNAPSHOT_INPUTS = (*BANK_NUMERIC_INPUTS[:2], DEFAULT_TARGET, *BANK_NUMERIC_INPUTS[2:])
+
+
+def list_count(frame: DataFrame, column: str) -> Column:
+    """Length of a list column, which may also be JSON text; anything else counts 0."""
+    if frame.schema[column].dataType.typeName() == "string":
+        parsed = F.try_variant_get(F.try_parse_json(column), "$", "array<variant>")
+        return F.coalesce(F.size(parsed), F.lit(0)).cast("double")
+    return F.coalesce(F.size(column), F.lit(0)).cast("double")
+
+
+def snapshot_frame(snapshot: DataFrame, target: str = DEFAULT_TARGET) -> tuple[DataFrame, Inputs]:
+    """A frozen snapshot as a model frame, and its inputs.
+
+    Inputs are the snapshot's numbers, flags and list lengths, and every
+    payload key whose values are all numbers or all booleans.  The target is
+    never one of them, neither as a column nor as a payload key.  Raises
+    ValueError when the snapshot lacks the target or a key column.
+    """
+    missing = sorted({"problem_id", "split_name", target} - set(snapshot.columns))
+    if missing:
+        raise ValueError(f"snapshot lacks columns: {', '.join(missing)}")
+    keys = [k for k in input_keys(snapshot) if k != target]
+    counts = {f"{c}_count": list_count(snapshot, c) for c in ("secondary_topics", "techniques") if c in snapshot.columns}
+    flat = flatten_payload(snapshot, keys).withColumns({**counts, "label": F.col(target).cast("double")})
+    plain = [c for c in SNAPSHOT_INPUTS if c in flat.columns and c != target]
+    inputs = Inputs((*plain, *(PAYLOAD_PREFIX + k for k in keys)), tuple(c for c in CATEGORICAL_INPUTS if c in flat.columns and c != target))
+    numbers = [F.col(_quoted(c)).cast("double").alias(c) for c in inputs.numeric]
+    return flat.select("problem_id", "split_name", "label", *numbers, *inputs.categorical), inputs
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def _number(name: str) -> Column:
+    return N.nan_to_null(F.col(_quoted(name)).cast("double"))
+
+
+def fill_values(rows: DataFrame, inputs: Inputs) -> tuple[dict[str, float], dict[str, str]]:
+    """Exact medians and most frequent values over the given rows; inputs without any value are left out.
 
     The median is exact (``median``, not MLlib's ``Imputer``, which picks a
     data point); the mode breaks ties toward the smallest value.
     """
-    aggs = [F.median(c).alias(f"m_{i}") for i, c in enumerate(numeric)]
-    aggs += [F.mode(c, deterministic=True).alias(f"o_{i}") for i, c in enumerate(categorical)]
-    row = train.agg(*aggs).first()
-    medians = {c: row[f"m_{i}"] for i, c in enumerate(numeric) if row[f"m_{i}"] is not None}
-    modes = {c: row[f"o_{i}"] for i, c in enumerate(categorical) if row[f"o_{i}"] is not None}
-    categories = {}
-    for c in modes:
-        filled = F.coalesce(F.col(c), F.lit(modes[c]))
-        categories[c] = sorted(r[0] for r in train.select(filled.alias("v")).distinct().collect())
-    return medians, modes, categories
-
-
-def encode(frame: DataFrame, medians: dict, modes: dict, categories: dict) -> tuple[DataFrame, list[str]]:
-    """Fill gaps and add one indicator per training category; returns the frame and its input columns.
-
-    A category unseen in training rows gets all indicators zero.
+    aggs = [F.median(_number(c)).alias(f"m_{i}") for i, c in enumerate(inputs.numeric)]
+    aggs += [F.mode(F.col(_quoted(c)).cast("string"), deterministic=True).alias(f"o_{i}") for i, c in enumerate(inputs.categorical)]
+    row = rows.agg(F.count("*").alias("n"), *aggs).first()
+    medians = {c: row[f"m_{i}"] for i, c in enumerate(inputs.numeric) if row[f"m_{i}"] is not None}
+    modes = {c: row[f"o_{i}"] for i, c in enumerate(inputs.categorical) if row[f"o_{i}"] is not None}
+    return medians, modes
+
+
+def fit_encoder(rows: DataFrame, inputs: Inputs) -> PipelineModel:
+    """Stages that turn a frame's inputs into the vector ``features``, fitted on the given rows.
+
+    Gaps take the rows' median or most frequent value.  Categories become
+    sparse indicators in sorted order; a category that the rows lack has none.
     """
-    cols, inputs = [], []
-    for c, v in medians.items():
-        cols.append(F.coalesce(F.col(c).cast("double"), F.lit(float(v))).alias(f"_in_{len(inputs)}"))
-        inputs.append(c)
-    for c, cats in categories.items():
-        filled = F.coalesce(F.col(c), F.lit(modes[c]))
-        for cat in cats:
-            cols.append((filled == F.lit(cat)).cast("double").alias(f"_in_{len(inputs)}"))
-            inputs.append(f"{c}={cat}")
-    return frame.select("*", *cols), [f"_in_{i}" for i in range(len(inputs))]
+    medians, modes = fill_values(rows, inputs)
+    filled = [f"coalesce(nanvl(CAST({_quoted(c)} AS DOUBLE), NULL), CAST('{v!r}' AS DOUBLE)) AS _number_{i}" for i, (c, v) in enumerate(medians.items())]
+    for i, (c, v) in enumerate(modes.items()):
+        text = v.replace("\\", "\\\\").replace("'", "\\'")
+        filled.append(f"coalesce(CAST({_quoted(c)} AS STRING), '{text}') AS _category_{i}")
+    stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *filled])} FROM __THIS__")]
+    columns = [f"_number_{i}" for i in range(len(medians))]
+    if modes:
+        names = [[f"_{kind}_{i}" for i in range(len(modes))] for kind in ("category", "index", "indicators")]
+        # Unseen categories get an index of their own, which the encoder drops.
+        stages.append(StringIndexer(inputCols=names[0], outputCols=names[1], stringOrderType="alphabetAsc", handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=names[1], outputCols=names[2], dropLast=True))
+        columns += names[2]
+    stages.append(VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep"))
+    return Pipeline(stages=stages).fit(rows)
+
+
+def fit_regressor(name: str, encoded: DataFrame, settings: TreeSettings):
+    """One fitted candidate over ``features`` and ``label``."""
+    trees = {"minInstancesPerNode": settings.min_leaf_rows, "maxDepth": settings.depth, "seed": settings.seed, "labelCol": "label"}
+    if name == "dummy_median":
+        value = encoded.agg(F.median("label")).first()[0]
+        return SQLTransformer(statement=f"SELECT *, CAST('{value!r}' AS DOUBLE) AS prediction FROM __THIS__")
+    if name == "random_forest":
+        return RandomForestRegressor(numTrees=settings.trees, featureSubsetStrategy="all", **trees).fit(encoded)
+    if name == "gradient_boosting":
+        return GBTRegressor(maxIter=settings.rounds, stepSize=settings.step, **trees).fit(encoded)
+    raise ValueError(f"unknown model {name!r}")
+
+
+def _encoded(encoder: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The rows' label, split and features, in as many partitions as their number needs."""
+    spread = rows.coalesce(max(1, -(-rows.count() // PARTITION_ROWS)))
+    return encoder.transform(spread).select("split_name", "label", "features")
 
 
 def one_hot(frame: DataFrame, train: DataFrame, categorical=CATEGORICAL_INPUTS) -> DataFrame:
     """Indicator columns ``<input>__<category>`` over sorted training categories."""
-    _, modes, categories = fill_values(train, [], list(categorical))
+    _, modes = fill_values(train, Inputs((), tuple(categorical)))
     cols = []
-    for c, cats in categories.items():
-        filled = F.coalesce(F.col(c), F.lit(modes[c]))
-        cols += [(filled == F.lit(cat)).cast("int").alias(f"{c}__{cat}") for cat in cats]
+    for c, mode in modes.items():
+        filled = F.coalesce(F.col(c), F.lit(mode))
+        categories = sorted(r[0] for r in train.select(filled.alias("v")).distinct().collect())
+        cols += [(filled == F.lit(cat)).cast("int").alias(f"{c}__{cat}") for cat in categories]
     return frame.select("problem_id", *categorical, *cols)
 
 
-def _assembler(inputs: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-
-
-def build_model(name: str, inputs: list[str], median_label: float | None = None,
-                forest_depth: int = FOREST_DEPTH, boosting_depth: int = BOOSTING_DEPTH) -> Pipeline:
-    """An unfitted pipeline for one candidate model."""
-    if name == "dummy_median":
-        value = float(median_label) if median_label is not None else 0.0
-        return Pipeline(stages=[SQLTransformer(statement=f"SELECT *, CAST({value!r} AS DOUBLE) AS prediction FROM __THIS__")])
-    if name == "random_forest":
-        model = RandomForestRegressor(
-            numTrees=FOREST_TREES, minInstancesPerNode=MIN_LEAF_ROWS, featureSubsetStrategy="all",
-            maxDepth=forest_depth, seed=SEED, labelCol="label",
-        )
-    elif name == "gradient_boosting":
-        model = GBTRegressor(
-            maxIter=BOOSTING_ROUNDS, stepSize=BOOSTING_STEP, minInstancesPerNode=MIN_LEAF_ROWS,
-            maxDepth=boosting_depth, seed=SEED, labelCol="label",
-        )
-    else:
-        raise ValueError(f"unknown model {name!r}")
-    return Pipeline(stages=[_assembler(inputs), model])
-
-
-def selection_split(labelled: DataFrame) -> str | None:
+def selection_split(splits: Sequence[str]) -> str | None:
     """Validation if it has labelled rows, else test, else train."""
-    present = {r[0] for r in labelled.select("split_name").distinct().collect()}
-    for s in ("validation", "test", "train"):
-        if s in present:
-            return s
-    return None
+    return next((s for s in ("validation", "test", "train") if s in splits), None)
 
 
-def prepared(frame: DataFrame, numeric=NUMERIC_INPUTS, categorical=CATEGORICAL_INPUTS):
-    """(encoded labelled frame, encoded full frame, input columns, fill values) with fills from train rows."""
-    labelled = frame.where(F.col("label").isNotNull())
-    train = labelled.where(F.col("split_name") == "train")
-    medians, modes, categories = fill_values(train, list(numeric), list(categorical))
-    full, inputs = encode(frame, medians, modes, categories)
-    return full.where(F.col("label").isNotNull()), full, inputs, (medians, modes, categories)
+def check_trainable(frame: DataFrame) -> None:
+    """Raise ValueError unless the model frame has labelled rows, some of them for training."""
+    labelled = {r.split_name: r["count"] for r in frame.where("label is not null").groupBy("split_name").count().collect()}
+    if not labelled:
+        raise ValueError("no labelled rows")
+    if not labelled.get("train"):
+        raise ValueError("no labelled train rows")
 
 
-def compare_models(frame: DataFrame, models=MODEL_ORDER, **depths) -> DataFrame:
+def compare_models(frame: DataFrame, inputs: Inputs = BANK_INPUTS, models=MODEL_ORDER, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Fit each candidate on labelled train rows and score train, the selection split and test.
 
     Columns: model, split_name, n, rmse, mae, r2, selected.
     """
-    labelled, _, inputs, _ = prepared(frame)
-    labelled = labelled.persist()
-    train = labelled.where(F.col("split_name") == "train")
-    chosen = selection_split(labelled)
-    median_label = train.agg(F.median("label")).first()[0]
-    splits = [s for s in dict.fromkeys(["train", chosen, "test"]) if s]
-    scored = labelled.where(F.col("split_name").isin(*splits))
-    results = None
+    labelled = frame.where(F.col("label").isNotNull())
+    encoder = fit_encoder(labelled.where(F.col("split_name") == "train"), inputs)
+    encoded = _encoded(encoder, labelled).persist()
+    chosen = selection_split([r[0] for r in encoded.select("split_name").distinct().collect()])
+    scored = encoded.where(F.col("split_name").isin("train", "test", chosen))
+    results = []
     for name in models:
-        fitted = build_model(name, inputs, median_label, **depths).fit(train)
-        preds = fitted.transform(scored).select("split_name", "label", "prediction", F.lit(name).alias("model"))
-        m = error_metrics(preds, ["model", "split_name"])
-        results = m if results is None else results.unionByName(m)
-    rows = results.collect()
-    labelled.unpersist()
-    order = {m: i for i, m in enumerate(models)}
-    sel = [r for r in rows if r["split_name"] == chosen]
-    best = min(sel, key=lambda r: (r["rmse"], order[r["model"]]))["model"] if sel else None
-    out = [(r["model"], r["split_name"], int(r["n"]), float(r["rmse"]), float(r["mae"]), float(r["r2"]),
-            r["model"] == best) for r in rows]
-    spark = frame.sparkSession
-    return spark.createDataFrame(
-        out, "model string, split_name string, n bigint, rmse double, mae double, r2 double, selected boolean"
+        fitted = fit_regressor(name, encoded.where(F.col("split_name") == "train"), settings)
+        results += error_metrics(fitted.transform(scored), ["split_name"]).select(F.lit(name).alias("model"), "*").collect()
+    encoded.unpersist()
+    best = min((r.rmse, models.index(r.model)) for r in results if r.split_name == chosen)[1]
+    rows = [(*r, r.model == models[best]) for r in results]
+    return frame.sparkSession.createDataFrame(
+        rows, "model string, split_name string, n bigint, rmse double, mae double, r2 double, selected boolean"
     )
 
 
-def fit_and_predict(frame: DataFrame, name: str, fit_on: str = "train", **depths) -> tuple[PipelineModel, DataFrame]:
-    """Fit one model (on labelled train rows, or on every labelled row) and predict every row."""
-    labelled, full, inputs, _ = prepared(frame)
-    rows = labelled if fit_on == "all" else labelled.where(F.col("split_name") == "train")
-    median_label = rows.agg(F.median("label")).first()[0]
-    model = build_model(name, inputs, median_label, **depths).fit(rows)
-    return model, model.transform(full).select("problem_id", "prediction")
+def fit_model(frame: DataFrame, name: str, inputs: Inputs = BANK_INPUTS, fit_on: str = "train", settings: TreeSettings = TreeSettings()) -> PipelineModel:
+    """Fit encoder and model on labelled train rows, or with ``fit_on="all"`` on every labelled row."""
+    rows = frame.where(F.col("label").isNotNull())
+    if fit_on != "all":
+        rows = rows.where(F.col("split_name") == fit_on)
+    encoder = fit_encoder(rows, inputs)
+    encoded = _encoded(encoder, rows).persist()
+    fitted = fit_regressor(name, encoded, settings)
+    encoded.unpersist()
+    return PipelineModel(stages=[*encoder.stages, fitted])
+
+
+def save_model(spark: SparkSession, model: PipelineModel, name: str, target: str, inputs: Inputs, path: str) -> None:
+    """Write the pipeline to ``path``/model and what it is and takes, as JSON, to ``path``/inputs.  Neither may exist."""
+    model.save(os.path.join(path, "model"))
+    facts = {"model": name, "target_column": target, **asdict(inputs)}
+    spark.createDataFrame([(json.dumps(facts),)], "facts string").coalesce(1).write.text(os.path.join(path, "inputs"))
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
+    """A saved pipeline and its facts: model, target_column, numeric and categorical inputs."""
+    return PipelineModel.load(os.path.join(path, "model")), json.loads(spark.read.text(os.path.join(path, "inputs")).first()[0])
+
+
+def predict(model: PipelineModel, frame: DataFrame) -> DataFrame:
+    """(problem_id, prediction) for every row of a model frame."""
+    return model.transform(frame).select("problem_id", "prediction")
 
 
-def solve_rates(predictions: DataFrame, lo: float | None, hi: float | None) -> DataFrame:
-    """Predicted difficulty to solve rate over the label range, clipped to [0, 1]."""
-    span = max((hi - lo) if lo is not None and hi is not None else 0.0, 1e-9)
-    low = F.lit(lo if lo is not None else 0.0)
-    rate = N.clip_unit(F.lit(1.0) - (F.col("predicted_difficulty") - low) / F.lit(span))
-    return predictions.withColumn("predicted_solve_rate", rate)
+def stored_metrics(comparison: DataFrame) -> dict:
+    """Every candidate's errors by split, and those of the selected one at the top, where stored runs are compared."""
+    models: dict[str, dict] = {}
+    selected = None
+    for r in comparison.collect():
+        models.setdefault(r.model, {})[r.split_name] = {"rmse": r.rmse, "mae": r.mae, "r2": r.r2, "n": r.n}
+        selected = r.model if r.selected else selected
+    return {"selected_model": selected, "models": models, **models[selected]}

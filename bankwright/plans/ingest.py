@@ -95,7 +95,8 @@ def issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.issue_log(_outcomes(spark, tables_dir))
 
 
-def _records(spark: SparkSession, tables_dir: str, outcomes: DataFrame | None = None) -> DataFrame:
+def problem_pages(spark: SparkSession, tables_dir: str, outcomes: DataFrame | None = None) -> DataFrame:
+    """The problem row of every accepted page."""
     t = Tables(spark, tables_dir)
     outcomes = outcomes if outcomes is not None else _outcomes(spark, tables_dir)
     return I.problem_records(outcomes.where("accepted"), t.contest_catalog)
@@ -103,13 +104,13 @@ def _records(spark: SparkSession, tables_dir: str, outcomes: DataFrame | None =
 
 def problem_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 18-field problem row of each accepted page."""
-    return _records(spark, tables_dir).select(*I.RECORD_COLUMNS)
+    return problem_pages(spark, tables_dir).select(*I.RECORD_COLUMNS)
 
 
 def upsert_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bank after merging the newest accepted record of each problem."""
     t = Tables(spark, tables_dir)
-    return I.upsert_problems(t.bank_problems, I.newest_records(_records(spark, tables_dir)))
+    return I.upsert_problems(t.bank_problems, I.newest_records(problem_pages(spark, tables_dir)))
 
 
 def written_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status, contest and page counts per crawl run."""
     t = Tables(spark, tables_dir)
     outcomes = _outcomes(spark, tables_dir, written_extraction(spark, tables_dir))
-    changes = I.change_kinds(_records(spark, tables_dir, outcomes), t.bank_problems)
+    changes = I.change_kinds(problem_pages(spark, tables_dir, outcomes), t.bank_problems)
     return I.run_summary(t.crawl_runs, t.contest_catalog, outcomes, changes)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,18 @@ from pyspark.sql import functions as F
 from ..functions import numeric as N
 from ..functions import splits as S
 from ..operators import features as FT
+from ..operators import ingest as I
 from ..operators import labels as L
 from ..operators import merge as M
 from ..operators import registry as R
 from ..operators import training as TR
 from ..session import scratch_path
+from ..sources import snapshots as SN
 from ..sources.tables import Tables
+from .ingest import problem_pages
+
+SPLIT_VERSION = S.split_version(S.DEFAULT_TRAIN_END_YEAR, S.DEFAULT_VALIDATION_YEARS, S.DEFAULT_TEST_YEARS)
+DEFAULT_SETTINGS = TR.TreeSettings()
 
 
 def _snapshot(spark: SparkSession, tables_dir: str, feature_version: str = FT.DEFAULT_FEATURE_VERSION) -> DataFrame:
@@ -35,30 +42,17 @@ def _snapshot(spark: SparkSession, tables_dir: str, feature_version: str = FT.DE
     return FT.training_snapshot(t.bank_problems, stored, feature_version, predictions)
 
 
-def write_training_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            feature_version: str = FT.DEFAULT_FEATURE_VERSION) -> str:
-    """Freeze the snapshot as Parquet partitioned by split, plus a one-row manifest; returns its path."""
-    path = out_dir or scratch_path(spark, f"training_snapshot_{feature_version}")
-    snap = _snapshot(spark, tables_dir, feature_version)
-    snap.write.mode("overwrite").partitionBy("split_name").parquet(os.path.join(path, "data"))
-    written = spark.read.schema(snap.schema).parquet(os.path.join(path, "data"))
-    counts = written.groupBy("split_name").count().collect()
-    manifest = {
-        "feature_version": feature_version,
-        "rows": sum(r["count"] for r in counts),
-        "split_counts": {r["split_name"]: r["count"] for r in counts},
-        "split_version": S.split_version(S.DEFAULT_TRAIN_END_YEAR, S.DEFAULT_VALIDATION_YEARS, S.DEFAULT_TEST_YEARS),
-    }
-    spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string").coalesce(1).write.mode(
-        "overwrite").text(os.path.join(path, "manifest"))
-    return path
+def write_training_snapshot(
+    spark: SparkSession, tables_dir: str, root: str | None = None, feature_version: str = FT.DEFAULT_FEATURE_VERSION, now: dt.datetime | None = None
+) -> str:
+    """Freeze the bank with its features under a time-stamped name; returns the snapshot's path."""
+    now = now or dt.datetime.now(dt.timezone.utc)
+    return SN.write_snapshot(_snapshot(spark, tables_dir, feature_version), root or scratch_path(spark, "snapshots"), feature_version, now)
 
 
 def training_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 21-column snapshot, written as Parquet and read back with its declared schema."""
-    path = write_training_snapshot(spark, tables_dir)
-    snap = _snapshot(spark, tables_dir)
-    return spark.read.schema(snap.schema).parquet(os.path.join(path, "data")).select(*FT.SNAPSHOT_COLUMNS)
+    """The 21-column snapshot, written as Parquet and read back by its manifest."""
+    return SN.read_snapshot(spark, write_training_snapshot(spark, tables_dir)).select(*FT.SNAPSHOT_COLUMNS)
 
 
 def feature_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,21 +63,8 @@ def feature_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A snapshot flattened into model inputs: list counts and one column per numeric payload key."""
-    snap = _snapshot(spark, tables_dir)
-    keys = TR.input_keys(snap)
-    flat = TR.flatten_payload(snap, keys).select(
-        "problem_id", "split_name", F.col(L.DEFAULT_TARGET).alias("label"),
-        "year", "problem_number", "estimated_solve_minutes", "problem_length_words", "problem_length_chars",
-        "solution_length_words", "solution_length_chars", "problem_sentence_count",
-        F.col("has_diagram").cast("double").alias("has_diagram"),
-        F.col("has_answer_choices").cast("double").alias("has_answer_choices"),
-        F.coalesce(F.size("secondary_topics"), F.lit(0)).alias("secondary_topics_count"),
-        F.coalesce(F.size("techniques"), F.lit(0)).alias("techniques_count"),
-        *[TR.PAYLOAD_PREFIX + k for k in keys],
-        *TR.CATEGORICAL_INPUTS,
-    )
-    return flat
+    """A snapshot as model inputs: numbers, flags, list lengths and one column per numeric payload key."""
+    return TR.snapshot_frame(_snapshot(spark, tables_dir))[0]
 
 
 def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,84 +79,139 @@ def one_hot_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.one_hot(frame, train)
 
 
-def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each candidate's error on train, the selection split and test, and the selected one."""
-    return TR.compare_models(_frame(spark, tables_dir))
-
-
-def random_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Random-forest predictions for every problem, fitted on labelled train rows."""
-    return TR.fit_and_predict(_frame(spark, tables_dir), "random_forest")[1]
+def _registered(
+    spark: SparkSession, tables_dir: str, comparison: DataFrame, inputs: TR.Inputs, out_dir: str, now: dt.datetime, settings: TR.TreeSettings,
+    target: str = L.DEFAULT_TARGET, feature_version: str = FT.DEFAULT_FEATURE_VERSION, split_version: str = SPLIT_VERSION,
+    snapshot_path: str | None = None, artifact_path: str | None = None,
+) -> tuple[str, DataFrame]:
+    """Name the run and merge it, with every candidate's metrics, into the registry written to ``out_dir``; returns both."""
+    metrics = TR.stored_metrics(comparison)
+    model = metrics["selected_model"]
+    run_name = f"{model}_{feature_version}_{now.strftime(SN.STAMP)}"
+    params = {"numeric_columns": inputs.numeric, "categorical_columns": inputs.categorical, **asdict(settings)}
+    row = (run_name, model, target, feature_version, split_version, json.dumps(params), json.dumps(metrics), snapshot_path, artifact_path)
+    run = spark.createDataFrame(
+        [row],
+        "run_name string, model_family string, target_column string, feature_version string, split_version string, "
+        "params_json string, metrics_json string, training_snapshot_path string, artifact_path string",
+    )
+    path = os.path.join(out_dir, "model_registry")
+    M.upsert(Tables(spark, tables_dir).model_registry, run, ["run_name"], now).drop("created").write.parquet(path)
+    return run_name, spark.read.parquet(path)
 
 
-def gradient_boosting_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gradient-boosting predictions for every problem, fitted on labelled train rows."""
-    return TR.fit_and_predict(_frame(spark, tables_dir), "gradient_boosting")[1]
+def compare_models(
+    spark: SparkSession, tables_dir: str, settings: TR.TreeSettings = DEFAULT_SETTINGS, out_dir: str | None = None, now: dt.datetime | None = None
+) -> DataFrame:
+    """Each candidate's error on train, the selection split and test, and the selected one; also recorded in the registry."""
+    comparison = TR.compare_models(_frame(spark, tables_dir), settings=settings)
+    now = now or dt.datetime.now(dt.timezone.utc)
+    _registered(spark, tables_dir, comparison, TR.BANK_INPUTS, out_dir or scratch_path(spark, "model-comparison"), now, settings)
+    return comparison
 
 
-def _winner(comparison: DataFrame) -> str:
-    return comparison.where("selected").select("model").first()[0]
+def random_forest_model(spark: SparkSession, tables_dir: str, settings: TR.TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Random-forest predictions for every problem, fitted on labelled train rows."""
+    frame = _frame(spark, tables_dir)
+    return TR.predict(TR.fit_model(frame, "random_forest", settings=settings), frame)
 
 
-def refit_and_save(spark: SparkSession, frame: DataFrame, model_name: str, out_dir: str) -> tuple[str, DataFrame]:
-    """Refit on every labelled row, save the pipeline with its inputs and fill values; returns (path, predictions)."""
-    labelled, full, inputs, (medians, modes, categories) = TR.prepared(frame)
-    median_label = labelled.agg(F.median("label")).first()[0]
-    model = TR.build_model(model_name, inputs, median_label).fit(labelled)
-    model.write().overwrite().save(os.path.join(out_dir, "model"))
-    meta = {"model": model_name, "numeric_fill": medians, "categorical_fill": modes, "categories": categories,
-            "inputs": inputs}
-    spark.createDataFrame([(json.dumps(meta, sort_keys=True, default=str),)], "meta string").coalesce(1).write.mode(
-        "overwrite").text(os.path.join(out_dir, "inputs"))
-    return out_dir, model.transform(full).select("problem_id", F.col("prediction").alias("predicted_difficulty"))
+def gradient_boosting_model(spark: SparkSession, tables_dir: str, settings: TR.TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Gradient-boosting predictions for every problem, fitted on labelled train rows."""
+    frame = _frame(spark, tables_dir)
+    return TR.predict(TR.fit_model(frame, "gradient_boosting", settings=settings), frame)
 
 
-def refit_best(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refit_best(spark: SparkSession, tables_dir: str, settings: TR.TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Refit the selected model on all labelled rows and save it; one row describing the saved model."""
     frame = _frame(spark, tables_dir)
-    name = _winner(TR.compare_models(frame))
-    path, _ = refit_and_save(spark, frame, name, scratch_path(spark, f"model-{name}"))
+    name = TR.stored_metrics(TR.compare_models(frame, settings=settings))["selected_model"]
+    path = scratch_path(spark, f"model-{name}")
+    TR.save_model(spark, TR.fit_model(frame, name, fit_on="all", settings=settings), name, L.DEFAULT_TARGET, TR.BANK_INPUTS, path)
     labelled = frame.where(F.col("label").isNotNull()).count()
     return spark.createDataFrame([(name, path, labelled)], "model string, artifact_path string, trained_rows bigint")
 
 
-def train_difficulty_model(spark: SparkSession, tables_dir: str, feature_version: str = FT.DEFAULT_FEATURE_VERSION,
-                           now: dt.datetime | None = None) -> DataFrame:
-    """The training job end to end; returns every problem's prediction under the new run name.
+def _converted(predicted: DataFrame, target: str, labels: DataFrame) -> DataFrame:
+    """Raw predictions as difficulty and solve rate; a target that is neither has the rate 0.0."""
+    lo, span = R.label_range(labels, "label").select("min_label", "span").first()
+    raw = F.col("prediction")
+    difficulty, rate = R.convert_prediction_columns(F.lit(target), raw, raw, F.lit(lo), F.lit(span))
+    return predicted.select("problem_id", difficulty.alias("predicted_difficulty"), F.coalesce(rate, F.lit(0.0)).alias("predicted_solve_rate"))
+
 
-    Validates that labelled train rows exist, compares the candidates, refits
-    the winner on all labelled rows, scores every problem, saves the model,
-    upserts the run into the registry (written beside the model) and writes
-    the predictions partitioned by run.
+def train_and_register(
+    spark: SparkSession, tables_dir: str, frame: DataFrame, inputs: TR.Inputs, *, target: str = L.DEFAULT_TARGET,
+    feature_version: str = FT.DEFAULT_FEATURE_VERSION, split_version: str = SPLIT_VERSION, snapshot_path: str | None = None,
+    settings: TR.TreeSettings = DEFAULT_SETTINGS, out_dir: str | None = None, now: dt.datetime | None = None,
+) -> tuple[str, DataFrame, str]:
+    """Compare the candidates, refit and save the winner, score every row, and store run and predictions.
+
+    Returns (run name, the run's stored predictions, the folder written).  The
+    folder, which must not exist, gets ``model``, ``inputs``,
+    ``model_registry`` and ``model_scores``; the last two are the given tables
+    with this run merged in.  Raises ValueError when there is nothing to train on.
     """
-    t = Tables(spark, tables_dir)
-    check = L.validate_snapshot(t.bank_problems).first()
-    if not check["valid"]:
-        raise ValueError(f"the bank cannot be trained on: {check['error']}")
-    frame = TR.model_frame(t.bank_problems, t.bank_contests)
-    comparison = TR.compare_models(frame)
-    name = _winner(comparison)
+    TR.check_trainable(frame)
     now = now or dt.datetime.now(dt.timezone.utc)
-    run_name = f"{name}_{feature_version}_{now.strftime('%Y%m%dT%H%M%SZ')}"
-    out_dir = scratch_path(spark, run_name)
-    _, predicted = refit_and_save(spark, frame, name, out_dir)
-    lo, hi = t.bank_problems.agg(F.min(L.DEFAULT_TARGET), F.max(L.DEFAULT_TARGET)).first()
-    scored = TR.solve_rates(predicted, lo, hi).withColumn("run_name", F.lit(run_name))
-    scored.write.mode("overwrite").partitionBy("run_name").parquet(os.path.join(out_dir, "predictions"))
-    metrics = {r["split_name"]: {"rmse": r["rmse"], "mae": r["mae"], "r2": r["r2"], "n": r["n"]}
-               for r in comparison.where(F.col("model") == name).collect()}
-    registry_row = [(run_name, name, L.DEFAULT_TARGET, feature_version,
-                     S.split_version(S.DEFAULT_TRAIN_END_YEAR, S.DEFAULT_VALIDATION_YEARS, S.DEFAULT_TEST_YEARS),
-                     json.dumps({"trees": TR.FOREST_TREES, "rounds": TR.BOOSTING_ROUNDS, "step": TR.BOOSTING_STEP}),
-                     json.dumps(metrics, sort_keys=True), None, os.path.join(out_dir, "model"), now.replace(tzinfo=None))]
-    new_run = spark.createDataFrame(
-        registry_row,
-        "run_name string, model_family string, target_column string, feature_version string, split_version string, "
-        "params_json string, metrics_json string, training_snapshot_path string, artifact_path string, "
-        "created_at timestamp",
+    out_dir = out_dir or scratch_path(spark, "trained-model")
+    comparison = TR.compare_models(frame, inputs, settings=settings)
+    run_name, _ = _registered(
+        spark, tables_dir, comparison, inputs, out_dir, now, settings, target, feature_version, split_version, snapshot_path, out_dir
+    )
+    name = comparison.where("selected").first().model
+    model = TR.fit_model(frame, name, inputs, fit_on="all", settings=settings)
+    TR.save_model(spark, model, name, target, inputs, out_dir)
+    predicted = _converted(TR.predict(model, frame), target, frame)
+    path = os.path.join(out_dir, "model_scores")
+    R.with_run_scores(Tables(spark, tables_dir).model_scores, predicted, run_name, now).write.partitionBy("run_name").parquet(path)
+    return run_name, spark.read.parquet(path).where(F.col("run_name") == run_name), out_dir
+
+
+def train_difficulty_model(
+    spark: SparkSession, tables_dir: str, settings: TR.TreeSettings = DEFAULT_SETTINGS, out_dir: str | None = None, now: dt.datetime | None = None
+) -> DataFrame:
+    """The training job end to end; returns every problem's prediction under the new run name."""
+    _, scores, _ = train_and_register(spark, tables_dir, _frame(spark, tables_dir), TR.BANK_INPUTS, settings=settings, out_dir=out_dir, now=now)
+    return scores.select("problem_id", "predicted_difficulty", "predicted_solve_rate", "run_name")
+
+
+def train_from_snapshot(
+    spark: SparkSession, tables_dir: str, target: str = "estimated_solve_minutes", feature_version: str = FT.DEFAULT_FEATURE_VERSION,
+    settings: TR.TreeSettings = DEFAULT_SETTINGS, snapshot_path: str | None = None, out_dir: str | None = None, now: dt.datetime | None = None,
+) -> DataFrame:
+    """Freeze the bank as a snapshot, train on the written files for ``target``, and return every row's prediction.
+
+    With ``snapshot_path`` the snapshot there is used instead of a new one.
+    The splits that the run stores come from the snapshot's manifest.
+    """
+    snapshot_path = snapshot_path or write_training_snapshot(spark, tables_dir, feature_version=feature_version, now=now)
+    split_version = SN.split_version(SN.read_manifest(spark, snapshot_path))
+    frame, inputs = TR.snapshot_frame(SN.read_snapshot(spark, snapshot_path), target)
+    run_name, scores, _ = train_and_register(
+        spark, tables_dir, frame, inputs, target=target, feature_version=feature_version, split_version=split_version,
+        snapshot_path=snapshot_path, settings=settings, out_dir=out_dir, now=now,
     )
-    registered = M.upsert(t.model_registry, new_run.drop("created_at"), ["run_name"], now.replace(tzinfo=None))
-    registered.drop("created").write.mode("overwrite").parquet(os.path.join(out_dir, "model_registry"))
-    return spark.read.parquet(os.path.join(out_dir, "predictions")).select(
-        "problem_id", "predicted_difficulty", "predicted_solve_rate", "run_name"
+    rows = scores.drop("run_name").join(frame.select("problem_id", "split_name"), "problem_id")
+    return rows.select(
+        "problem_id", "split_name", "predicted_difficulty", "predicted_solve_rate",
+        F.lit(split_version).alias("split_version"), F.lit(run_name).alias("run_name"),
     )
+
+
+def score_new_problems(spark: SparkSession, tables_dir: str, settings: TR.TreeSettings = DEFAULT_SETTINGS, now: dt.datetime | None = None) -> DataFrame:
+    """Train and save a model on the bank, load it again, and rate the crawled problems that the bank does not hold.
+
+    A problem's inputs come from its newest accepted page and the contest
+    catalog; it has no topics or techniques yet.
+    """
+    t = Tables(spark, tables_dir)
+    frame = _frame(spark, tables_dir)
+    run_name, _, path = train_and_register(spark, tables_dir, frame, TR.BANK_INPUTS, settings=settings, now=now)
+    model, facts = TR.load_model(spark, path)
+    new = I.newest_records(problem_pages(spark, tables_dir)).join(t.bank_problems.select("problem_id"), "problem_id", "left_anti")
+    untagged = F.lit(None).cast("array<string>")
+    new = new.withColumns({"primary_topic": F.lit(None).cast("string"), "secondary_topics": untagged, "techniques": untagged})
+    sizes = new.select("contest_key", "contest_type").distinct().join(t.contest_catalog, "contest_type").select("contest_key", F.col("problems").alias("num_problems"))
+    rated = _converted(TR.predict(model, TR.model_frame(new, sizes)), facts["target_column"], frame)
+    return rated.withColumn("run_name", F.lit(run_name))

@@ -1,8 +1,19 @@
-"""Model inputs: payload flattening, key kinds, fill values and indicator encoding."""
+"""Model inputs, encodings, fits, saved models and the training jobs, with few and shallow trees."""
 
+import datetime as dt
+import json
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
+from bankwright.operators import registry as R
 from bankwright.operators import training as TR
+from bankwright.plans import training as jobs
+from bankwright.sources import snapshots
+
+SMALL = TR.TreeSettings(trees=5, rounds=4, depth=6, step=0.5)
+NOW = dt.datetime(2026, 7, 1, 12, 30, tzinfo=dt.timezone.utc)
 
 
 def test_payload_keys_flatten_with_kinds(spark):
@@ -25,38 +36,146 @@ def test_payload_keys_flatten_with_kinds(spark):
     assert flat["p3"].feature__ratio is None
 
 
-def test_target_is_not_an_input():
-    assert "difficulty_estimate" not in TR.NUMERIC_INPUTS
-    assert "label" not in TR.NUMERIC_INPUTS
+def encoded(encoder, frame):
+    return [r.features.toArray().tolist() for r in encoder.transform(frame).select("features").collect()]
+
+
+def test_encoder_fills_gaps_and_ignores_unseen_categories(spark):
+    schema = "`x.y` double, empty double, t string"
+    nan = float("nan")
+    train = spark.createDataFrame([(1.0, None, "b'"), (2.0, None, "a\\"), (3.0, nan, "b'"), (10.0, None, "a\\"), (None, None, None)], schema)
+    inputs = TR.Inputs(("x.y", "empty"), ("t",))
+    assert TR.fill_values(train, inputs) == ({"x.y": 2.5}, {"t": "a\\"})
+    encoder = TR.fit_encoder(train, inputs)
+    assert encoded(encoder, train) == [[1, 0, 1], [2, 1, 0], [3, 0, 1], [10, 1, 0], [2.5, 1, 0]]
+    assert encoded(encoder, spark.createDataFrame([(nan, 1.0, "c"), (7.0, 1.0, None)], schema)) == [[2.5, 0, 0], [7, 1, 0]]
+
+
+def test_snapshot_inputs_follow_the_payload_without_the_target(spark):
+    """Made-up snapshot rows; lists come as JSON text, as from a CSV file."""
+    rows = [
+        ("p1", "train", 2010, 3.0, '["a", "b"]', '{"ratio": 0.5, "flag": true, "word": "x", "mixed": 1, "minutes": 4}'),
+        ("p2", "test", 2024, None, "none", '{"ratio": 2, "flag": null, "word": "1", "mixed": "1"}'),
+        ("p3", "train", 2011, 0.0, None, "[1]"),
+    ]
+    df = spark.createDataFrame(rows, "problem_id string, split_name string, year int, minutes double, techniques string, features_json string")
+    frame, inputs = TR.snapshot_frame(df, "minutes")
+    assert inputs == TR.Inputs(("year", "techniques_count", "feature__flag", "feature__ratio"), ())
+    got = {r.problem_id: tuple(r)[1:] for r in frame.collect()}
+    assert got == {
+        "p1": ("train", 3.0, 2010.0, 2.0, 1.0, 0.5),
+        "p2": ("test", None, 2024.0, 0.0, None, 2.0),
+        "p3": ("train", 0.0, 2011.0, 0.0, None, None),
+    }
+    with pytest.raises(ValueError, match="lacks columns: minutes"):
+        TR.snapshot_frame(df.drop("minutes"), "minutes")
+
+
+def test_frames_that_cannot_be_trained_on(spark):
+    df = spark.createDataFrame([("test", 1.0), ("train", None)], "split_name string, label double")
+    with pytest.raises(ValueError, match="no labelled train rows"):
+        TR.check_trainable(df)
+    with pytest.raises(ValueError, match="no labelled rows"):
+        TR.check_trainable(df.where("label is null"))
+
+
+def test_comparison_and_registry(spark, sf_small):
+    comparison = jobs.compare_models(spark, sf_small, settings=SMALL, now=NOW)
+    rows = {(r.model, r.split_name): r for r in comparison.collect()}
+    assert {m for m, _ in rows} == set(TR.MODEL_ORDER)
+    by_rmse = min(TR.MODEL_ORDER, key=lambda m: rows[m, "validation"].rmse)
+    assert {m for (m, _), r in rows.items() if r.selected} == {by_rmse}
+    assert rows[by_rmse, "validation"].rmse <= rows["dummy_median", "validation"].rmse
+
+
+def test_forest_and_boosting_beat_the_median(spark, sf_small):
+    frame = jobs._frame(spark, sf_small).cache()
+    labels = {r.problem_id: r for r in frame.where("label is not null").collect()}
+    train = [r.label for r in labels.values() if r.split_name == "train"]
+    median = sorted(train)[len(train) // 2]
+    for name in ("random_forest", "gradient_boosting"):
+        found = {r.problem_id: r.prediction for r in TR.predict(TR.fit_model(frame, name, settings=SMALL), frame).collect()}
+        assert len(found) == frame.count()
+        error = sum((found[i] - r.label) ** 2 for i, r in labels.items() if r.split_name == "train")
+        assert error < sum((median - x) ** 2 for x in train) / 2
+        if name == "random_forest":
+            assert min(train) <= min(found.values()) and max(found.values()) <= max(train)
+
+
+def test_difficulty_job(spark, sf_small, scratch_dir):
+    out = os.path.join(scratch_dir, "run")
+    scores = jobs.train_difficulty_model(spark, sf_small, settings=SMALL, out_dir=out, now=NOW).collect()
+    frame = jobs._frame(spark, sf_small)
+    assert len(scores) == frame.count()
+    run_name = scores[0].run_name
+    assert run_name.endswith("_baseline_v1_20260701T123000Z") and {r.run_name for r in scores} == {run_name}
+    # The saved model takes raw rows and predicts the same.
+    model, facts = TR.load_model(spark, out)
+    again = {r.problem_id: r.prediction for r in TR.predict(model, frame).collect()}
+    assert again == {r.problem_id: r.predicted_difficulty for r in scores}
+    assert facts["numeric"] == list(TR.NUMERIC_INPUTS) and facts["model"] == run_name.split("_baseline")[0]
+    # Fill values and categories come from all labelled rows, holdout included.
+    labelled = frame.where("label is not null")
+    topics = {r[0] for r in labelled.select("contest_type").distinct().collect()}
+    assert set(model.stages[1].labelsArray[0]) == topics
+    registry = spark.read.parquet(os.path.join(out, "model_registry"))
+    before = spark.read.parquet(f"{sf_small}/model_registry.parquet").count()
+    assert registry.count() == before + 1
+    run = registry.where(F.col("run_name") == run_name).first()
+    metrics = json.loads(run.metrics_json)
+    assert set(metrics["models"]) == set(TR.MODEL_ORDER)
+    assert json.loads(run.params_json)["numeric_columns"] == list(TR.NUMERIC_INPUTS)
+    best = R.best_stored_run(registry.where(F.col("run_name") == run_name)).first()
+    assert best.validation_rmse == metrics["validation"]["rmse"]
+    kept = spark.read.parquet(os.path.join(out, "model_scores"))
+    assert kept.count() == spark.read.parquet(f"{sf_small}/model_scores.parquet").count() + len(scores)
+
 
+def test_stored_predictions_of_a_run_are_replaced(spark):
+    schema = "run_name string, problem_id string, predicted_solve_rate double, predicted_difficulty double, created_at timestamp"
+    old = spark.createDataFrame([("r", "a", 0.1, 1.0, NOW), ("r", "b", 0.2, 2.0, NOW), ("s", "a", 0.3, 3.0, NOW), ("s", "a", 0.3, 3.0, NOW)], schema)
+    new = spark.createDataFrame([("a", 9.0, 0.9)], "problem_id string, predicted_difficulty double, predicted_solve_rate double")
+    once = R.with_run_scores(old, new, "r", NOW)
+    want = [("r", "a", 0.9), ("r", "b", 0.2), ("s", "a", 0.3), ("s", "a", 0.3)]
+    assert sorted(tuple(r)[:3] for r in once.collect()) == want
+    assert sorted(tuple(r)[:3] for r in R.with_run_scores(once, new, "r", NOW).collect()) == want
 
-def test_fill_values_exact_median_mode_ties_and_unseen_categories(spark):
-    train = spark.createDataFrame(
-        [(1.0, "b"), (2.0, "a"), (3.0, "b"), (10.0, "a"), (None, None)], "x double, t string"
-    )
-    medians, modes, categories = TR.fill_values(train, ["x"], ["t"])
-    assert medians == {"x": 2.5}
-    assert modes == {"t": "a"}
-    assert categories == {"t": ["a", "b"]}
-    scoring = spark.createDataFrame([(None, "c"), (7.0, None)], "x double, t string")
-    encoded, inputs = TR.encode(scoring, medians, modes, categories)
-    got = [tuple(r) for r in encoded.select(*inputs).collect()]
-    assert got == [(2.5, 0.0, 0.0), (7.0, 1.0, 0.0)]
 
+def test_training_from_a_written_snapshot(spark, sf_small, scratch_dir):
+    path = jobs.write_training_snapshot(spark, sf_small, scratch_dir, now=NOW)
+    assert os.path.basename(path) == "training_snapshot_baseline_v1_20260701T123000Z"
+    manifest = snapshots.read_manifest(spark, path)
+    snapshot = snapshots.read_snapshot(spark, path)
+    assert manifest["rows"] == snapshot.count() == sum(manifest["split_counts"].values())
+    one = snapshots.read_snapshot(spark, path, ["test"])
+    assert one.count() == manifest["split_counts"]["test"]
+    assert "PartitionFilters: [isnotnull(split_name" in one._jdf.queryExecution().toString()
 
-def test_all_null_inputs_are_left_out(spark):
-    train = spark.createDataFrame([(None, 1.0), (None, 2.0)], "empty double, x double")
-    medians, _, _ = TR.fill_values(train, ["empty", "x"], [])
-    assert medians == {"x": 1.5}
+    rows = jobs.train_from_snapshot(spark, sf_small, settings=SMALL, snapshot_path=path, out_dir=os.path.join(scratch_dir, "run"), now=NOW).collect()
+    assert {r.problem_id: r.split_name for r in rows} == {r.problem_id: r.split_name for r in snapshot.collect()}
+    assert {r.split_version for r in rows} == {"train_end_year=2020;validation_years=2021,2022;test_years=2023,2024"}
+    assert {r.predicted_solve_rate for r in rows} == {0.0}
+    minutes = {r.problem_id: r.estimated_solve_minutes for r in snapshot.collect() if r.estimated_solve_minutes is not None}
+    middle = sorted(minutes.values())[len(minutes) // 2]
+    errors = [(r.predicted_difficulty - minutes[r.problem_id]) ** 2 for r in rows if r.problem_id in minutes]
+    assert sum(errors) <= sum((middle - m) ** 2 for m in minutes.values())
+    run = spark.read.parquet(os.path.join(scratch_dir, "run", "model_registry")).where(F.col("run_name") == rows[0].run_name).first()
+    assert (run.training_snapshot_path, run.target_column) == (path, "estimated_solve_minutes")
+    inputs = json.loads(run.params_json)["numeric_columns"]
+    assert "difficulty_estimate" in inputs and "feature__contest_position_ratio" in inputs and "estimated_solve_minutes" not in inputs
 
 
-def test_solve_rates_from_difficulty(spark):
-    df = spark.createDataFrame([(1.0,), (4.0,), (7.0,), (9.0,)], "predicted_difficulty double")
-    rates = [r[0] for r in TR.solve_rates(df, 1.0, 7.0).select("predicted_solve_rate").collect()]
-    assert rates == [1.0, 0.5, 0.0, 0.0]
+def test_snapshot_without_manifest(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "plain.parquet")
+    spark.createDataFrame([("a", "train", 1.0)], "problem_id string, split_name string, y double").write.parquet(path)
+    assert snapshots.read_manifest(spark, path) == {}
+    assert snapshots.split_version({}) == "train_end_year=unknown;validation_years=;test_years="
+    assert snapshots.read_snapshot(spark, path).count() == 1
 
 
-def test_median_baseline_pipeline_predicts_constant(spark):
-    df = spark.createDataFrame([(1.0,), (5.0,)], "label double")
-    model = TR.build_model("dummy_median", [], 3.0).fit(df)
-    assert [r[0] for r in model.transform(df).select(F.col("prediction")).collect()] == [3.0, 3.0]
+def test_new_problems_are_rated_one_by_one(spark, sf_small):
+    rated = jobs.score_new_problems(spark, sf_small, settings=SMALL, now=NOW).collect()
+    bank = {r[0] for r in spark.read.parquet(f"{sf_small}/bank_problems.parquet").select("problem_id").collect()}
+    assert rated and len({r.problem_id for r in rated}) == len(rated)
+    assert not bank & {r.problem_id for r in rated}
+    assert all(0 <= r.predicted_solve_rate <= 1 for r in rated)
