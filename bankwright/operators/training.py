@@ -41,13 +41,19 @@ PARTITION_ROWS = 50_000
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Trees of the forest, rounds and step of boosting, and limits of each tree; 30 is the greatest depth MLlib has."""
+    """Trees of the forest, rounds and step of boosting, and the shape of each tree.
+
+    Forest trees grow until their leaves are pure or small, 30 being the
+    greatest depth MLlib has.  Boosting adds many small steps, so its trees are
+    shallow; deeper ones fit no better on held-out years and take far longer.
+    """
 
     trees: int = 300
     rounds: int = 250
     step: float = 0.05
     min_leaf_rows: int = 2
-    depth: int = 30
+    forest_depth: int = 30
+    boosting_depth: int = 5
     seed: int = 42
 
 
@@ -227,14 +233,14 @@ def fit_encoder(rows: DataFrame, inputs: Inputs) -> PipelineModel:
 
 def fit_regressor(name: str, encoded: DataFrame, settings: TreeSettings):
     """One fitted candidate over ``features`` and ``label``."""
-    trees = {"minInstancesPerNode": settings.min_leaf_rows, "maxDepth": settings.depth, "seed": settings.seed, "labelCol": "label"}
+    trees = {"minInstancesPerNode": settings.min_leaf_rows, "seed": settings.seed, "labelCol": "label"}
     if name == "dummy_median":
         value = encoded.agg(F.median("label")).first()[0]
         return SQLTransformer(statement=f"SELECT *, CAST('{value!r}' AS DOUBLE) AS prediction FROM __THIS__")
     if name == "random_forest":
-        return RandomForestRegressor(numTrees=settings.trees, featureSubsetStrategy="all", **trees).fit(encoded)
+        return RandomForestRegressor(numTrees=settings.trees, maxDepth=settings.forest_depth, featureSubsetStrategy="all", **trees).fit(encoded)
     if name == "gradient_boosting":
-        return GBTRegressor(maxIter=settings.rounds, stepSize=settings.step, **trees).fit(encoded)
+        return GBTRegressor(maxIter=settings.rounds, stepSize=settings.step, maxDepth=settings.boosting_depth, **trees).fit(encoded)
     raise ValueError(f"unknown model {name!r}")
 
 

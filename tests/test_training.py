@@ -12,7 +12,7 @@ from bankwright.operators import training as TR
 from bankwright.plans import training as jobs
 from bankwright.sources import snapshots
 
-SMALL = TR.TreeSettings(trees=5, rounds=4, depth=6, step=0.5)
+SMALL = TR.TreeSettings(trees=5, rounds=4, forest_depth=6, step=0.5)
 NOW = dt.datetime(2026, 7, 1, 12, 30, tzinfo=dt.timezone.utc)
 
 
