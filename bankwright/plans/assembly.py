@@ -45,28 +45,27 @@ def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pool_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates per request before pruning, and whether they reach the paper size."""
     requests = _requests(spark, tables_dir)
-    return A.pool_sizes(requests, _candidates(spark, tables_dir, requests))
+    return A.pool_sizes(requests, Tables(spark, tables_dir).bank_problems)
 
 
 def technique_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates sharing one ordered techniques list, per request."""
-    return A.technique_groups(_candidates(spark, tables_dir))
+    return A.technique_groups(_requests(spark, tables_dir), Tables(spark, tables_dir).bank_problems)
 
 
 def _assembled(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Items and summary of every request.
 
-    Candidates feed pool sizes, bounds, pruning and the item details, and
-    the search results feed both items and summary, so each is written once
-    under the checkpoint folder and read back rather than recomputed per
-    branch.
+    Candidates are made once per filter and run, however many requests share
+    them.  They feed pool sizes, bounds, pruning and the item details, so they
+    are written once under the checkpoint folder and read back.
     """
     ship_package(spark)
-    requests = _requests(spark, tables_dir)
-    path = scratch_path(spark, "paper-candidates")
-    _candidates(spark, tables_dir, requests).write.mode("overwrite").parquet(path)
-    cands = spark.read.parquet(path)
-    return A.assemble(requests, cands, A.topic_bounds(requests), scratch_path(spark, "paper-search"))
+    requests = A.with_pool(_requests(spark, tables_dir))
+    path = scratch_path(spark, "paper-assembly")
+    _candidates(spark, tables_dir, A.pools(requests)).write.parquet(os.path.join(path, "candidates"))
+    cands = spark.read.parquet(os.path.join(path, "candidates"))
+    return A.assemble(requests, cands, A.topic_bounds(requests), path)
 
 
 def assemble_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,14 +147,12 @@ def paper_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored papers newest first, after assembling every request into an empty store."""
-    paths = assemble_and_store(spark, tables_dir)
-    headers = spark.read.parquet(paths["headers"])
-    by_month = headers.withColumn("_month", F.date_trunc("month", "created_at"))
+    """Stored papers, newest first."""
+    by_month = Tables(spark, tables_dir).bank_papers.withColumn("_month", F.date_trunc("month", "created_at"))
     listed = ranked(by_month, [("_month", False), ("created_at", False), ("name", True)])
     return listed.select(
         "position", "name", "solver_name", "objective_name", "requested_problem_count", "time_limit_minutes",
-        "source_problem_count", "objective_value", "status", "created_at",
+        "objective_value", "status", "created_at",
     )
 
 
@@ -165,14 +162,10 @@ def paper_detail(spark: SparkSession, tables_dir: str, name: str | None = None)
     Without a name, the newest paper is shown.  An unknown name gives no row.
     """
     t = Tables(spark, tables_dir)
-    paths = assemble_and_store(spark, tables_dir)
-    headers = spark.read.parquet(paths["headers"])
-    items = spark.read.parquet(paths["items"])
     if name is None:
-        newest = headers.agg(F.max_by("name", F.struct("created_at", "name"))).first()[0]
-        name = newest if newest is not None else ""
-    header = headers.where(F.col("name") == F.lit(name))
-    its = items.where(F.col("name") == F.lit(name)).join(
+        name = t.bank_papers.agg(F.max_by("name", F.struct("created_at", "name"))).first()[0]
+    header = t.bank_papers.where(F.col("name") == F.lit(name))
+    its = t.bank_paper_items.where(F.col("name") == F.lit(name)).join(
         t.bank_problems.select("problem_id", "problem_text", "has_diagram"), "problem_id", "left"
     )
     nested = its.groupBy("name").agg(
@@ -188,6 +181,12 @@ def paper_detail(spark: SparkSession, tables_dir: str, name: str | None = None)
     )
 
 
+LIST_PAPERS_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC, name)::INT AS position, name, solver_name, objective_name,
+       requested_problem_count, time_limit_minutes, objective_value, status, created_at
+FROM bank_papers
+"""
+
 # Reference SQL (DuckDB dialect) for the deterministic jobs above.
 
 

@@ -4,8 +4,11 @@ The pools go through the Spark pruning windows and the per-request search;
 brute force sees the whole pool.
 """
 
+import json
 import random
 
+import pytest
+
 from bankwright.operators import assembly as A
 
 from .test_papersearch import NO_MAX, brute_force
@@ -59,8 +62,11 @@ def _expected(req, cands, bounds):
     return out
 
 
-def test_assemble_matches_brute_force(spark):
+@pytest.mark.parametrize("apart", [0.0, 1e-4])
+def test_assemble_matches_brute_force(spark, scratch_dir, apart):
+    """With weights apart, many requests are settled without a search."""
     req, cands, bounds = _pools(7, 40)
+    cands = [(*c[:4], c[4] + apart * i, *c[5:]) for i, c in enumerate(cands)]
     requests = spark.createDataFrame(req, "name string, n_problems int, time_limit_minutes int").selectExpr(
         "*", "CAST(NULL AS STRING) AS contest_type", "CAST(NULL AS INT) AS year",
         "CAST(NULL AS STRING) AS run_used", "CAST(NULL AS STRING) AS topic_bounds",
@@ -68,8 +74,10 @@ def test_assemble_matches_brute_force(spark):
     )
     cand_df = spark.createDataFrame(cands, CAND_SCHEMA)
     bound_df = spark.createDataFrame(bounds, "name string, topic string, min_count int, max_count int")
-    items, summary = A.assemble(requests, cand_df, bound_df)
+    items, summary = A.assemble(requests, cand_df, bound_df, scratch_dir)
     got = {r.name: r for r in summary.collect()}
+    searched = sum(r.status == "assembled" and r.searched_nodes > 0 for r in got.values())
+    assert searched < sum(r.status == "assembled" for r in got.values()) / 2 or not apart
     want = _expected(req, cands, bounds)
     weights = {(c[0], c[1]): (c[4], c[5]) for c in cands}
     for name, (status, best) in want.items():
@@ -86,6 +94,14 @@ def test_assemble_matches_brute_force(spark):
         assert diffs == sorted(diffs)
 
 
+def test_requests_with_one_filter_and_run_share_a_pool(spark):
+    rows = [("a", "", 0, "r", 3), ("b", None, None, "r", 5), ("c", None, None, None, 1), ("d", "AMC_8", 2020, "r", 2)]
+    requests = A.with_pool(spark.createDataFrame(rows, "name string, contest_type string, year int, run_used string, n_problems int"))
+    pool = {r.name: r.pool for r in requests.collect()}
+    assert pool["a"] == pool["b"] and len(set(pool.values())) == 3
+    assert {r.name: r.n_problems for r in A.pools(requests).collect()} == {pool["a"]: 5, pool["c"]: 1, pool["d"]: 2}
+
+
 def test_paper_store_updates(spark):
     import datetime as dt
 
@@ -101,7 +117,7 @@ def test_paper_store_updates(spark):
         A.ITEM_SCHEMA,
     )
     summary = spark.createDataFrame(
-        [("A", "assembled", 3, 40, 12, 1.5, None, None, "run1", None, t1),
+        [("A", "assembled", 3, 40, 12, 1.5, None, None, "run1", '{"Algebra": {"min": 2, "max": "x"}, "Geometry": 3}', t1),
          ("B", "infeasible", 1, 40, 12, None, None, None, "run1", None, t1)],
         "name string, status string, n_problems int, time_limit_minutes int, source_problem_count bigint, "
         "objective_value double, contest_type string, year int, run_used string, topic_bounds string, "
@@ -117,6 +133,8 @@ def test_paper_store_updates(spark):
     a, b = rows["A"], rows["B"]
     assert (a.solver_name, a.objective_name, a.status, a.created_at) == ("older", "old_objective", "assembled", t0)
     assert (a.requested_problem_count, a.objective_value, a.run_name, a.updated_at) == (3, 1.5, "run1", t1)
+    bounds = {"Algebra": {"min": 2, "max": None}, "Geometry": {"min": None, "max": None}}
+    assert json.loads(a.constraint_config_json) == {"topic_bounds": bounds, "contest_type": None, "year": None}
     assert tuple(b) == tuple(headers.where("name = 'B'").first()) + (False,)
     got = sorted((r.name, r.order_index, r.problem_id) for r in i.collect())
     assert got == [("A", 1, "x1"), ("B", 1, "b1")]

@@ -1,5 +1,7 @@
 """The stored papers: rules that they break, and what a new assembly changes."""
 
+from pyspark.sql import functions as F
+
 from bankwright.operators import paperaudit
 from bankwright.plans import assembly
 from bankwright.sources.tables import Tables
@@ -55,3 +57,21 @@ def test_assembly_adds_and_replaces_papers_and_keeps_the_rest(spark, sf_small):
         assert row.problem_ids == (new[name].problem_ids if name in new else old_ids.get(name, []))
         if name in old:
             assert (row.solver_name, row.created_at) == (old[name].solver_name, old[name].created_at)
+
+
+def test_new_papers_break_no_rule(spark, sf_small):
+    """Fresh papers keep the bounds, filter and limits that are stored with them, odd bounds included."""
+    paths = assembly.assemble_and_store(spark, sf_small)
+    headers, items = (spark.read.parquet(paths[k]) for k in ("headers", "items"))
+    assert headers.count()
+    assert paperaudit.paper_audit(headers, items, Tables(spark, sf_small).bank_problems).collect() == []
+
+
+def test_stored_paper_by_name(spark, sf_small):
+    t = Tables(spark, sf_small)
+    name = t.bank_paper_items.first().name
+    shown = assembly.paper_detail(spark, sf_small, name).collect()
+    stored = t.bank_paper_items.where(F.col("name") == name).orderBy("order_index").collect()
+    assert [i.problem_id for i in shown[0]["items"]] == [r.problem_id for r in stored]
+    assert assembly.paper_detail(spark, sf_small, "no such paper").collect() == []
+    assert assembly.paper_detail(spark, sf_small).count() == 1
