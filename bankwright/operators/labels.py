@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import splits as S
 from ..functions import text as T
 from .common import latest_per_key
+from .medians import exact_medians, listed_values
 from .registry import error_metrics
 
 DEFAULT_TARGET = "difficulty_estimate"
@@ -75,20 +76,10 @@ def train_rows(problems: DataFrame, target: str = DEFAULT_TARGET, **split_args)
 
 
 def median_fill_values(frame: DataFrame, inputs) -> DataFrame:
-    """Exact median of each numeric input's non-NULL values; all-NULL inputs are dropped.
-
-    The inputs are unpivoted into (input_name, value) so that one grouped
-    aggregate computes every median in parallel.
-    """
-    long = frame.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("input_name"), F.col(c).cast("double").alias("value")) for c in inputs
-        ])).alias("kv")
-    ).select("kv.input_name", "kv.value")
-    agg = long.groupBy("input_name").agg(
-        F.median("value").alias("fill_value"), F.count("value").alias("non_null")
-    )
-    return agg.where(F.col("non_null") > 0)
+    """Exact median of each numeric input's non-NULL values; all-NULL inputs are dropped."""
+    found = exact_medians(listed_values(frame, {c: F.col(c) for c in inputs}))
+    rows = [(name, value, n) for name, (value, n) in found.items()]
+    return frame.sparkSession.createDataFrame(rows, "input_name string, fill_value double, non_null bigint")
 
 
 def mode_fill_values(frame: DataFrame, inputs) -> DataFrame:
@@ -128,7 +119,8 @@ def median_baseline(problems: DataFrame, target: str = DEFAULT_TARGET, **split_a
     labelled = with_split(problems, **split_args).where(F.col(target).isNotNull()).select(
         "split_name", F.col(target).alias("label")
     )
-    med = labelled.where(F.col("split_name") == "train").agg(F.median("label")).first()[0]
+    train = labelled.where(F.col("split_name") == "train")
+    med, _ = exact_medians(listed_values(train, {"label": F.col("label")})).get("label", (None, 0))
     prediction = F.lit(med).cast("double")
     scored = labelled.join(evaluation_splits(labelled), "split_name", "left_semi").withColumn("prediction", prediction)
     scored = scored.where(F.col("prediction").isNotNull())

@@ -29,6 +29,7 @@ from ..functions import numeric as N
 from ..functions import splits as S
 from ..functions import text as T
 from .labels import BANK_NUMERIC_INPUTS, CATEGORICAL_INPUTS, DEFAULT_TARGET
+from .medians import exact_medians, listed_values
 from .registry import error_metrics
 
 MODEL_ORDER = ("dummy_median", "random_forest", "gradient_boosting")
@@ -190,20 +191,16 @@ def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
-def _number(name: str) -> Column:
-    return N.nan_to_null(F.col(_quoted(name)).cast("double"))
-
-
 def fill_values(rows: DataFrame, inputs: Inputs) -> tuple[dict[str, float], dict[str, str]]:
     """Exact medians and most frequent values over the given rows; inputs without any value are left out.
 
-    The median is exact (``median``, not MLlib's ``Imputer``, which picks a
-    data point); the mode breaks ties toward the smallest value.
+    Medians are exact, where MLlib's ``Imputer`` picks a data point; the mode
+    breaks ties toward the smallest value.
     """
-    aggs = [F.median(_number(c)).alias(f"m_{i}") for i, c in enumerate(inputs.numeric)]
-    aggs += [F.mode(F.col(_quoted(c)).cast("string"), deterministic=True).alias(f"o_{i}") for i, c in enumerate(inputs.categorical)]
+    found = exact_medians(listed_values(rows, {c: F.col(_quoted(c)) for c in inputs.numeric})) if inputs.numeric else {}
+    medians = {c: found[c][0] for c in inputs.numeric if c in found}
+    aggs = [F.mode(F.col(_quoted(c)).cast("string"), deterministic=True).alias(f"o_{i}") for i, c in enumerate(inputs.categorical)]
     row = rows.agg(F.count("*").alias("n"), *aggs).first()
-    medians = {c: row[f"m_{i}"] for i, c in enumerate(inputs.numeric) if row[f"m_{i}"] is not None}
     modes = {c: row[f"o_{i}"] for i, c in enumerate(inputs.categorical) if row[f"o_{i}"] is not None}
     return medians, modes
 
@@ -235,7 +232,7 @@ def fit_regressor(name: str, encoded: DataFrame, settings: TreeSettings):
     """One fitted candidate over ``features`` and ``label``."""
     trees = {"minInstancesPerNode": settings.min_leaf_rows, "seed": settings.seed, "labelCol": "label"}
     if name == "dummy_median":
-        value = encoded.agg(F.median("label")).first()[0]
+        value, _ = exact_medians(listed_values(encoded, {"label": F.col("label")}))["label"]
         return SQLTransformer(statement=f"SELECT *, CAST('{value!r}' AS DOUBLE) AS prediction FROM __THIS__")
     if name == "random_forest":
         return RandomForestRegressor(numTrees=settings.trees, maxDepth=settings.forest_depth, featureSubsetStrategy="all", **trees).fit(encoded)
