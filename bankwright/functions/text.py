@@ -55,5 +55,5 @@ def non_empty(text) -> Column:
 
 
 def normalize_topic(text) -> Column:
-    """Topics compare without case or surrounding space."""
-    return F.lower(F.trim(_col(text)))
+    """Topics compare without case or surrounding white space, tabs and line breaks included."""
+    return F.lower(F.trim(_col(text), F.lit(" \t\n\r\v\f")))

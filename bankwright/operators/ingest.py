@@ -188,13 +188,14 @@ def newest_records(records: DataFrame) -> DataFrame:
     return agg.select("problem_id", "r.*")
 
 
-def upsert_problems(bank: DataFrame, newest: DataFrame) -> DataFrame:
+def upsert_problems(bank: DataFrame, newest: DataFrame, newest_by: str | None = "last_scraped_at") -> DataFrame:
     """Merge the newest records into the bank by problem key.
 
     Extracted columns overwrite the stored ones; topics, techniques and
     ``created_at`` survive a re-ingest.  New problems start with no topic and
     empty lists.  Times come from each record's fetch time, and a page fetched
-    before the stored text was leaves the problem as it is.
+    before the stored text was leaves the problem as it is, unless
+    ``newest_by`` is None.
     """
     supplied = [c for c in RECORD_COLUMNS if c in bank.columns]
     batch = newest.select(*supplied)
@@ -202,7 +203,7 @@ def upsert_problems(bank: DataFrame, newest: DataFrame) -> DataFrame:
         "secondary_topics": F.array().cast("array<string>"),
         "techniques": F.array().cast("array<string>"),
     }
-    return M.upsert(bank, batch, ["problem_id"], None, defaults, stamp_from="last_scraped_at", newest_by="last_scraped_at")
+    return M.upsert(bank, batch, ["problem_id"], None, defaults, stamp_from="last_scraped_at", newest_by=newest_by)
 
 
 def change_kinds(records: DataFrame, bank: DataFrame) -> DataFrame:
@@ -259,3 +260,24 @@ def run_summary(runs: DataFrame, catalog: DataFrame, outcomes: DataFrame, change
         "run_key", "status", "started_at", "completed_at",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
     )
+
+
+def missing_problems(frontier: DataFrame, outcomes: DataFrame, runs: DataFrame, bank: DataFrame) -> DataFrame:
+    """Problems that runs were asked for but that neither the bank nor any accepted page has.
+
+    ``frontier`` is the page frontier and ``outcomes`` the page outcomes of
+    all runs.  The reason is that of the latest run which tried the page.
+    """
+    have = outcomes.where("accepted").select(F.col("problem_key")).union(bank.select("problem_id")).distinct()
+    planned = frontier.groupBy("problem_key", "url").agg(F.count_distinct("run_key").alias("runs_planned"))
+    missing = planned.join(have, "problem_key", "left_anti")
+    tried = outcomes.select("run_key", "url", "failure_reason").join(runs.select("run_key", "started_at"), "run_key")
+    per_url = tried.groupBy("url").agg(
+        F.count_distinct("run_key").alias("runs_tried"),
+        F.max_by(F.struct("run_key", "failure_reason"), F.struct("started_at", "run_key")).alias("last"),
+    )
+    return missing.join(per_url, "url", "left").select(
+        "problem_key", "url", "runs_planned", F.coalesce("runs_tried", F.lit(0)).cast("long").alias("runs_tried"),
+        F.col("last.run_key").alias("last_run"),
+        F.when(F.col("last").isNull(), "never_tried").otherwise(F.col("last.failure_reason")).alias("reason"),
+    )

@@ -104,7 +104,7 @@ def normalized_edits(tags: DataFrame) -> DataFrame:
 
 
 def latest_tag_values(edits: DataFrame) -> DataFrame:
-    """Per problem and tag column, the value of the newest edit that supplied it.
+    """Per problem and tag column, the value of the newest edit that supplied it; of tied edits, the greatest value.
 
     ``max_by`` skips rows whose ordering value is NULL, so a NULL (not
     supplied) column never wins.  It is a partial aggregate: each task keeps
@@ -113,7 +113,7 @@ def latest_tag_values(edits: DataFrame) -> DataFrame:
     """
     aggs = []
     for c in TAG_COLUMNS:
-        aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("tagged_at"))).alias(c))
+        aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct("tagged_at", c))).alias(c))
         aggs.append(F.max(F.when(F.col(c).isNotNull(), F.col("tagged_at"))).alias(f"{c}_at"))
     return edits.groupBy("problem_id").agg(*aggs)
 

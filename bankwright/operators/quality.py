@@ -2,58 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import broadcast_if_small
+
 # Column length limits of the stored tables, in code points.
 PROBLEM_LENGTH_LIMITS = {"problem_id": 80, "url": 255, "contest_type": 32, "primary_topic": 64}
 CONTEST_LENGTH_LIMITS = {"contest_key": 64, "contest_type": 32, "variant": 16}
 
 
-def _duplicates(df: DataFrame, table: str, rule: str, key) -> DataFrame:
-    return (
-        df.select(key.alias("row_key"))
-        .where(F.col("row_key").isNotNull())
-        .groupBy("row_key")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "row_key")
-    )
+def _too_long(limits: dict[str, int]) -> Column:
+    return F.array_max(F.array(*[F.coalesce(F.length(c) > n, F.lit(False)) for c, n in limits.items()]))
 
 
-def _length(df: DataFrame, table: str, key: str, limits: dict[str, int]) -> DataFrame:
-    over = None
-    for c, n in limits.items():
-        term = F.coalesce(F.length(F.col(c)) > n, F.lit(False))
-        over = term if over is None else over | term
-    return df.where(over).select(F.lit(table).alias("table_name"), F.lit("length").alias("rule"), F.col(key).alias("row_key"))
+def _broken(table: str, rows: DataFrame, unique: dict[str, Column], wrong: dict[str, tuple[Column, str]]) -> DataFrame:
+    """(table_name, rule, row_key) of one table, from one pass over it.
+
+    Every row lists the keys that it holds and those that it breaks a rule
+    with; a key held twice, or broken once, is reported once.
+    """
+    held = [F.struct(F.lit(rule).alias("rule"), key.alias("row_key"), F.lit(1).alias("weight")) for rule, key in unique.items()]
+    held += [
+        F.when(test, F.struct(F.lit(rule).alias("rule"), F.col(key).alias("row_key"), F.lit(2).alias("weight")))
+        for rule, (test, key) in wrong.items()
+    ]
+    listed = rows.select(F.explode(F.array_compact(F.array(*held))).alias("k")).select("k.*")
+    # A row without a key cannot repeat one, but it can break any other rule.
+    listed = listed.where(F.col("row_key").isNotNull() | (F.col("weight") > 1))
+    found = listed.groupBy("rule", "row_key").agg(F.sum("weight").alias("weight")).where(F.col("weight") > 1)
+    return found.select(F.lit(table).alias("table_name"), "rule", "row_key")
 
 
 def constraint_violations(problems: DataFrame, contests: DataFrame) -> DataFrame:
     """One row per (table, rule, key) that breaks a uniqueness, key, check or length rule."""
-    parts = [
-        _duplicates(problems, "bank_problems", "unique_problem_id", F.col("problem_id")),
-        _duplicates(problems, "bank_problems", "unique_url", F.col("url")),
-        _duplicates(
-            problems, "bank_problems", "unique_contest_number",
-            F.concat_ws("|", F.col("contest_key"), F.col("problem_number").cast("string")),
-        ),
-        problems.where(F.col("problem_number") <= 0).select(
-            F.lit("bank_problems").alias("table_name"), F.lit("problem_number_positive").alias("rule"),
-            F.col("problem_id").alias("row_key"),
-        ),
-        problems.join(contests.select("contest_key"), "contest_key", "left_anti").select(
-            F.lit("bank_problems").alias("table_name"), F.lit("contest_fk").alias("rule"),
-            F.col("problem_id").alias("row_key"),
-        ),
-        _length(problems, "bank_problems", "problem_id", PROBLEM_LENGTH_LIMITS),
-        _duplicates(contests, "bank_contests", "unique_contest_key", F.col("contest_key")),
-        _length(contests, "bank_contests", "contest_key", CONTEST_LENGTH_LIMITS),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    known = contests.select("contest_key", F.lit(True).alias("_known")).distinct()
+    placed = problems.select(*PROBLEM_LENGTH_LIMITS, "contest_key", "problem_number").join(broadcast_if_small(known), "contest_key", "left")
+    number = F.concat_ws("|", "contest_key", F.col("problem_number").cast("string"))
+    in_bank = _broken(
+        "bank_problems",
+        placed,
+        {"unique_problem_id": F.col("problem_id"), "unique_url": F.col("url"), "unique_contest_number": number},
+        {
+            "problem_number_positive": (F.col("problem_number") <= 0, "problem_id"),
+            "contest_fk": (F.col("_known").isNull(), "problem_id"),
+            "length": (_too_long(PROBLEM_LENGTH_LIMITS), "problem_id"),
+        },
+    )
+    in_contests = _broken(
+        "bank_contests",
+        contests,
+        {"unique_contest_key": F.col("contest_key")},
+        {"length": (_too_long(CONTEST_LENGTH_LIMITS), "contest_key")},
+    )
+    return in_bank.unionByName(in_contests)
 
 
 def catalog_mismatches(contests: DataFrame, catalog: DataFrame) -> DataFrame:

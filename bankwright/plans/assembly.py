@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import assembly as A
+from ..operators import ingest as I
+from ..operators import merge as M
 from ..operators import paperaudit
+from ..operators import registry as R
 from ..operators.common import ranked
 from ..session import scratch_path, ship_package
 from ..sources.tables import Tables
+from . import ingest as IP
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,8 +57,8 @@ def technique_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.technique_groups(_requests(spark, tables_dir), Tables(spark, tables_dir).bank_problems)
 
 
-def _assembled(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Items and summary of every request.
+def _assembled(spark: SparkSession, tables_dir: str, problems: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Items and summary of every request, from the stored bank or the given one.
 
     Candidates are made once per filter and run, however many requests share
     them.  They feed pool sizes, bounds, pruning and the item details, so they
@@ -63,7 +67,9 @@ def _assembled(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     ship_package(spark)
     requests = A.with_pool(_requests(spark, tables_dir))
     path = scratch_path(spark, "paper-assembly")
-    _candidates(spark, tables_dir, A.pools(requests)).write.parquet(os.path.join(path, "candidates"))
+    t = Tables(spark, tables_dir)
+    problems = t.bank_problems if problems is None else problems
+    A.candidates(A.pools(requests), problems, t.model_scores).write.parquet(os.path.join(path, "candidates"))
     cands = spark.read.parquet(os.path.join(path, "candidates"))
     return A.assemble(requests, cands, A.topic_bounds(requests), path)
 
@@ -140,6 +146,47 @@ def update_paper_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rescore_papers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored papers as the latest model run rates them: new predictions, value, time and order.
+
+    The items with their new values and places, and then the papers, are
+    written to a new location; nothing is assembled again.
+    """
+    t = Tables(spark, tables_dir)
+    latest = R.latest_model_run(t.model_registry).first()
+    run = latest.run_name if latest else None
+    out_dir = out_dir or scratch_path(spark, "rescored-papers")
+    items, papers = (os.path.join(out_dir, name) for name in ("items", "papers"))
+    A.rescored_items(t.bank_papers, t.bank_paper_items, t.bank_problems, t.model_scores, run).write.parquet(items)
+    A.rescored_papers(t.bank_papers, spark.read.parquet(items), run).write.parquet(papers)
+    return spark.read.parquet(papers)
+
+
+def crawl_to_papers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the bank up to date with all crawled pages and tag edits, then assemble every request from it.
+
+    The refreshed bank and the log of rejected pages are written to a new
+    location.  ``is_new`` marks problems that the stored bank did not have.
+    """
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or scratch_path(spark, "crawl-to-papers")
+    extracted = IP.written_extraction(spark, tables_dir)
+    outcomes = I.page_outcomes(t.fetch_attempts, I.archived_extraction(extracted), t.contest_catalog)
+    I.issue_log(outcomes).write.parquet(os.path.join(out_dir, "issues"))
+    newest = I.newest_records(I.problem_records(outcomes.where("accepted"), t.contest_catalog))
+    bank = I.upsert_problems(t.bank_problems, newest, newest_by=None).drop("created")
+    stamp = t.problem_tags.agg(F.max("tagged_at")).first()[0]
+    M.merge_tags_into_bank(bank, t.problem_tags, stamp).write.parquet(os.path.join(out_dir, "bank_problems"))
+    bank = spark.read.parquet(os.path.join(out_dir, "bank_problems"))
+    items, _ = _assembled(spark, tables_dir, bank)
+    stored = t.bank_problems.select("problem_id", F.lit(False).alias("_new"))
+    joined = items.join(stored, "problem_id", "left")
+    return joined.select(
+        "name", "order_index", "problem_id", "weight", "difficulty", "rate", "minutes", "primary_topic",
+        F.coalesce("_new", F.lit(True)).alias("is_new"),
+    )
+
+
 def paper_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rule that a stored paper breaks."""
     t = Tables(spark, tables_dir)
@@ -275,3 +322,35 @@ SELECT name, techniques, count(*)::BIGINT AS members, list_sort(list(problem_id)
 FROM pool WHERE len(techniques) > 0
 GROUP BY name, techniques HAVING count(*) >= 2
 """
+
+RESCORE_PAPERS_SQL = f"""
+WITH run AS (SELECT max(run_name) AS run_used FROM (SELECT run_name FROM model_registry ORDER BY created_at DESC, run_name DESC LIMIT 1)),
+ls AS (
+  SELECT problem_id, predicted_solve_rate, predicted_difficulty FROM (
+    SELECT *, row_number() OVER (PARTITION BY problem_id ORDER BY created_at DESC, {_nn('predicted_solve_rate')} DESC NULLS LAST) AS rn
+    FROM model_scores WHERE run_name = (SELECT run_used FROM run)) WHERE rn = 1),
+j AS (
+  SELECT i.name, i.order_index, i.problem_id, p.problem_id IS NOT NULL AS rated, p.difficulty_estimate,
+         p.estimated_solve_minutes AS stored_minutes, p.problem_length_words,
+         CASE WHEN ls.problem_id IS NOT NULL THEN coalesce({_nn('ls.predicted_solve_rate')}, 0.0) END AS rate,
+         {_nn('ls.predicted_difficulty')} AS pdiff
+  FROM bank_paper_items i LEFT JOIN bank_problems p USING (problem_id) LEFT JOIN ls ON ls.problem_id = p.problem_id),
+d AS (
+  SELECT *, coalesce(pdiff, printf('%.4f', 1.0 - rate)::DOUBLE, difficulty_estimate, 0.0) AS difficulty,
+         CASE WHEN coalesce(stored_minutes, 0) = 0 THEN greatest(coalesce(problem_length_words, 0) / 18.0, 2.0)
+              ELSE stored_minutes END AS minutes
+  FROM j),
+t AS (
+  SELECT name, round(sum(CASE WHEN rate IS NOT NULL THEN rate * (1.0 - rate)
+                        ELSE 1.0 - abs(least(greatest(difficulty / 7.0, 0.0), 1.0) - 0.5) END) FILTER (rated), 9) AS weight,
+         round(sum(minutes) FILTER (rated), 9) AS minutes,
+         count(*) FILTER (rated AND rate IS NULL) AS unscored, count(*) FILTER (NOT rated) AS lost,
+         list(problem_id ORDER BY difficulty, problem_id, order_index) FILTER (rated) AS now,
+         list(problem_id ORDER BY order_index, problem_id) FILTER (rated) AS before
+  FROM d GROUP BY name)
+SELECT name, run_used, objective_value AS previous_value, coalesce(weight, 0.0) AS objective_value,
+       coalesce(minutes, 0.0) AS total_minutes, round(coalesce(minutes, 0.0), 6) > time_limit_minutes AS over_time,
+       coalesce(unscored, 0)::INT AS unscored_items, coalesce(lost, 0)::INT AS lost_items, coalesce(now, []) AS problem_ids,
+       coalesce(now <> before, false) AS reordered
+FROM bank_papers LEFT JOIN t USING (name), run
+"""

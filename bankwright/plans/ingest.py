@@ -129,6 +129,15 @@ def problem_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.problem_revisions(written_extraction(spark, tables_dir))
 
 
+def missing_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the next crawl has to fetch: problems asked for that no run and not the bank has, and why."""
+    t = Tables(spark, tables_dir)
+    # Outcomes are read for what was accepted and for what was tried.
+    path = scratch_path(spark, "page-outcomes")
+    page_outcomes(spark, tables_dir).select("run_key", "url", "problem_key", "accepted", "failure_reason").write.parquet(path)
+    return I.missing_problems(C.page_frontier(t.crawl_runs, t.contest_catalog), spark.read.parquet(path), t.crawl_runs, t.bank_problems)
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status, contest and page counts per crawl run."""
     t = Tables(spark, tables_dir)
