@@ -84,6 +84,16 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_read_batches, schema)
 
 
+def write_extraction(extracted: DataFrame, path: str) -> DataFrame:
+    """Write extracted pages to ``path`` and read them back, each with a number of its own, ``page_row``.
+
+    Jobs that use the extraction in more than one branch read it from there,
+    so pages are parsed once, and a lost executor costs a re-read, not a re-parse.
+    """
+    extracted.withColumn("page_row", F.monotonically_increasing_id()).write.parquet(path)
+    return extracted.sparkSession.read.parquet(path)
+
+
 def image_is_figure(img: Column) -> Column:
     """An image is a figure unless it is a formula image or the site logo.
 

@@ -7,7 +7,8 @@ accepted page yields one problem record; failed pages raise an error issue
 and accepted pages without a solution a warning.
 
 Everything here is joins and aggregates keyed by (run_key, url) or by
-problem key.  The only Python is the one extraction pass in ``extract``.
+problem key.  They carry keys and flags; the texts of the pages that count are
+joined last.  The only Python is the one extraction pass in ``extract``.
 """
 
 from __future__ import annotations
@@ -43,19 +44,23 @@ RECORD_COLUMNS = (
 
 
 def archived_extraction(extracted: DataFrame) -> DataFrame:
-    """One extracted page per (run, url): the newest usable fetch, then the smallest page_id.
+    """One extracted page per (run, url), without its texts: the newest usable fetch, then the smallest page_id.
 
     A page is usable when its container and problem text were read; a broken
     later copy does not displace a good earlier one.  Pages archived twice by
     the same run are copies, so one stands for both.
     ``max_by`` is a partial aggregate: each task keeps one candidate per key.
     """
-    cols = [c for c in extracted.columns if c not in ("run_key", "url")]
-    usable = F.col("parse_error").isNull() & F.col("has_content") & (F.coalesce("problem_text", F.lit("")) != "")
+    facts = extracted.select(
+        *[c for c in extracted.columns if c in ("run_key", "url", "page_id", "snapshot_path", "fetched_at", "has_content", "parse_error", "page_row")],
+        TX.non_empty("problem_text").alias("has_problem"), TX.non_empty("solution_text").alias("has_solution"),
+    )
+    cols = [c for c in facts.columns if c not in ("run_key", "url")]
+    usable = F.col("parse_error").isNull() & F.col("has_content") & F.col("has_problem")
     order = F.struct(
         F.coalesce(usable, F.lit(False)).alias("usable"), F.col("fetched_at"), (-F.col("page_id")).alias("neg_id")
     )
-    agg = extracted.groupBy("run_key", "url").agg(
+    agg = facts.groupBy("run_key", "url").agg(
         F.max_by(F.struct(*cols), order).alias("p"), F.count(F.lit(1)).alias("archived_copies")
     )
     return agg.select("run_key", "url", "p.*", "archived_copies")
@@ -86,14 +91,13 @@ def page_outcomes(attempts: DataFrame, archived: DataFrame, catalog: DataFrame)
     http_status = F.when(F.col("logged").isNotNull(), F.col("http_status")).otherwise(F.lit(200)).cast("int")
     fetch_failed = F.coalesce(http_status != 200, F.lit(True))
     has_content = F.coalesce(F.col("has_content"), F.lit(False))
-    problem_text = F.coalesce(F.col("problem_text"), F.lit(""))
-    solution_text = F.coalesce(F.col("solution_text"), F.lit(""))
+    has_problem, has_solution = (F.coalesce(c, F.lit(False)) for c in ("has_problem", "has_solution"))
     reason = (
         F.when(fetch_failed, F.coalesce(F.col("error"), F.lit("page_unavailable")))
         .when(~archived_ok, F.lit(MISSING_PAGE))
         .when(F.col("parse_error").isNotNull(), F.col("parse_error"))
         .when(~has_content, F.lit(MISSING_CONTAINER))
-        .when(problem_text == "", F.lit(EMPTY_PROBLEM))
+        .when(~has_problem, F.lit(EMPTY_PROBLEM))
         .when(F.col("problem_key").isNull(), F.lit(UNKNOWN_PAGE))
         .when(F.col("known_type").isNull(), F.lit(UNKNOWN_TYPE))
     )
@@ -102,18 +106,29 @@ def page_outcomes(attempts: DataFrame, archived: DataFrame, catalog: DataFrame)
         http_status.alias("http_status"),
         reason.isNull().alias("accepted"),
         reason.alias("failure_reason"),
-        (~fetch_failed & archived_ok & (problem_text != "")).alias("extracted_problem_text"),
-        (~fetch_failed & archived_ok & (solution_text != "")).alias("extracted_solution_text"),
+        (~fetch_failed & archived_ok & has_problem).alias("extracted_problem_text"),
+        (~fetch_failed & archived_ok & has_solution).alias("extracted_solution_text"),
         F.when(~fetch_failed, F.col("snapshot_path")).alias("snapshot_path"),
         F.when(~fetch_failed, F.col("page_id")).alias("page_id"),
         F.coalesce(F.when(~fetch_failed, F.col("fetched_at")), F.col("last_attempt_at")).alias("fetched_at"),
-        F.when(~fetch_failed, problem_text).alias("problem_text"),
-        F.when(~fetch_failed, solution_text).alias("solution_text"),
-        F.when(~fetch_failed, F.col("full_text")).alias("full_text"),
-        F.when(~fetch_failed, F.col("images")).alias("images"),
+        *[c for c in archived.columns if c == "page_row"],
     )
 
 
+def newest_pages(outcomes: DataFrame) -> DataFrame:
+    """Per problem, the newest accepted page (ties: greatest page_id)."""
+    pages = outcomes.where("accepted")
+    cols = [c for c in pages.columns if c != "problem_key"]
+    newest = F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id"))
+    return pages.groupBy("problem_key").agg(newest.alias("p")).select("problem_key", "p.*")
+
+
+def with_texts(pages: DataFrame, extracted: DataFrame) -> DataFrame:
+    """Page outcomes with the texts and images of their pages, from the written extraction that they were made from."""
+    texts = extracted.select("page_row", *[F.coalesce(c, F.lit("")).alias(c) for c in ("problem_text", "solution_text")], "full_text", "images")
+    return pages.join(texts, "page_row")
+
+
 def raw_page_log(outcomes: DataFrame) -> DataFrame:
     """One audit row per tried page, success or failure."""
     return outcomes.select(
@@ -127,10 +142,10 @@ def issue_log(outcomes: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     page_issues = outcomes.select(
         "run_key",
         F.when(~F.col("accepted"), F.lit("error"))
-        .when(F.col("solution_text") == "", F.lit("warning")).alias("level"),
+        .when(~F.col("extracted_solution_text"), F.lit("warning")).alias("level"),
         "problem_key", "url",
         F.when(~F.col("accepted"), F.col("failure_reason"))
-        .when(F.col("solution_text") == "", F.lit(EMPTY_SOLUTION)).alias("message"),
+        .when(~F.col("extracted_solution_text"), F.lit(EMPTY_SOLUTION)).alias("message"),
         F.col("fetched_at").alias("logged_at"),
     ).where(F.col("level").isNotNull())
     if runs is None:
@@ -206,18 +221,21 @@ def upsert_problems(bank: DataFrame, newest: DataFrame, newest_by: str | None =
     return M.upsert(bank, batch, ["problem_id"], None, defaults, stamp_from="last_scraped_at", newest_by=newest_by)
 
 
-def change_kinds(records: DataFrame, bank: DataFrame) -> DataFrame:
-    """Created or updated, per accepted page, as the runs applied them in fetch order.
+def change_kinds(outcomes: DataFrame, bank: DataFrame) -> DataFrame:
+    """Created or updated, per accepted page of ``outcomes``, as the runs applied them in fetch order.
 
     A page creates its problem when the key is new to the stored bank and no
     earlier accepted fetch had created it; every other accepted page updates.
     """
+    records = outcomes.where("accepted").select(
+        "run_key", "url", F.col("problem_key").alias("problem_id"), F.col("fetched_at").alias("last_scraped_at"), "page_id"
+    )
     first = records.groupBy("problem_id").agg(
         F.min(F.struct("last_scraped_at", "page_id")).alias("_first")
     )
     known = bank.select("problem_id", F.lit(True).alias("_known"))
     marks = first.join(known, "problem_id", "left")
-    return records.select("run_key", "url", "problem_id", "last_scraped_at", "page_id").join(
+    return records.join(
         marks, "problem_id", "inner"
     ).select(
         "run_key", "url", "problem_id",

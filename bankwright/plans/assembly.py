@@ -114,14 +114,14 @@ def assemble_and_store(
     new_items, summary = _assembled(spark, tables_dir)
     out_dir = out_dir or scratch_path(spark, "paper-store")
     paths = {k: os.path.join(out_dir, k) for k in ("summary", "items", "headers")}
-    summary.write.mode("overwrite").parquet(paths["summary"])
+    summary.write.parquet(paths["summary"])
     summary = spark.read.parquet(paths["summary"])
     if now:
         summary = summary.withColumn("requested_at", F.lit(now))
     new_items = new_items.join(summary.select("name"), "name", "left_semi")
     merged_headers, merged_items = A.store_papers(headers, items, summary, new_items)
-    merged_items.write.mode("overwrite").parquet(paths["items"])
-    merged_headers.write.mode("overwrite").parquet(paths["headers"])
+    merged_items.write.parquet(paths["items"])
+    merged_headers.write.parquet(paths["headers"])
     return paths
 
 
@@ -173,7 +173,7 @@ def crawl_to_papers(spark: SparkSession, tables_dir: str, out_dir: str | None =
     extracted = IP.written_extraction(spark, tables_dir)
     outcomes = I.page_outcomes(t.fetch_attempts, I.archived_extraction(extracted), t.contest_catalog)
     I.issue_log(outcomes).write.parquet(os.path.join(out_dir, "issues"))
-    newest = I.newest_records(I.problem_records(outcomes.where("accepted"), t.contest_catalog))
+    newest = I.problem_records(I.with_texts(I.newest_pages(outcomes), extracted), t.contest_catalog)
     bank = I.upsert_problems(t.bank_problems, newest, newest_by=None).drop("created")
     stamp = t.problem_tags.agg(F.max("tagged_at")).first()[0]
     M.merge_tags_into_bank(bank, t.problem_tags, stamp).write.parquet(os.path.join(out_dir, "bank_problems"))

@@ -95,33 +95,28 @@ def issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.issue_log(_outcomes(spark, tables_dir))
 
 
-def problem_pages(spark: SparkSession, tables_dir: str, outcomes: DataFrame | None = None) -> DataFrame:
-    """The problem row of every accepted page."""
-    t = Tables(spark, tables_dir)
-    outcomes = outcomes if outcomes is not None else _outcomes(spark, tables_dir)
-    return I.problem_records(outcomes.where("accepted"), t.contest_catalog)
+def written_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page pass written once under the checkpoint folder and read back."""
+    return X.write_extraction(extracted_pages(spark, tables_dir), scratch_path(spark, "extracted-pages"))
+
+
+def newest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The problem row of each problem's newest accepted page; only these pages' texts are moved."""
+    extracted = written_extraction(spark, tables_dir)
+    pages = I.newest_pages(_outcomes(spark, tables_dir, extracted))
+    return I.problem_records(I.with_texts(pages, extracted), Tables(spark, tables_dir).contest_catalog)
 
 
 def problem_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 18-field problem row of each accepted page."""
-    return problem_pages(spark, tables_dir).select(*I.RECORD_COLUMNS)
+    extracted = written_extraction(spark, tables_dir)
+    pages = _outcomes(spark, tables_dir, extracted).where("accepted")
+    return I.problem_records(I.with_texts(pages, extracted), Tables(spark, tables_dir).contest_catalog).select(*I.RECORD_COLUMNS)
 
 
 def upsert_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bank after merging the newest accepted record of each problem."""
-    t = Tables(spark, tables_dir)
-    return I.upsert_problems(t.bank_problems, I.newest_records(problem_pages(spark, tables_dir)))
-
-
-def written_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The page pass written once under the checkpoint folder and read back.
-
-    Jobs that use the extraction in more than one branch read it from here,
-    so pages are parsed once and a lost executor costs a re-read, not a re-parse.
-    """
-    path = scratch_path(spark, "extracted-pages")
-    extracted_pages(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return I.upsert_problems(Tables(spark, tables_dir).bank_problems, newest_records(spark, tables_dir))
 
 
 def problem_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,9 +136,10 @@ def missing_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status, contest and page counts per crawl run."""
     t = Tables(spark, tables_dir)
-    outcomes = _outcomes(spark, tables_dir, written_extraction(spark, tables_dir))
-    changes = I.change_kinds(problem_pages(spark, tables_dir, outcomes), t.bank_problems)
-    return I.run_summary(t.crawl_runs, t.contest_catalog, outcomes, changes)
+    path = scratch_path(spark, "page-outcomes")
+    page_outcomes(spark, tables_dir).write.parquet(path)
+    outcomes = spark.read.parquet(path)
+    return I.run_summary(t.crawl_runs, t.contest_catalog, outcomes, I.change_kinds(outcomes, t.bank_problems))
 
 
 def ingest_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None, now=None) -> dict[str, str]:
@@ -151,7 +147,7 @@ def ingest_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
     Pages are parsed once and the extraction is written first, so later
     stages read it back instead of re-parsing, and a lost executor costs at
-    most a re-read.  Outputs: extracted pages, page log, issues, problem
+    most a re-read.  Outputs: extracted pages, page outcomes, page log, issues, problem
     records, merged bank (partitioned by contest type), merged contests and
     run summaries.  ``out_dir`` defaults to a fresh folder under the shared
     checkpoint root.
@@ -159,35 +155,33 @@ def ingest_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     t = Tables(spark, tables_dir)
     out_dir = out_dir or scratch_path(spark, "page-ingest")
     paths = {name: os.path.join(out_dir, name) for name in (
-        "extracted", "page_log", "issues", "records", "bank_problems", "bank_contests", "run_summary")}
+        "extracted", "outcomes", "page_log", "issues", "records", "bank_problems", "bank_contests", "run_summary")}
 
-    extracted_pages(spark, tables_dir).write.mode("overwrite").parquet(paths["extracted"])
-    extracted = spark.read.parquet(paths["extracted"])
-    outcomes = I.page_outcomes(t.fetch_attempts, I.archived_extraction(extracted), t.contest_catalog)
+    extracted = X.write_extraction(extracted_pages(spark, tables_dir), paths["extracted"])
+    I.page_outcomes(t.fetch_attempts, I.archived_extraction(extracted), t.contest_catalog).write.parquet(paths["outcomes"])
+    outcomes = spark.read.parquet(paths["outcomes"])
 
-    I.raw_page_log(outcomes).write.mode("overwrite").parquet(paths["page_log"])
-    I.issue_log(outcomes, t.crawl_runs).write.mode("overwrite").parquet(paths["issues"])
-    records = I.problem_records(outcomes.where("accepted"), t.contest_catalog)
-    records.write.mode("overwrite").parquet(paths["records"])
-    records = spark.read.parquet(paths["records"])
+    I.raw_page_log(outcomes).write.parquet(paths["page_log"])
+    I.issue_log(outcomes, t.crawl_runs).write.parquet(paths["issues"])
+    records = I.problem_records(I.with_texts(outcomes.where("accepted"), extracted), t.contest_catalog)
+    records.write.parquet(paths["records"])
+    newest = I.newest_pages(outcomes).select("page_id", F.col("problem_key").alias("problem_id"))
+    records = spark.read.parquet(paths["records"]).join(newest, ["page_id", "problem_id"], "left_semi")
 
-    merged = I.upsert_problems(t.bank_problems, I.newest_records(records))
-    merged.write.mode("overwrite").partitionBy("contest_type").parquet(paths["bank_problems"])
+    merged = I.upsert_problems(t.bank_problems, records)
+    merged.write.partitionBy("contest_type").parquet(paths["bank_problems"])
 
     stamp = now if now is not None else t.crawl_runs.agg(F.max("started_at")).first()[0]
     frontier = C.frontier_contests(t.crawl_runs, t.contest_catalog)
     contests = M.upsert_contests(t.bank_contests, M.frontier_contest_batch(frontier), stamp)
-    contests.write.mode("overwrite").parquet(paths["bank_contests"])
+    contests.write.parquet(paths["bank_contests"])
 
-    changes = I.change_kinds(records, t.bank_problems)
-    page_log = spark.read.parquet(paths["page_log"]).select(
-        "run_key", "url", F.col("parse_error").isNull().alias("accepted")
-    )
-    I.run_summary(t.crawl_runs, t.contest_catalog, page_log, changes).write.mode("overwrite").parquet(
+    changes = I.change_kinds(outcomes, t.bank_problems)
+    I.run_summary(t.crawl_runs, t.contest_catalog, outcomes, changes).write.parquet(
         paths["run_summary"]
     )
     paths["manifests"] = os.path.join(out_dir, "manifests")
-    run_manifests(spark, t.crawl_runs, paths).write.mode("overwrite").json(paths["manifests"])
+    run_manifests(spark, t.crawl_runs, paths).write.json(paths["manifests"])
     return paths
 
 

@@ -60,7 +60,7 @@ def store_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None
     t = Tables(spark, tables_dir)
     stored = R.stored_predictions(t.model_scores, t.bank_problems, t.model_registry)
     path = os.path.join(out_dir or scratch_path(spark, "predictions"), "problem_predictions")
-    stored.write.mode("overwrite").partitionBy("run_name").parquet(path)
+    stored.write.partitionBy("run_name").parquet(path)
     kept = spark.read.parquet(path).count()
     known = t.model_scores.join(t.bank_problems.select("problem_id"), "problem_id", "left_semi").join(
         t.model_registry.select("run_name"), "run_name", "left_semi"

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..functions import numeric as N
 from ..functions import splits as S
 from ..operators import features as FT
-from ..operators import ingest as I
 from ..operators import labels as L
 from ..operators import merge as M
 from ..operators import registry as R
@@ -21,7 +20,7 @@ from ..operators import training as TR
 from ..session import scratch_path
 from ..sources import snapshots as SN
 from ..sources.tables import Tables
-from .ingest import problem_pages
+from .ingest import newest_records
 
 SPLIT_VERSION = S.split_version(S.DEFAULT_TRAIN_END_YEAR, S.DEFAULT_VALIDATION_YEARS, S.DEFAULT_TEST_YEARS)
 DEFAULT_SETTINGS = TR.TreeSettings()
@@ -209,7 +208,7 @@ def score_new_problems(spark: SparkSession, tables_dir: str, settings: TR.TreeSe
     frame = _frame(spark, tables_dir)
     run_name, _, path = train_and_register(spark, tables_dir, frame, TR.BANK_INPUTS, settings=settings, now=now)
     model, facts = TR.load_model(spark, path)
-    new = I.newest_records(problem_pages(spark, tables_dir)).join(t.bank_problems.select("problem_id"), "problem_id", "left_anti")
+    new = newest_records(spark, tables_dir).join(t.bank_problems.select("problem_id"), "problem_id", "left_anti")
     untagged = F.lit(None).cast("array<string>")
     new = new.withColumns({"primary_topic": F.lit(None).cast("string"), "secondary_topics": untagged, "techniques": untagged})
     sizes = new.select("contest_key", "contest_type").distinct().join(t.contest_catalog, "contest_type").select("contest_key", F.col("problems").alias("num_problems"))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ..operators import extract as X
 from ..operators import ingest as I
 from ..operators import merge as M
+from ..session import scratch_path
 
 TAG_COLUMNS = M.TAG_COLUMNS
 
@@ -150,12 +151,12 @@ def stream_tag_merge(spark: SparkSession, bank: DataFrame, folder: str, file_glo
 
 def _ingest_batch(attempts: DataFrame, catalog: DataFrame, out_dir: str):
     def process(pages: DataFrame, batch_id: int) -> None:
-        extracted = X.extract_pages(pages)
+        extracted = X.write_extraction(X.extract_pages(pages), scratch_path(pages.sparkSession, "extracted-pages"))
         keys = pages.select("run_key", "url").distinct()
         tried = attempts.join(keys, ["run_key", "url"], "left_semi")
         outcomes = I.page_outcomes(tried, I.archived_extraction(extracted), catalog)
-        records = I.problem_records(outcomes.where("accepted"), catalog)
-        I.newest_records(records).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        records = I.problem_records(I.with_texts(I.newest_pages(outcomes), extracted), catalog)
+        records.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
     return process
 
 

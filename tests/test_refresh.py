@@ -39,7 +39,7 @@ def test_papers_from_the_refreshed_bank(spark, sf_small, scratch_dir):
     items = assembly.crawl_to_papers(spark, sf_small, out).collect()
     stored = {r.problem_id: r for r in Tables(spark, sf_small).bank_problems.collect()}
     bank = spark.read.parquet(os.path.join(out, "bank_problems"))
-    newest = {r.problem_id: r for r in ingest.I.newest_records(ingest.problem_pages(spark, sf_small)).collect()}
+    newest = {r.problem_id: r for r in ingest.newest_records(spark, sf_small).collect()}
     rows = {r.problem_id: r for r in bank.collect()}
     assert rows.keys() == stored.keys() | newest.keys()
     assert all(rows[k].problem_text == (newest.get(k) or stored[k]).problem_text for k in rows)

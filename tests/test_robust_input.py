@@ -46,8 +46,8 @@ def test_huge_numbers(spark):
 
 def test_good_copy_survives_a_broken_later_one(spark):
     day = dt.datetime(2024, 1, 1)
-    fields = "run_key string, url string, page_id long, fetched_at timestamp, has_content boolean, problem_text string, parse_error string"
-    rows = [("r", "u", 1, day, True, "good", None), ("r", "u", 2, day + dt.timedelta(1), False, "", None), ("r", "v", 3, day, False, "", "parse_failed")]
+    fields = "run_key string, url string, page_id long, fetched_at timestamp, has_content boolean, problem_text string, parse_error string, solution_text string"
+    rows = [("r", "u", 1, day, True, "good", None, None), ("r", "u", 2, day + dt.timedelta(1), False, "", None, "x"), ("r", "v", 3, day, False, "", "parse_failed", "")]
     got = ingest.archived_extraction(spark.createDataFrame(rows, fields)).collect()
     assert {(r.url, r.page_id, r.archived_copies) for r in got} == {("u", 1, 2), ("v", 3, 1)}
 
