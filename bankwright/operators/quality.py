@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import broadcast_if_small
-
 # Column length limits of the stored tables, in code points.
 PROBLEM_LENGTH_LIMITS = {"problem_id": 80, "url": 255, "contest_type": 32, "primary_topic": 64}
 CONTEST_LENGTH_LIMITS = {"contest_key": 64, "contest_type": 32, "variant": 16}
@@ -37,7 +35,7 @@ def _broken(table: str, rows: DataFrame, unique: dict[str, Column], wrong: dict[
 def constraint_violations(problems: DataFrame, contests: DataFrame) -> DataFrame:
     """One row per (table, rule, key) that breaks a uniqueness, key, check or length rule."""
     known = contests.select("contest_key", F.lit(True).alias("_known")).distinct()
-    placed = problems.select(*PROBLEM_LENGTH_LIMITS, "contest_key", "problem_number").join(broadcast_if_small(known), "contest_key", "left")
+    placed = problems.select(*PROBLEM_LENGTH_LIMITS, "contest_key", "problem_number").join(known, "contest_key", "left")
     number = F.concat_ws("|", "contest_key", F.col("problem_number").cast("string"))
     in_bank = _broken(
         "bank_problems",
