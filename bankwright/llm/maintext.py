@@ -6,10 +6,12 @@ occurrence and few links; menus and notices spread little text over many.
 Each path's ratios are smoothed with those of its neighbours in the same
 article or under the same parent and fused into one score.  Paths that reach a
 share of the best show where the content is; the part of the page that holds
-them is then kept whole, with its headings, lists and tables, however short.
-Menus, footers and the like never compete.  Names of a class, id or role are
-weaker signs: they count against an element only if most of the text lies
-outside elements with such names.
+them is then kept, with its headings, lists and tables, however short.  Lists
+that hold nothing but links have no text of their own and go, also there.
+Menus, footers and the like never compete, and readers' comments only where a
+page has little else.  Names of a class, id or role, and forms, are weaker
+signs: they count against an element only if most of the text lies outside
+elements with such signs.
 """
 
 from __future__ import annotations
@@ -18,8 +20,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Callable
-from os.path import commonprefix
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,11 +31,13 @@ from .frames import with_arrow_columns
 # Share of the best path's score that a content path reaches at least.
 THRESHOLD = 0.15
 
+# A tag ends before the next one starts, quoted values aside, so an open tag never reads on to the end of the page.
+_ATTRIBUTES = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    rf"|<(script|style|noscript|template|textarea|select|iframe|svg|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/<>]*)({_ATTRIBUTES})>"
+    r"|<[!?/][^<>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -56,41 +59,68 @@ _NEUTRAL = frozenset(
     "media outer page post posts primary right secondary section site slot text top unit widgets wrap wrapper".split()
 )
 _ARTICLE = frozenset(("article", "main"))
-# Inside an article these name parts of it.
-_IN_ARTICLES = frozenset("banner disclaimer header menu notice notices related search".split())
+_COMMENTS = frozenset("comment comments replies reply".split())
+# Share of the text outside comments from which it, and not the comments, is what a page without articles is about.
+LEAST_OUTSIDE_COMMENTS = 0.1
 # Share of its usual score that a path outside articles keeps for each element whose name holds a furniture word.
 DOUBTED = 0.1
 # Elements that are parts of a text; what stands beside them belongs to the same text.
 _PARTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr blockquote pre figure figcaption section header hr".split())
 
 
-class _Block(NamedTuple):
-    tags: tuple[str, ...]
-    # Numbers of the elements that the tags stand for.
-    nodes: tuple[int, ...]
+@dataclass(eq=False, slots=True)
+class _Element:
+    """An open or closed element; what it inherits is kept with it, so no question walks up the page."""
+
+    tag: str
+    parent: _Element | None
+    number: int = 0
+    # Number of the first element after it.
+    end: float = float("inf")
+    # Numbers of its tag path, and of the one that its text is smoothed with.
+    path: int = 0
+    near: int = 0
+    hidden: bool = False
+    in_link: bool = False
+    in_article: bool = False
+    in_title: bool = False
+    in_comments: bool = False
+    # Elements down to this one that are named as furniture, and those whose names only hold such a word.
+    named: int = 0
+    doubted: int = 0
+    # The nearest element, itself included, that starts a new line; that holds parts of a text; that is a list.
+    block: _Element = field(init=False)
+    container: _Element = field(init=False)
+    list: _Element | None = field(init=False)
+
+    def __post_init__(self) -> None:
+        parent = self.parent or self
+        self.block = self if self.tag not in _INLINE or not self.parent else parent.block
+        self.container = self if self.tag not in _PARTS | _INLINE or not self.parent else parent.container
+        self.list = self if self.tag in ("ul", "ol") else self.parent and parent.list
+
+    def holds(self, other: _Element) -> bool:
+        return self.number <= other.number < self.end
+
+
+@dataclass(slots=True)
+class _Block:
+    element: _Element
     text: str
     linked: int
 
-    # Elements around it that are named as furniture, and those whose names only hold such a word.
-    named: int
-    doubted: int
-
     @property
     def prose(self) -> int:
         """Characters outside links."""
         return max(len(self.text) - self.linked, 0)
 
-    @property
-    def in_article(self) -> bool:
-        return not _ARTICLE.isdisjoint(self.tags)
-
 
-def _signs(tag: str, attributes: str, in_article: bool) -> tuple[int, int]:
-    """Whether an element is named as page furniture, and whether its name only holds a word for it."""
+def _signs(tag: str, attributes: str, in_article: bool) -> tuple[int, int, bool]:
+    """Whether an element is named as page furniture, whether its name only holds a word for it, and whether it holds comments."""
     if tag == "form":
-        return (0, 0) if in_article else (1, 0)
-    if tag in ("html", "body", "h1", "h2", "h3", "h4", "h5", "h6", *_ARTICLE):
-        return 0, 0
+        return 1, 0, False
+    if tag in ("html", "body", "h1", "h2", "h3", "h4", "h5", "h6"):
+        return 0, 0, False
     doubted = 0
     found = [(kind.lower(), "".join(names).lower()) for kind, *names in _NAMES.findall(attributes)]
     # The id of a section is made from its heading.
@@ -100,38 +130,46 @@ def _signs(tag: str, attributes: str, in_article: bool) -> tuple[int, int]:
             continue
         for name in names.split():
             words = {w for w in re.split(r"[^a-z]+", name) if w}
-            if not words.isdisjoint(_FURNITURE):
-                if words <= _FURNITURE | _NEUTRAL and not (in_article and words <= _IN_ARTICLES | _NEUTRAL):
-                    return 1, 0
+            if not words.isdisjoint(_COMMENTS) and words <= _COMMENTS | _NEUTRAL:
+                return 0, 0, True
+            if tag not in _ARTICLE and not words.isdisjoint(_FURNITURE):
+                # An article's own header holds its title.
+                if words <= _FURNITURE | _NEUTRAL and not (in_article and words <= {"header"} | _NEUTRAL):
+                    return 1, 0, False
                 doubted = 1
-    return 0, doubted
+    return 0, doubted, False
 
 
 def _blocks(page: str) -> list[_Block]:
     """Each block of text outside the tags of page furniture, in page order."""
     out: list[_Block] = []
-    # Tag, whether it is hidden, where it starts, which numbers it, and the signs of furniture down to it.
-    stack: list[tuple[str, bool, int, int, int]] = []
+    top = _Element("", None)
+    stack = [top]
+    open_tags: dict[str, int] = defaultdict(int)
+    paths: dict[tuple[int, str], int] = {}
     parts: list[str] = []
-    linked = 0
+    linked = number = 0
 
-    def close() -> None:
+    def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            path = [(e[0], e[2]) for e in stack if e[0] not in _INLINE]
-            out.append(_Block(tuple(t for t, _ in path), tuple(k for _, k in path), text, linked, *(stack[-1][3:] if stack else (0, 0))))
+            out.append(_Block(stack[-1].block, text, linked))
         parts.clear()
         linked = 0
 
-    def hidden() -> bool:
-        return bool(stack) and stack[-1][1]
+    def pop() -> _Element:
+        element = stack.pop()
+        element.end = number + 1
+        open_tags[element.tag] -= 1
+        return element
 
     at = 0
     for m in _TOKEN.finditer(page):
-        if m.start() > at and not hidden():
+        last = stack[-1]
+        if m.start() > at and not last.hidden:
             parts.append(page[at : m.start()])
-            if any(e[0] == "a" for e in stack):
+            if last.in_link:
                 linked += m.start() - at
         at = m.end()
         tag = (m[3] or "").lower()
@@ -142,51 +180,55 @@ def _blocks(page: str) -> list[_Block]:
             continue
         block = tag not in _INLINE
         if block:
-            close()
+            close_block()
         if m[2]:
-            if any(e[0] == tag for e in stack):
-                while stack.pop()[0] != tag:
+            if open_tags[tag] > 0:
+                while pop().tag != tag:
                     pass
         elif tag not in _VOID and not m[4].rstrip().endswith("/"):
-            if block:
-                # A new block ends an open paragraph, and a new item the one before it.
-                for k in range(len(stack) - 1, -1, -1):
-                    if stack[k][0] == "p" or (stack[k][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
-                        del stack[k:]
-                        break
-                    if stack[k][0] not in _INLINE:
-                        break
-            inside = any(e[0] in _ARTICLE for e in stack)
+            # A new block ends an open paragraph, and a new item the one before it.
+            around = last.block
+            if block and (around.tag == "p" or (around.tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"))):
+                while pop() is not around:
+                    pass
             if tag in ("body", "main"):
                 # Neither can lie in furniture, so what is open there was never closed.
-                while hidden():
-                    stack.pop()
-            furniture = hidden() or tag in _FURNITURE_TAGS or (tag == "header" and not inside)
-            named, doubted = _signs(tag, m[4], inside) if m[4] or tag == "form" else (0, 0)
-            if stack:
-                named, doubted = named + stack[-1][3], doubted + stack[-1][4]
-            stack.append((tag, furniture, m.start(), named, doubted))
-    if at < len(page) and not hidden():
+                while stack[-1].hidden:
+                    pop()
+            last = stack[-1]
+            named, doubted, comments = _signs(tag, m[4], last.in_article) if m[4] or tag == "form" else (0, 0, False)
+            number += 1
+            in_article = last.in_article or tag in _ARTICLE
+            path = paths.setdefault((last.path, tag), len(paths) + 1) if block else last.path
+            element = _Element(
+                tag,
+                last,
+                number=number,
+                path=path,
+                near=last.near if last.in_article or not block else path if in_article else last.path,
+                hidden=last.hidden or tag in _FURNITURE_TAGS or (tag == "header" and not last.in_article),
+                in_link=last.in_link or tag == "a",
+                in_article=in_article,
+                in_title=last.in_title or tag == "h1",
+                in_comments=last.in_comments or comments,
+                named=last.named + named,
+                doubted=last.doubted + doubted,
+            )
+            stack.append(element)
+            open_tags[tag] += 1
+    if at < len(page) and not stack[-1].hidden:
         parts.append(page[at:])
-    close()
+    close_block()
     return out
 
 
-def _neighbourhood(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The article that a path lies in, else its parent: paths below it are smoothed together."""
-    for k, tag in enumerate(path):
-        if tag in _ARTICLE:
-            return path[: k + 1]
-    return path[:-1]
-
-
-def _usual(blocks: list[_Block], signs: Callable[[_Block], int]) -> int:
+def _usual(blocks: list[_Block], signs: Callable[[_Element], int]) -> int:
     """The fewest signs of furniture within which most of the text lies, or most of the articles' if there are any."""
-    articles = [b for b in blocks if b.in_article]
+    articles = [b for b in blocks if b.element.in_article]
     scope = articles if any(b.prose for b in articles) else blocks
     total: dict[int, int] = defaultdict(int)
     for b in scope:
-        total[signs(b)] += b.prose
+        total[signs(b.element)] += b.prose
     half, reached = sum(total.values()) / 2, 0
     for n in sorted(total):
         reached += total[n]
@@ -198,11 +240,11 @@ def _usual(blocks: list[_Block], signs: Callable[[_Block], int]) -> int:
 def _on_content_paths(blocks: list[_Block]) -> list[bool]:
     """For each block whether the score of its tag path reaches a share of the best."""
     # Per path and per neighbourhood: occurrences, characters outside links, punctuation.
-    own: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
-    near: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
+    own: dict[int, list[float]] = defaultdict(lambda: [0, 0, 0])
+    near: dict[int, list[float]] = defaultdict(lambda: [0, 0, 0])
     for b in blocks:
         marks = len(_PUNCTUATION.findall(b.text))
-        for table, key in ((own, b.tags), (near, _neighbourhood(b.tags))):
+        for table, key in ((own, b.element.path), (near, b.element.near)):
             n = table[key]
             n[0] += 1
             n[1] += b.prose
@@ -212,46 +254,52 @@ def _on_content_paths(blocks: list[_Block]) -> list[bool]:
         return n[1] / n[0] * (1 + n[2] / n[0])
 
     # Articles that hold little of the text are teasers, which must not outdo the content.
-    weight = 10 if 2 * sum(b.prose for b in blocks if b.in_article) >= sum(b.prose for b in blocks) else 1
-    usual = _usual(blocks, lambda b: b.doubted)
+    weight = 10 if 2 * sum(b.prose for b in blocks if b.element.in_article) >= sum(b.prose for b in blocks) else 1
+    usual = _usual(blocks, lambda e: e.doubted)
     scores = []
     for b in blocks:
-        smooth = max(ratio(own[b.tags]), ratio(near[_neighbourhood(b.tags)]))
-        scores.append(smooth * (weight if b.in_article else DOUBTED ** max(b.doubted - usual, 0)))
+        smooth = max(ratio(own[b.element.path]), ratio(near[b.element.near]))
+        scores.append(smooth * (weight if b.element.in_article else DOUBTED ** max(b.element.doubted - usual, 0)))
     least = THRESHOLD * max(scores)
     return [x >= least for x in scores]
 
 
-def _container(tags: tuple[str, ...], nodes: tuple[int, ...]) -> tuple[int, ...]:
-    """The element around a text that has a part at this place."""
-    n = len(nodes)
-    while n and tags[n - 1] in _PARTS:
-        n -= 1
-    return nodes[:n]
+def _without_menus(blocks: list[_Block]) -> list[_Block]:
+    """``blocks`` without lists of two or more items whose text is all links."""
+    held: dict[_Element, list[int]] = defaultdict(lambda: [0, 0, 0])
+    for b in blocks:
+        if b.element.list:
+            n = held[b.element.list]
+            n[0] += 1
+            n[1] += b.prose
+            n[2] += len(b.text)
+    menus = {e for e, (n, prose, chars) in held.items() if n > 1 and 10 * prose <= chars}
+    return [b for b in blocks if b.element.list not in menus]
 
 
 def _content(blocks: list[_Block]) -> list[_Block]:
     """The blocks of all articles, and of the smallest element that holds the content outside them."""
     likely = _on_content_paths(blocks)
-    kept = [b.in_article for b in blocks]
-    found = [i for i, b in enumerate(blocks) if likely[i] and not b.in_article]
+    kept = [b.element.in_article for b in blocks]
+    found = [i for i, b in enumerate(blocks) if likely[i] and not b.element.in_article]
     if found:
-        shared = commonprefix([blocks[i].nodes for i in found])
-        tags = blocks[found[0]].tags
-        root = _container(tags[: len(shared)], shared)
-        whole_page = not root or tags[len(root) - 1] in ("html", "body")
-        around = {_container(blocks[i].tags, blocks[i].nodes) for i in found}
+        root = blocks[found[0]].element.container
+        for i in found:
+            while root.parent and not root.holds(blocks[i].element):
+                root = root.parent.container
+        whole_page = root.tag in ("", "html", "body")
+        around = {blocks[i].element.container for i in found}
         for i, b in enumerate(blocks):
-            if b.in_article or b.nodes[: len(root)] != root:
+            if b.element.in_article or not root.holds(b.element):
                 continue
             # With no element to set the content apart, what comes before and after it counts only beside it, and menus do not.
-            beside = 2 * b.linked < len(b.text) and _container(b.tags, b.nodes) in around
+            beside = 2 * b.linked < len(b.text) and b.element.container in around
             kept[i] = not whole_page or found[0] <= i <= found[-1] or likely[i] or beside
     # The title often stands above the element that holds the text.
     first = kept.index(True)
-    if not any(k and "h1" in b.tags for k, b in zip(kept, blocks, strict=True)):
+    if not any(k and b.element.in_title for k, b in zip(kept, blocks, strict=True)):
         for i in range(first - 1, -1, -1):
-            if "h1" in blocks[i].tags and 2 * blocks[i].linked < len(blocks[i].text):
+            if blocks[i].element.in_title and 2 * blocks[i].linked < len(blocks[i].text):
                 kept[i] = True
                 break
     return [b for k, b in zip(kept, blocks, strict=True) if k]
@@ -260,13 +308,17 @@ def _content(blocks: list[_Block]) -> list[_Block]:
 def main_text(page: str | None) -> str:
     """The page's main text, a line per block; empty if there is none."""
     blocks = _blocks(page or "")
-    usual = _usual(blocks, lambda b: b.named)
-    blocks = [b for b in blocks if b.named <= usual]
+    outside = [b for b in blocks if not b.element.in_comments]
+    in_articles = any(b.prose and b.element.in_article for b in outside)
+    if in_articles or sum(b.prose for b in outside) >= LEAST_OUTSIDE_COMMENTS * sum(b.prose for b in blocks):
+        blocks = outside
+    usual = _usual(blocks, lambda e: e.named)
+    blocks = _without_menus([b for b in blocks if b.element.named <= usual])
     return "\n".join(b.text for b in _content(blocks)) if blocks else ""
 
 
 def extract_main_text(pages: DataFrame, *, html_column: str = "html", keep: list[str] | None = None, name: str = "text") -> DataFrame:
-    """Add each page's main text.
+    """Add each page's main text; a column of that name is replaced.
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by one line break.  A null or empty page, or
@@ -277,4 +329,5 @@ def extract_main_text(pages: DataFrame, *, html_column: str = "html", keep: list
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([main_text(x.as_py()) for x in batch.column(html_column)], pa.string())]
 
+    keep = [c for c in (pages.columns if keep is None else keep) if c.lower() != name.lower()]
     return with_arrow_columns(pages, [StructField(name, StringType())], compute, keep)

@@ -1,5 +1,7 @@
 """Main text of pages: articles stay whole, page furniture goes, broken markup is read."""
 
+import time
+
 from bankwright.llm import maintext
 
 # A page made up for the test.
@@ -63,12 +65,39 @@ def test_names_hide_no_text():
     assert maintext.main_text(f"<head><title>No</title><body><nav>A, b.<main>{text}</main>") == want
 
 
+def test_furniture_inside_articles():
+    """Forms, notices, link lists and readers' comments go, however long the comments are; the text stays."""
+    prose = "Some words, and then some more of them. " * 8
+    text = f"<h1>Title</h1><p>{prose}</p><ul><li>short<li>item with <a href=x>a link</a></ul>"
+    want = "\n".join(["Title", prose.strip(), "short", "item with a link"])
+    extra = (
+        "<form><label>Your name, please</label> <p>Sign up, it is free.</p></form>"
+        '<div class="notice">This page, as you know, is old.</div>'
+        '<div class="related"><a href=1>one</a> <a href=2>two</a></div>'
+        "<ul><li><a href=1>Home</a><li><a href=2>News</a></ul>"
+    )
+    replies = f'<article class="comment"><p>{prose * 3}</p></article>' * 4
+    for page in (f"<article>{text}{extra}</article>{replies}", f"<main>{extra}{text}</main>{replies}", f"<main>{text}<section class=comments>{replies}</section></main>"):
+        assert maintext.main_text(f"<body>{page}") == want
+    # A page of nothing but comments is about them.
+    assert prose.strip() in maintext.main_text(f"<body>{replies}")
+
+
+def test_broken_markup_takes_linear_time():
+    for piece in ("<a ", "<div>", "<script ", "<div>x", "<a>x<p>", "<b title='", '<i x="', "</div", "<li><ul>", "<!-", "<article>x"):
+        page = piece * (1_000_000 // len(piece))
+        start = time.process_time()
+        maintext.main_text(page)
+        assert time.process_time() - start < 10, piece
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "text only", "</p></div>", "<!-- open", "<script>x", "a < b and c > d", "<p>" * 3000 + "deep"]
     rows = spark.createDataFrame([(i, p, "own") for i, p in enumerate(pages)], "page_id long, html string, n_chars string")
     got = [r.text for r in maintext.extract_main_text(rows).orderBy("page_id").collect()]
     assert got[:3] == ["", "", "<"] and got[4] == "text only" and got[6:8] == ["", ""] and got[9] == "deep"
     assert maintext.extract_main_text(rows.limit(0)).count() == 0
+    assert maintext.extract_main_text(rows, name="n_chars").columns == ["page_id", "html", "n_chars"]
 
 
 def test_pages_of_a_table(spark, sf_small):
