@@ -20,10 +20,12 @@ def with_arrow_columns(
     """Add columns that ``compute`` makes from each Arrow batch; one output row per input row.
 
     ``keep`` names the input columns to return (all by default).  Leaving out
-    the text keeps it from being sent back from the Python workers.
+    the text keeps it from being sent back from the Python workers.  An input
+    column with the name of an added one is replaced.
     """
     ship_package(df.sparkSession)
-    keep = list(df.columns if keep is None else keep)
+    added = {f.name.lower() for f in fields}
+    keep = [c for c in (df.columns if keep is None else keep) if c.lower() not in added]
     schema = StructType([df.schema[c] for c in keep] + list(fields))
     names = schema.names
 

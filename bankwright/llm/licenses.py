@@ -163,12 +163,20 @@ for _parts in ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND")):
         _NAMED[_name] = _code
         _NAMED |= {f"{_name} {v}": f"{_code}-{_version(v)}" for v in ("1", "2", "2 5", "3", "4")}
 
-# Every known sentence and notice has one of the first, or follows one; texts without them need no closer look.
-ANCHOR = (
-    "(?i)licen[cs]e|redistribution|permission|public domain|cc0|"
-    "(?:released|distributed|published|available|provided|covered|shared|offered|terms of)[^a-z]+(?:under|the)"
+# Words that begin a notice.  "by" needs a word that only licences go with: "published by MIT" names no licence.
+NOTICE_STARTS = (
+    *(f"{verb} under" for verb in "licensed released distributed redistributed published available provided covered shared offered used".split()),
+    "licensed by",
+    "covered by",
+    "governed by",
+    "under the terms",
+    "subject to the terms",
+    "spdx license identifier",
 )
-LATER_ANCHOR = "advertising materials"
+# Every known sentence has one of these words, and every notice one of its starts, with any marks, or the word that opens
+# a comment line, between the words; texts without them need no closer look.
+_GAP = "[^a-z]+(?:(?:dnl|rem)[^a-z]+)?"
+ANCHOR = "(?i)licen[cs]e|redistribution|permission|public domain|cc0|advertising materials|" + "|".join(x.replace(" ", _GAP) for x in NOTICE_STARTS)
 
 # Spellings that mean the same, in words parted by single spaces.
 _SAME = (("licence", "license"), (r"\b(gpl|mpl|epl|apache|bsd)v?(?=[0-9])", "$1 "), (r"\b(?:version|ver|v) ?(?=[0-9])", ""), (r"(?<= [0-9]) 0\b", ""))
@@ -195,8 +203,8 @@ _NAME = _any(_NAMED)
 _LINK = "(?: (?:the|terms|of|either|both|a|an|or|and|conditions|with|license|licenses|your|choice|dual)){0,10}"
 _NOTICE = (
     "(?<!\\b(?:not|never|longer|t|formerly|previously) )"
-    "(?:(?:licensed|released|distributed|redistributed|published|available|provided|covered|shared|offered|used) (?:under|by)|"
-    "under the terms|subject to the terms|governed by|spdx license identifier|license)"
+    # "License: MIT" is a notice, "the license of MIT students" is none.
+    f"(?:(?:{'|'.join(NOTICE_STARTS)})|license(?! of\\b))"
     f"(?:{_LINK} {_NAME}){{1,50}}"
 )
 _SEARCH = f"\\b(?:{_any(_KNOWN)}|{_NOTICE})"
@@ -249,10 +257,10 @@ def find_licenses(df: DataFrame, *, text: str = "text", keep: list[str] | None =
     Each identifier is listed once, in text order.  Licences have their SPDX
     names, without "-only"; a notice that gives no version or number of
     clauses has the family's name, such as "GPL" or "BSD".  Null and empty
-    texts have none.
+    texts have none.  Columns of the same names are replaced.
     """
     none = F.array().cast("array<string>")
-    keep = list(df.columns if keep is None else keep)
+    keep = [c for c in (df.columns if keep is None else keep) if c.lower() not in {n.lower() for n in names}]
     # Arrays of one element make each step's result a variable, which is computed once.
     words = F.when(F.col(text).rlike(ANCHOR), F.array(normalised(F.col(text)))).otherwise(none)
     ids = F.flatten(F.transform(words, _identifiers))

@@ -329,5 +329,4 @@ def extract_main_text(pages: DataFrame, *, html_column: str = "html", keep: list
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([main_text(x.as_py()) for x in batch.column(html_column)], pa.string())]
 
-    keep = [c for c in (pages.columns if keep is None else keep) if c.lower() != name.lower()]
     return with_arrow_columns(pages, [StructField(name, StringType())], compute, keep)

@@ -35,7 +35,7 @@ MAX_PASSES = 2
 SHARD_BLOCKS = 1 << 20
 LEAST_SHARDS = 8
 # Rows that are laid end to end in one task, about.
-CHUNK_ROWS = 20_000
+CHUNK_ROWS = 5_000
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], total: float, most: float = MAX_PASSES) -> np.ndarray:
@@ -94,13 +94,13 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 def _laid_out(sized: DataFrame) -> DataFrame:
-    """Add ``start``: the words of the row's source that come before it, in an order fixed by the ids.
+    """Add ``start``: the words of the row's source that come before it, in an order fixed by ids and texts.
 
     Rows are dealt to chunks by a hash; sums run inside a chunk, and over the
     few totals of the chunks, so that one large source is spread over tasks.
     """
     chunks = max(1, math.ceil(sized.count() / CHUNK_ROWS))
-    rows = sized.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
+    rows = sized.withColumn("chunk", F.pmod(F.xxhash64("id.doc_id", "id.text_hash"), F.lit(chunks)))
     before = Window.partitionBy("s", "chunk").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("inside", F.coalesce(F.sum("size").over(before), F.lit(0)))
     totals = rows.groupBy("s", "chunk").agg(F.sum("size").alias("total"))
@@ -147,11 +147,11 @@ def mix(
 ) -> tuple[DataFrame, DataFrame]:
     """The mix as (sizes, pieces).
 
-    ``sizes`` has a row per row of ``docs``: doc_id, size (its words),
-    source_size and target (of its source, in words).  ``pieces`` says which
-    words the mix takes: doc_id, shard, block, first (its first word in the
-    document), n (words) and times; a document of which nothing is taken has
-    no row there.  Null and empty texts have size 0 and rows without a source
+    ``sizes`` has a row per row of ``docs``: doc_id, row (a number of its own,
+    since ids may repeat or be null), size (its words), source_size and target
+    (of its source, in words).  ``pieces`` says which words the mix takes:
+    doc_id, row, shard, block, first (its first word in the document), n
+    (words) and times; a document of which nothing is taken has no row there.  Null and empty texts have size 0 and rows without a source
     form a source of their own.  One row per source goes through the driver.
     The same input gives the same mix.
     """
@@ -160,8 +160,13 @@ def mix(
     def size(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array(np.concatenate([wordscan.words(t).counts for t in wordscan.slices(batch.column("text"))]), pa.int64())]
 
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(source).alias("source"), F.col(text).alias("text"))
-    sized = stored(with_arrow_columns(texts, [StructField("size", LongType())], size, ["id", "source"]), "mixture-sizes")
+    texts = docs.select(
+        F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(source).alias("source"), F.col(text).alias("text")
+    )
+    counted = with_arrow_columns(texts, [StructField("size", LongType())], size, ["doc_id", "text_hash", "source"])
+    # Only equal rows are told apart by their number, so the mix does not depend on how the table is split.
+    key = F.struct("doc_id", "text_hash", F.monotonically_increasing_id().alias("row"))
+    sized = stored(counted.select(key.alias("id"), "source", "size"), "mixture-sizes")
     totals = [tuple(r) for r in sized.groupBy("source").agg(F.sum("size")).collect()]
     totals.sort(key=lambda r: (r[0] is None, (r[0] or "").encode("utf-8")))
     sizes = np.array([n for _, n in totals], dtype=np.int64)
@@ -171,7 +176,7 @@ def mix(
         "name string, s long, source_size long, target double",
     )
     rows = sized.join(F.broadcast(listed), sized["source"].eqNullSafe(F.col("name")))
-    report = rows.select("id", "size", "source_size", "target")
+    report = rows.select("id.doc_id", "id.row", "size", "source_size", "target")
 
     blocks = -(-sizes // block_words)
     # A source's blocks average a little under the full length, as its last one is short.
@@ -185,8 +190,8 @@ def mix(
     first = F.greatest(F.col("block") * block_words, F.col("start"))
     last = F.least((F.col("block") + 1) * block_words, F.col("start") + F.col("size"))
     cut = cut.select("id", "s", "block", (first - F.col("start")).alias("first"), (last - first).alias("n"))
-    pieces = cut.join(picks, ["s", "block"]).select("id", "shard", "block", "first", "n", "times")
-    return report.withColumnRenamed("id", "doc_id"), pieces.withColumnRenamed("id", "doc_id")
+    pieces = cut.join(picks, ["s", "block"]).select("id.doc_id", "id.row", "shard", "block", "first", "n", "times")
+    return report, pieces
 
 
 def mixed_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source", n_chars: str = "n_chars") -> DataFrame:
@@ -196,13 +201,17 @@ def mixed_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     of that pass in ``text``; a whole document keeps its text as it was, and
     pieces that do not adjoin are joined by a line break.  ``n_chars``, where
     there is such a column, is counted anew.  Documents of which nothing was
-    taken are left out.  The ids of ``docs`` must be unique.
+    taken are left out.  Ids may repeat or be null.
     """
-    _, pieces = mix(docs, doc_id=doc_id, text=text, source=source)
-    own, runs, turn, made = (free_name(docs, n) for n in ("_taken_id", "_runs", "_pass", "_mixed"))
+    number, own, runs, turn, made = (free_name(docs, n) for n in ("_number", "_taken_id", "_runs", "_pass", "_mixed"))
+    if docs.where(F.col(doc_id).isNull()).isEmpty() and docs.groupBy(doc_id).count().where("count > 1").isEmpty():
+        numbered, number = docs, doc_id
+    else:
+        numbered = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    _, pieces = mix(numbered, doc_id=number, text=text, source=source)
     passes = pieces.select("doc_id", "first", "n", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias(turn))
     passes = passes.groupBy(F.col("doc_id").alias(own), turn).agg(F.sort_array(F.collect_list(F.struct("first", "n"))).alias(runs))
-    taken = docs.join(passes, docs[doc_id] == F.col(own))
+    taken = numbered.join(passes, numbered[number] == F.col(own))
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         out = []

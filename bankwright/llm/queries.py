@@ -52,8 +52,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its size, its source's size and target, and the words that the mix takes of it."""
     sizes, pieces = mixture.mix(read_table(spark, tables_dir, "documents"))
-    taken = pieces.groupBy(F.col("doc_id").alias("id")).agg(F.sum(F.col("n") * F.col("times")).alias("taken"))
-    joined = sizes.join(taken, F.col("doc_id") == F.col("id"), "left")
+    taken = pieces.groupBy("row").agg(F.sum(F.col("n") * F.col("times")).alias("taken"))
+    joined = sizes.join(taken, "row", "left")
     return joined.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
 
 

@@ -113,8 +113,9 @@ def judge_urls(pages: DataFrame, *, url: str = "url", rules: Sequence[Rule] = RU
 
     The models learn from all distinct addresses (host and path) that a rule
     decides, and judge the others.  An address without characters has score 0.
+    Columns of the same names are replaced.
     """
-    keep = list(pages.columns if keep is None else keep)
+    keep = [c for c in (pages.columns if keep is None else keep) if c.lower() not in {n.lower() for n in names}]
     inner = [free_name(pages, f"_{n}") for n in ("host", "path", "rule", "verdict")]
     host, path = host_and_path(F.col(url))
     judged = pages.select(*keep, host.alias(inner[0]), path.alias(inner[1]))

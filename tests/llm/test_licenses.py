@@ -49,6 +49,11 @@ def test_wordings_and_wrappings(spark):
         "License: AGPL-3.0": ["AGPL-3.0"],
         "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
         "The licence was not released under\nthe MIT license.": [],
+        "This code is governed by the MPL 2.0.": ["MPL-2.0"],
+        "This file is used under the GPL.": ["GPL"],
+        "Ask for permission: the book is published by MIT Press.": [],
+        "A permission is provided by MIT.": [],
+        "The license of MIT students is valid for a year.": [],
     }
     for text, want in ((APACHE, ["Apache-2.0"]), (GPL2, ["GPL-2.0-or-later"]), (GPL2.replace("General", "Affero General").replace("version 2", "version 3"), ["AGPL-3.0-or-later"])):
         words = text.split()
@@ -82,4 +87,12 @@ def test_sentences_and_rules_fit_together():
     used = {i for _, ids in licenses.RULES for i in ids}
     assert used == set(licenses.SENTENCES)
     assert all(re.fullmatch(r"[a-z0-9]+( [a-z0-9]+)*", s) for s in licenses.SENTENCES.values())
-    assert all(re.search(f"{licenses.ANCHOR}|{licenses.LATER_ANCHOR}", s) for s in licenses.SENTENCES.values())
+    assert all(re.search(licenses.ANCHOR, s) for s in licenses.SENTENCES.values())
+
+
+def test_no_notice_is_skipped(spark):
+    """Every start of a notice is searched, also where a comment line breaks it."""
+    texts = [f"{gap.join(start.split())} the GPL 3.0" for start in licenses.NOTICE_STARTS for gap in (" ", "\n# ", "\ndnl ", ", ")]
+    found = licenses.find_licenses(spark.createDataFrame([(t, "own") for t in texts], "text string, licenses string"))
+    assert found.columns == ["text", "license_sentences", "licenses"]
+    assert [r.text for r in found.collect() if r.licenses != ["GPL-3.0"]] == []

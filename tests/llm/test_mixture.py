@@ -63,3 +63,18 @@ def test_odd_rows(odd_docs, no_docs):
     assert {r.doc_id for r in pieces.collect()} <= set(range(3, 11))
     assert mixture.mixed_documents(odd_docs).columns == odd_docs.columns
     assert mixture.mixed_documents(no_docs).count() == 0
+
+
+def test_repeated_and_missing_ids(spark):
+    """Made-up rows: each is mixed for itself, whatever its id."""
+    words = " ".join(f"w{i}" for i in range(200))
+    rows = [(1, words, "a", 9), (1, words.upper(), "a", 9), (None, words, "b", 9), (None, words, "b", 9), (2, "few words", None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _number int").repartition(3)
+    sizes, pieces = mixture.mix(docs)
+    taken = {r.row: r.taken for r in pieces.selectExpr("row", "n * times as n").groupBy("row").sum("n").toDF("row", "taken").collect()}
+    found = sizes.collect()
+    assert len({r.row for r in found}) == 5 and taken.keys() <= {r.row for r in found}
+    assert all(taken.get(r.row, 0) <= 2 * r.size for r in found)
+    mixed = mixture.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert sum(len(r.text.split()) for r in mixed.collect()) == sum(taken.values())
