@@ -33,7 +33,7 @@ STATES = 8
 # Bytes at the beginning and at the end of a word that have vectors of their own.
 BEGINNINGS = (4, 6, 8)
 ENDINGS = (4,)
-# Labelled texts used in training, at most, and the longest of them in characters.
+# Labelled texts used in training, at most, and the characters of each; of a longer one, a passage is used.
 TRAINING_ROWS = 6_000
 TRAINING_CHARS = 20_000
 EPOCHS = 9
@@ -273,7 +273,10 @@ def train(texts: list[str | None], label: np.ndarray, seed: int = 5, epochs: int
 
 
 def fit(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text", usable: Column | None = None) -> Network:
-    """Train on at most TRAINING_ROWS labelled texts of up to TRAINING_CHARS characters, chosen by a hash of their id.
+    """Train on at most TRAINING_ROWS labelled texts, chosen by a hash of their id.
+
+    Of a text over TRAINING_CHARS characters, a passage of that length is
+    used, from a place that the hash chooses.
 
     ``labels`` has doc_id and toxic (0 or 1); ``usable`` is a condition on its
     rows that says which may be learned from.
@@ -282,7 +285,9 @@ def fit(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str
     rows = rows.where("_labelled is not null and _toxic is not null")
     chosen = rows.orderBy(F.xxhash64("_labelled"), "_labelled", "_toxic").limit(TRAINING_ROWS)
     texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-    sample = texts.join(F.broadcast(chosen), F.col("_id") == F.col("_labelled")).where(F.length("_text") <= TRAINING_CHARS)
+    sample = texts.join(F.broadcast(chosen), F.col("_id") == F.col("_labelled"))
+    place = F.pmod(F.xxhash64("_id"), F.greatest(F.length("_text") - TRAINING_CHARS, F.lit(0)) + 1)
+    sample = sample.where("_text is not null").withColumn("_text", F.substring("_text", place.cast("int") + 1, F.lit(TRAINING_CHARS)))
     data = sample.select("_id", "_text", "_toxic").toArrow().to_pandas().sort_values(["_id", "_toxic", "_text"])
     return train(data["_text"].tolist(), data["_toxic"].to_numpy())
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 # Rows made up for the tests: nulls, empty and blank texts, ties, repeats, odd characters, a very long text.
@@ -33,3 +35,8 @@ def no_docs(odd_docs):
 def texts(spark, sf_small):
     """(doc_id, text) of the small documents table, as Python values."""
     return [tuple(r) for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text").collect()]
+
+
+@pytest.fixture(scope="session")
+def sf_large(sf_mid):
+    return os.path.join(os.path.dirname(sf_mid), "sf0.1")

@@ -39,15 +39,17 @@ def test_gradients_match_differences():
             assert abs((more - less) / 2e-2 - got[name].reshape(-1)[i]) < 2e-4
 
 
-def test_held_out_texts(spark, sf_mid):
-    docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
-    labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
+def test_held_out_texts(spark, sf_large):
+    """On enough texts that the result does not hang on a handful of toxic ones."""
+    docs = spark.read.parquet(f"{sf_large}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_large}/labels.parquet")
     network = toxicity.fit(docs, labels, usable=labels["doc_id"] % 4 != 0)
     rows = toxicity.score_texts(docs, network, keep=["doc_id"]).join(labels.where("doc_id % 4 = 0"), "doc_id").toPandas()
     toxic, score = rows["toxic"] == 1, rows["toxicity"]
     better = np.mean([(score[toxic] > s).mean() for s in score[~toxic]])
-    assert better > 0.75
+    assert better > 0.93
     assert ((score >= 0.5) & ~toxic).sum() <= 0.05 * (~toxic).sum()
+    assert ((score >= 0.5) & toxic).sum() > 0.7 * toxic.sum()
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
@@ -55,3 +57,13 @@ def test_odd_rows(spark, odd_docs, no_docs):
     rows = toxicity.score_texts(odd_docs, network).collect()
     assert len(rows) == 11 and all(0 <= r.toxicity <= 1 for r in rows)
     assert toxicity.score_texts(no_docs, network).count() == 0
+
+
+def test_long_texts_take_part_in_training(spark, monkeypatch):
+    """Made-up texts: a label on a long text is learned from too."""
+    monkeypatch.setattr(toxicity, "TRAINING_CHARS", 300)
+    rows = [(i, ("vile foul " if i % 2 else "calm kind ") * (100 if i < 40 else 5)) for i in range(80)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.toxicity for r in toxicity.score_texts(docs, toxicity.fit(docs, labels)).collect()}
+    assert min(scores[i] for i in range(1, 80, 2)) > max(scores[i] for i in range(0, 80, 2))
