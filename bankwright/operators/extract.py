@@ -62,7 +62,7 @@ def _read_batches(batches):
             except Exception as exc:  # a broken page is reported in its row, never fails the task
                 row = {"has_content": False, "has_problem_heading": False, "problem_text": "",
                        "solution_text": "", "full_text": "", "images": [],
-                       "parse_error": f"parse_failed: {type(exc).__name__}: {exc}"[:500]}
+                       "parse_error": f"parse_failed: {type(exc).__name__}: {exc}"}
             for name in out:
                 out[name].append(row[name])
         image_fields = [pa.field(f.name, pa.string()) for f in IMAGE_TYPE.elementType.fields]

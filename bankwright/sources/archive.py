@@ -4,6 +4,7 @@ A crawler keeps the HTML of every fetched page at
 ``<root>/<run_key>/<contest_key>/problem_<n>.html``.  ``read_page_archive``
 loads such a tree as a page table (one row per file, keys recovered from the
 path), so the extraction job can run on an archive as well as on a page table.
+``write_pages_by_run`` keeps page tables by run.
 
 Snapshots are frozen as Parquet, or exchanged as CSV; ``load_snapshot``
 reads either by the path's suffix.
@@ -18,6 +19,8 @@ from ..functions import keys as K
 
 # <run_key>/<contest_key>/problem_<n>.html at the end of a file path.
 ARCHIVE_FILE = r"([^/]+)/([^/]+)/problem_([0-9]+)\.html$"
+# Files that hold the pages of one run, at most, so that a large run is not written by one task.
+WRITERS_PER_RUN = 16
 
 
 def read_page_archive(spark: SparkSession, root: str, base_url: str = K.WIKI_BASE_URL) -> DataFrame:
@@ -49,6 +52,15 @@ def read_page_archive(spark: SparkSession, root: str, base_url: str = K.WIKI_BAS
     )
 
 
+def write_pages_by_run(pages: DataFrame, path: str) -> None:
+    """Add archived pages to a Parquet archive with one folder per crawl run.
+
+    A run's pages are written once, when it ends; readers that ask for some
+    runs open only their folders.
+    """
+    pages.repartition("run_key", F.pmod(F.xxhash64("url"), F.lit(WRITERS_PER_RUN))).write.mode("append").partitionBy("run_key").parquet(path)
+
+
 def load_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """A training snapshot from Parquet or CSV, chosen by the path's suffix (any case).
 

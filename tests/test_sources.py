@@ -10,7 +10,7 @@ import tempfile
 import pytest
 
 from bankwright.operators import extract as X
-from bankwright.sources.archive import load_snapshot, read_page_archive
+from bankwright.sources.archive import load_snapshot, read_page_archive, write_pages_by_run
 
 PAGE = (
     "<html><body><div class='mw-parser-output'><h2>Problem</h2><p>How many? (A) 1 (B) 2 (C) 3 (D) 4 (E) 5</p>"
@@ -52,3 +52,15 @@ def test_snapshot_parquet_and_csv_read_alike(spark):
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
     with pytest.raises(ValueError):
         load_snapshot(spark, os.path.join(work, "snap.json"))
+
+
+def test_pages_by_run(spark, sf_small, scratch_dir):
+    pages = spark.read.parquet(f"{sf_small}/wiki_pages.parquet")
+    runs = sorted(r[0] for r in pages.select("run_key").distinct().collect())
+    out = os.path.join(scratch_dir, "pages")
+    write_pages_by_run(pages.where(pages["run_key"] != runs[0]), out)
+    write_pages_by_run(pages.where(pages["run_key"] == runs[0]), out)
+    kept = spark.read.parquet(out)
+    assert sorted(map(tuple, kept.select(pages.columns).collect())) == sorted(map(tuple, pages.collect()))
+    one = kept.where(kept["run_key"] == runs[0])
+    assert "PartitionFilters: [isnotnull(run_key" in one._jdf.queryExecution().toString()
