@@ -3,9 +3,9 @@
 Each job reads its log as a file stream and keeps its result current:
 
 * fetch outcomes: a stateful aggregation per (run, url) whose aggregates
-  (minimum deciding attempt, bitwise-or of attempt numbers, attempt 3's
-  error) give the same answer whatever the arrival order and however often a
-  row repeats, so late attempts still count;
+  (minimum deciding attempt, attempt 3's error) give the same answer whatever
+  the arrival order and however often a row repeats, so late attempts still
+  count;
 * tag merge: a stateful aggregation per problem keeping, per tag column, the
   newest supplied value;
 * page ingest: each micro-batch of pages is parsed and its accepted records
@@ -14,7 +14,9 @@ Each job reads its log as a file stream and keeps its result current:
 State lives in the checkpoint location, so a restarted query resumes without
 losing or double-applying rows.  Updated keys are written per micro-batch
 under ``batch=<id>`` (overwritten on replay, so writes are idempotent); the
-current result is the latest row per key across batches.  No watermark is
+current result is the latest row per key across batches.  Once enough batches
+have gathered they are merged into a base, after which only that base and
+newer batches are read, however long the stream has run.  No watermark is
 set: the logs are keyed facts, not event-time windows, and a late row must
 still change its key's result.
 """
@@ -22,6 +24,9 @@ still change its key's result.
 from __future__ import annotations
 
 import os
+import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +37,8 @@ from ..operators import merge as M
 from ..session import scratch_path
 
 TAG_COLUMNS = M.TAG_COLUMNS
+# Micro-batches that are read one by one before they are merged into a base.
+MERGE_AFTER = 16
 
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int = 100) -> DataFrame:
@@ -68,24 +75,55 @@ def run_to_end(stream: DataFrame, checkpoint: str, out_dir: str, mode: str = "up
     query.awaitTermination()
 
 
-def latest_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+def _numbered(spark: SparkSession, pattern: str) -> dict[int, str]:
+    """Folders that match ``pattern``, or hold a file that does, by the batch number in their name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    paths = [re.sub(r"/_SUCCESS$", "", f.getPath().toString()) for f in found]
+    return {int(re.search(r"=(\d+)[^/]*$", p)[1]): p for p in paths}
+
+
+def current_rows(spark: SparkSession, out_dir: str, newest: Callable[[DataFrame], DataFrame],
+                 merge_after: int = MERGE_AFTER) -> DataFrame:
+    """``newest`` of all rows that micro-batches wrote to ``out_dir``.
+
+    ``newest`` keeps one row per key and all columns, and may be applied to
+    its own result and further rows.  From ``merge_after`` unmerged batches
+    on, the result is written as the new base, ``base=<last batch>-<random>``.
+    A base counts only once its write has ended, so a job that stops half way
+    loses nothing.  Older batches and bases are not read again; they are left
+    for the owner of ``out_dir`` to delete.
+    """
+    bases = _numbered(spark, f"{out_dir}/base=*/_SUCCESS")
+    merged = max(bases, default=-1)
+    fresh = {n: p for n, p in _numbered(spark, f"{out_dir}/batch=*").items() if n > merged}
+    rows = newest(spark.read.parquet(*[bases[n] for n in bases if n == merged], *fresh.values()))
+    if len(fresh) < merge_after:
+        return rows
+    base = f"{out_dir}/base={max(fresh)}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(base)
+    return spark.read.parquet(base)
+
+
+def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], merge_after: int = MERGE_AFTER) -> DataFrame:
     """The newest row per key over all written micro-batches."""
-    written = spark.read.parquet(out_dir)
-    cols = [c for c in written.columns if c not in keys and c not in ("_batch", "batch")]
-    latest = written.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
-    return latest.select(*keys, "r.*")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        cols = [c for c in rows.columns if c not in keys]
+        return rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "_batch").alias("r")).select(*keys, "r.*")
+
+    return current_rows(spark, out_dir, newest, merge_after).drop("_batch")
 
 
 # Fetch outcomes
 
 
 def attempt_state(attempts: DataFrame) -> DataFrame:
-    """Per (run, url): the deciding (attempt, status), the attempts seen as bits, attempt 3's failure."""
+    """Per (run, url): the deciding (attempt, status) and attempt 3's failure."""
     status = F.col("status_code")
     third_failed = (F.col("attempt") == 3) & status.isNull()
     return attempts.groupBy("run_key", "url").agg(
         F.min(F.when(status.isin(200, 404), F.struct("attempt", "status_code"))).alias("_decided"),
-        F.bit_or(F.expr("shiftleft(1, attempt)")).alias("_attempt_bits"),
         F.max(third_failed).alias("_third_failed"),
         F.max(F.when(third_failed, F.col("error"))).alias("_third_error"),
     )
@@ -102,12 +140,13 @@ def outcome_columns(state: DataFrame) -> DataFrame:
     return state.select("run_key", "url", http_status.cast("int").alias("http_status"), error.alias("error"))
 
 
-def stream_fetch_outcomes(spark: SparkSession, folder: str, file_glob: str, checkpoint: str, out_dir: str) -> DataFrame:
+def stream_fetch_outcomes(spark: SparkSession, folder: str, file_glob: str, checkpoint: str, out_dir: str,
+                          merge_after: int = MERGE_AFTER) -> DataFrame:
     """Keep fetch outcomes current over an attempt-log stream; returns the current result."""
     schema = spark.read.parquet(os.path.join(folder, file_glob)).schema
     stream = file_stream(spark, folder, file_glob, schema)
     run_to_end(attempt_state(stream), checkpoint, out_dir)
-    return outcome_columns(latest_rows(spark, out_dir, ["run_key", "url"]))
+    return outcome_columns(latest_rows(spark, out_dir, ["run_key", "url"], merge_after))
 
 
 # Tag merge
@@ -133,7 +172,7 @@ def apply_tag_state(bank: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def stream_tag_merge(spark: SparkSession, bank: DataFrame, folder: str, file_glob: str, checkpoint: str,
-                     out_dir: str) -> DataFrame:
+                     out_dir: str, merge_after: int = MERGE_AFTER) -> DataFrame:
     """Apply a stream of tag edits to the bank; returns the bank's tag columns after all edits so far.
 
     Edits naming problems outside the bank are dropped by a stream-static
@@ -143,7 +182,7 @@ def stream_tag_merge(spark: SparkSession, bank: DataFrame, folder: str, file_glo
     edits = M.normalized_edits(file_stream(spark, folder, file_glob, schema))
     known = edits.join(bank.select("problem_id"), "problem_id", "left_semi")
     run_to_end(tag_state(known), checkpoint, out_dir)
-    return apply_tag_state(bank, latest_rows(spark, out_dir, ["problem_id"]))
+    return apply_tag_state(bank, latest_rows(spark, out_dir, ["problem_id"], merge_after))
 
 
 # Page ingest
@@ -161,12 +200,14 @@ def _ingest_batch(attempts: DataFrame, catalog: DataFrame, out_dir: str):
 
 
 def incremental_ingest(spark: SparkSession, bank: DataFrame, attempts: DataFrame, catalog: DataFrame,
-                       folder: str, file_glob: str, checkpoint: str, out_dir: str) -> DataFrame:
+                       folder: str, file_glob: str, checkpoint: str, out_dir: str,
+                       merge_after: int = MERGE_AFTER) -> DataFrame:
     """Fold archived pages, read as a stream, into the bank; newest fetch wins per problem.
 
     Each micro-batch appends the newest accepted record per problem it saw;
     the bank is merged from the newest record per problem over all batches,
-    which is what the batch ingest merges, whatever the arrival order.
+    which is what the batch ingest merges, whatever the arrival order.  Past
+    batches are read as one base (see ``current_rows``).
     """
     schema = spark.read.parquet(os.path.join(folder, file_glob)).schema
     pages = file_stream(spark, folder, file_glob, schema).select(
@@ -179,6 +220,5 @@ def incremental_ingest(spark: SparkSession, bank: DataFrame, attempts: DataFrame
         .start()
     )
     query.awaitTermination()
-    records = spark.read.parquet(out_dir).drop("batch")
-    return I.upsert_problems(bank, I.newest_records(records))
+    return I.upsert_problems(bank, current_rows(spark, out_dir, I.newest_records, merge_after))
 
