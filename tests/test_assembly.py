@@ -10,6 +10,7 @@ import random
 import pytest
 
 from bankwright.operators import assembly as A
+from bankwright.plans import assembly as plans
 
 from .test_papersearch import NO_MAX, brute_force
 
@@ -138,3 +139,11 @@ def test_paper_store_updates(spark):
     assert tuple(b) == tuple(headers.where("name = 'B'").first()) + (False,)
     got = sorted((r.name, r.order_index, r.problem_id) for r in i.collect())
     assert got == [("A", 1, "x1"), ("B", 1, "b1")]
+
+
+def test_candidates_are_listed_per_request_last(spark, sf_small):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plans.candidates(session, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
