@@ -142,3 +142,40 @@ def test_stopping_at_container_end_changes_nothing_on_table_pages(sf_small, odd_
         pages = pq.read_table(f"{folder}/wiki_pages.parquet", columns=["html"]).column("html").to_pylist()
         for html in pages:
             assert W.read_page(html or "") == _read_whole_page(html or "")
+
+
+def _read_by_standard_parser(html: str) -> dict:
+    original = W._TreeBuilder.read_plain
+    try:
+        W._TreeBuilder.read_plain = lambda self, html: 0
+        return W.read_page(html)
+    finally:
+        W._TreeBuilder.read_plain = original
+
+
+def test_plain_markup_needs_no_standard_parser(monkeypatch):
+    html = "<!DOCTYPE html>\n<!-- a-b -->" + page(
+        PROBLEM + "<p>2 &lt; 3 <img alt=\"$x &amp; y$\" src=\"a.png\" hidden> or<br/>so</p><h2>Solution</h2><p>Yes.</p>",
+        head="<script>var s = '</p><h2>';</script><style>p{margin:0}</style>",
+    ).replace("'", '"')
+    want = _read_by_standard_parser(html)
+    monkeypatch.setattr(W._TreeBuilder, "goahead", lambda self, end: None)
+    assert W.read_page(html) == want
+    assert want["problem_text"] == "2 < 3 $x & y$ or so" and want["solution_text"] == "Yes."
+
+
+def test_plain_markup_reads_as_by_the_standard_parser(odd_dir):
+    import random
+
+    import pyarrow.parquet as pq
+
+    pages = pq.read_table(f"{odd_dir}/wiki_pages.parquet", columns=["html"]).column("html").to_pylist()[:60]
+    # Markup that is damaged on purpose for this test.
+    bits = ["<", ">", '"', "'", "/", "--", "<!--", "&amp", "</div>", "<h2>Problem", "<img alt=x/>", "<template>", "<script>", "</STYLE >",
+            "<style>", "<![CDATA[", "<?x", "</", "\x0b", "\xa0", '<a b c="d>" e>', "<p/>", "<svg:a>"]
+    pick = random.Random(7)
+    for html in pages:
+        for _ in range(10):
+            at = pick.randrange(len(html or "") + 1)
+            damaged = (html or "")[:at] + pick.choice(bits) + (html or "")[at:]
+            assert W.read_page(damaged) == _read_by_standard_parser(damaged)
