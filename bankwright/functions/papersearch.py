@@ -19,8 +19,8 @@ Two steps:
 2. Depth-first branch and bound over the survivors, ordered by reduced cost
    ``w - lam * m`` with ``lam`` the Lagrange multiplier of the time budget at
    the root.  The bound is the better of the plain top-r weights and that
-   Lagrangian bound; a subtree is also cut when its cheapest completion
-   overruns the budget or cannot meet a topic minimum.  On the branch that
+   Lagrangian bound, both within the topic limits; a subtree is also cut when
+   its cheapest completion overruns the budget or cannot meet a topic minimum.  On the branch that
    skips a candidate, every undecided candidate it dominates is banned (the
    same exchange argument), which removes the many equivalent papers that
    equal weights and minutes would otherwise make the search visit.
@@ -29,6 +29,7 @@ Two steps:
 from __future__ import annotations
 
 import sys
+from bisect import bisect_left, bisect_right, insort
 
 import numpy as np
 
@@ -46,33 +47,48 @@ def prune(weights, minutes, ids, groups, classes, n: int) -> np.ndarray:
     """
     order = sorted(range(len(ids)), key=lambda i: (-weights[i], minutes[i], ids[i]))
     keep = []
-    seen_by_class: dict[int, tuple[list, list]] = {}
+    # Per class: each group's least minutes among the candidates so far, and all of these in order.
+    least_by_class: dict[int, tuple[dict, list]] = {}
     for i in order:
-        mins, grps = seen_by_class.setdefault(classes[i], ([], []))
-        if mins:
-            m = np.asarray(mins)
-            g = np.asarray(grps)
-            dom = g[m <= minutes[i] + EPS]
-            if dom.size and (np.any(dom == groups[i]) or np.unique(dom).size >= n):
-                mins.append(minutes[i])
-                grps.append(groups[i])
-                continue
-        mins.append(minutes[i])
-        grps.append(groups[i])
-        keep.append(i)
+        least, in_order = least_by_class.setdefault(classes[i], ({}, []))
+        group, time = groups[i], minutes[i]
+        own = least.get(group)
+        if (own is None or own > time + EPS) and bisect_right(in_order, time + EPS) < n:
+            keep.append(i)
+        if own is None or time < own:
+            if own is not None:
+                del in_order[bisect_left(in_order, own)]
+            least[group] = time
+            insort(in_order, time)
     return np.asarray(keep, dtype=np.int64)
 
 
-def _top_sum(values: np.ndarray, r: int) -> float:
-    """Sum of the ``r`` largest values."""
+def _top_sum(values: np.ndarray, r: int, limits=()) -> float:
+    """Sum of the ``r`` largest values, or the largest sum of ``r`` values within ``limits``.
+
+    Each limit is (members, least, most): how many of the values at the
+    positions ``members`` are taken.  No position is in two limits.
+    """
+    total = 0.0
+    if limits:
+        free = np.ones(values.size, dtype=bool)
+        for members, least, most in limits:
+            best_first = members[np.argsort(-values[members])]
+            total += float(values[best_first[:least]].sum())
+            free[best_first[:least]] = False
+            free[best_first[most:]] = False
+            r -= least
+        values = values[free]
+    if r <= 0:
+        return total
     if r >= values.size:
-        return float(values.sum())
-    return float(np.partition(values, values.size - r)[values.size - r:].sum())
+        return total + float(values.sum())
+    return total + float(np.partition(values, values.size - r)[values.size - r:].sum())
 
 
-def lagrange_bound(w: np.ndarray, m: np.ndarray, r: int, budget: float, lam: float) -> float:
+def lagrange_bound(w: np.ndarray, m: np.ndarray, r: int, budget: float, lam: float, limits=()) -> float:
     """Upper bound on the weight of ``r`` items within ``budget`` minutes, for any lam >= 0."""
-    return _top_sum(w - lam * m, r) + lam * budget
+    return _top_sum(w - lam * m, r, limits) + lam * budget
 
 
 def root_multiplier(w: np.ndarray, m: np.ndarray, r: int, budget: float) -> float:
@@ -159,11 +175,13 @@ def choose(weights, minutes, ids, groups, classes, n: int, budget: float, lo, hi
             avail = np.bincount(c[idx], minlength=len(lo))
             if np.any(avail < need):
                 return
-        cheapest = _top_sum(-m[idx], r) * -1.0
+        room = hi - counts
+        limits = [(np.flatnonzero(c[idx] == k), int(need[k]), int(room[k])) for k in np.flatnonzero((need > 0) | (room < r))]
+        cheapest = _top_sum(-m[idx], r, limits) * -1.0
         if cheapest > rem + EPS:
             return
         if best["key"] is not None:
-            upper = W + min(_top_sum(w[idx], r), lagrange_bound(w[idx], m[idx], r, rem, lam))
+            upper = W + min(_top_sum(w[idx], r, limits), lagrange_bound(w[idx], m[idx], r, rem, lam, limits))
             if upper < best["w"] - EPS:
                 return
             if upper <= best["w"] + EPS and M + cheapest > best["m"] + EPS:

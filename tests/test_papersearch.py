@@ -81,3 +81,27 @@ def test_infeasible_budget_and_bounds():
     assert S.choose([1, 1], [5, 5], ["a", "b"], [0, 1], [0, 0], 2, 9.0, [0], [NO_MAX])[0] == "infeasible"
     assert S.choose([1, 1], [1, 1], ["a", "b"], [0, 1], [0, 1], 2, 9.0, [0, 2], [NO_MAX, 2])[0] == "infeasible"
     assert S.choose([1, 1], [1, 1], ["a", "b"], [7, 7], [0, 0], 2, 9.0, [0], [NO_MAX])[0] == "infeasible"
+
+
+def test_topic_minimums_do_not_widen_the_search():
+    # Two topics whose problems weigh little must fill half of the paper.
+    rng = random.Random(0)
+    classes = [i % 3 for i in range(300)]
+    w = [round(rng.uniform(0.5, 1) if c == 0 else rng.uniform(0, 0.4), 4) for c in classes]
+    m = [float(rng.randint(2, 12)) for _ in classes]
+    ids = [f"p{i:03d}" for i in range(300)]
+    status, picks, nodes = S.choose(w, m, ids, list(range(300)), classes, 12, 110.0, [0, 3, 3], [NO_MAX] * 3)
+    assert status == "assembled" and [classes[i] for i in picks].count(1) == 3
+    assert nodes < 100
+
+
+def test_pruning_time_grows_with_the_pool_not_its_square():
+    import time
+
+    size = 20_000
+    m = [random.Random(i).uniform(2, 12) for i in range(size)]
+    # Heavier problems take longer, so that none is dropped.
+    w = [x / 100 for x in m]
+    start = time.process_time()
+    kept = S.prune(w, m, [f"p{i:05d}" for i in range(size)], list(range(size)), [0] * size, 5)
+    assert len(kept) == size and time.process_time() - start < 5
