@@ -235,7 +235,9 @@ def fit_regressor(name: str, encoded: DataFrame, settings: TreeSettings):
         value, _ = exact_medians(listed_values(encoded, {"label": F.col("label")}))["label"]
         return SQLTransformer(statement=f"SELECT *, CAST('{value!r}' AS DOUBLE) AS prediction FROM __THIS__")
     if name == "random_forest":
-        return RandomForestRegressor(numTrees=settings.trees, maxDepth=settings.forest_depth, featureSubsetStrategy="all", **trees).fit(encoded)
+        # Deep trees take many passes; with its nodes kept, a row need not go down every tree from the root in each of them.
+        forest = RandomForestRegressor(numTrees=settings.trees, maxDepth=settings.forest_depth, featureSubsetStrategy="all", cacheNodeIds=True, **trees)
+        return forest.fit(encoded)
     if name == "gradient_boosting":
         return GBTRegressor(maxIter=settings.rounds, stepSize=settings.step, maxDepth=settings.boosting_depth, **trees).fit(encoded)
     raise ValueError(f"unknown model {name!r}")

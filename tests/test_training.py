@@ -51,6 +51,12 @@ def test_encoder_fills_gaps_and_ignores_unseen_categories(spark):
     assert encoded(encoder, spark.createDataFrame([(nan, 1.0, "c"), (7.0, 1.0, None)], schema)) == [[2.5, 0, 0], [7, 1, 0]]
 
 
+def test_forest_keeps_the_nodes_of_its_rows(spark):
+    rows = spark.range(8).selectExpr("CAST(id AS DOUBLE) AS x", "CAST(id AS DOUBLE) AS label")
+    encoded = TR.fit_encoder(rows, TR.Inputs(("x",), ())).transform(rows)
+    assert TR.fit_regressor("random_forest", encoded, SMALL).getCacheNodeIds()
+
+
 def test_snapshot_inputs_follow_the_payload_without_the_target(spark):
     """Made-up snapshot rows; lists come as JSON text, as from a CSV file."""
     rows = [
