@@ -18,7 +18,10 @@ import json
 import os
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -36,7 +39,8 @@ MODEL_ORDER = ("dummy_median", "random_forest", "gradient_boosting")
 PAYLOAD_PREFIX = "feature__"
 NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
-# Labelled rows that one partition of the training data holds, about; small fits are then not all task overhead.
+# Labelled rows that one partition of the training data holds, at least and at most, about; small fits are then not all task overhead.
+LEAST_PARTITION_ROWS = 10_000
 PARTITION_ROWS = 50_000
 
 
@@ -244,8 +248,11 @@ def fit_regressor(name: str, encoded: DataFrame, settings: TreeSettings):
 
 
 def _encoded(encoder: PipelineModel, rows: DataFrame) -> DataFrame:
-    """The rows' label, split and features, in as many partitions as their number needs."""
-    spread = rows.coalesce(max(1, -(-rows.count() // PARTITION_ROWS)))
+    """The rows' label, split and features, dealt evenly to as many partitions as their number needs, a multiple of the cores if they are many."""
+    n, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    parts = min(-(-n // LEAST_PARTITION_ROWS), -(-n // (PARTITION_ROWS * cores)) * cores)
+    # Files often hold the rows of one split, so joining them would leave the train rows to a few tasks.
+    spread = rows.repartition(parts) if parts > 1 else rows.coalesce(1)
     return encoder.transform(spread).select("split_name", "label", "features")
 
 
@@ -284,10 +291,15 @@ def compare_models(frame: DataFrame, inputs: Inputs = BANK_INPUTS, models=MODEL_
     encoded = _encoded(encoder, labelled).persist()
     chosen = selection_split([r[0] for r in encoded.select("split_name").distinct().collect()])
     scored = encoded.where(F.col("split_name").isin("train", "test", chosen))
-    results = []
-    for name in models:
+
+    def judged(name: str) -> list:
         fitted = fit_regressor(name, encoded.where(F.col("split_name") == "train"), settings)
-        results += error_metrics(fitted.transform(scored), ["split_name"]).select(F.lit(name).alias("model"), "*").collect()
+        return error_metrics(fitted.transform(scored), ["split_name"]).select(F.lit(name).alias("model"), "*").collect()
+
+    # Boosting is thousands of short jobs, which leave most cores idle; the forest is fitted meanwhile.
+    tasks = [inheritable_thread_target(frame.sparkSession)(partial(judged, name)) for name in models]
+    with ThreadPool(len(models)) as pool:
+        results = [r for found in pool.map(lambda task: task(), tasks) for r in found]
     encoded.unpersist()
     best = min((r.rmse, models.index(r.model)) for r in results if r.split_name == chosen)[1]
     rows = [(*r, r.model == models[best]) for r in results]

@@ -51,6 +51,16 @@ def test_encoder_fills_gaps_and_ignores_unseen_categories(spark):
     assert encoded(encoder, spark.createDataFrame([(nan, 1.0, "c"), (7.0, 1.0, None)], schema)) == [[2.5, 0, 0], [7, 1, 0]]
 
 
+def test_training_rows_are_dealt_evenly(spark):
+    """Made-up rows, whose train rows all lie in the first of four partitions."""
+    rows = spark.range(0, 24_000, 1, 4).selectExpr("CAST(id AS DOUBLE) AS x", "CAST(id AS DOUBLE) AS label", "IF(id < 6000, 'train', 'test') AS split_name")
+    spread = TR._encoded(TR.fit_encoder(rows, TR.Inputs(("x",), ())), rows)
+    found = spread.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count_if(F.col("split_name") == "train").alias("train")).collect()
+    assert len(found) > 1 and sum(r.rows for r in found) == 24_000
+    assert max(r.rows for r in found) < 1.1 * min(r.rows for r in found)
+    assert max(r.train for r in found) < 1.1 * min(r.train for r in found)
+
+
 def test_forest_keeps_the_nodes_of_its_rows(spark):
     rows = spark.range(8).selectExpr("CAST(id AS DOUBLE) AS x", "CAST(id AS DOUBLE) AS label")
     encoded = TR.fit_encoder(rows, TR.Inputs(("x",), ())).transform(rows)
