@@ -42,6 +42,8 @@ NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 # Labelled rows that one partition of the training data holds, at least and at most, about; small fits are then not all task overhead.
 LEAST_PARTITION_ROWS = 10_000
 PARTITION_ROWS = 50_000
+# The same for a part of the forest, which costs each partition the statistics of every node, however few rows are in it.
+FOREST_PARTITION_ROWS = 400_000
 
 
 @dataclass(frozen=True)
@@ -232,18 +234,48 @@ def fit_encoder(rows: DataFrame, inputs: Inputs) -> PipelineModel:
     return Pipeline(stages=stages).fit(rows)
 
 
+def fit_forest(encoded: DataFrame, settings: TreeSettings):
+    """The random forest; on many rows its trees are shared out among fits that run at once, and ``prediction`` is the mean over all trees.
+
+    A fit sends the statistics of each node from every partition, and most
+    nodes of deep trees have few rows.  Several fits over few partitions each
+    therefore keep all cores busy with far less to send than one over many.
+    """
+    n, cores = encoded.count(), encoded.sparkSession.sparkContext.defaultParallelism
+    # Deep trees take many passes; with its nodes kept, a row need not go down every tree from the root in each of them.
+    forest = RandomForestRegressor(
+        numTrees=settings.trees, maxDepth=settings.forest_depth, minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy="all", cacheNodeIds=True, seed=settings.seed, labelCol="label",
+    )
+    if n <= LEAST_PARTITION_ROWS:
+        return forest.fit(encoded)
+    least = max(2, -(-n // FOREST_PARTITION_ROWS))
+    fits = max(1, min(settings.trees, cores // least))
+    rows = encoded.coalesce(-(-max(least, cores) // fits))
+    if fits == 1:
+        return forest.fit(rows)
+    sizes = [settings.trees // fits + (i < settings.trees % fits) for i in range(fits)]
+    own = [{forest.numTrees: size, forest.seed: settings.seed + i, forest.predictionCol: f"_forest_{i}"} for i, size in enumerate(sizes)]
+    tasks = [inheritable_thread_target(encoded.sparkSession)(partial(forest.fit, rows, params)) for params in own]
+    with ThreadPool(fits) as pool:
+        parts = pool.map(lambda task: task(), tasks)
+    total = " + ".join(f"{size} * _forest_{i}" for i, size in enumerate(sizes))
+    return PipelineModel(stages=[*parts, SQLTransformer(statement=f"SELECT *, ({total}) / {settings.trees} AS prediction FROM __THIS__")])
+
+
 def fit_regressor(name: str, encoded: DataFrame, settings: TreeSettings):
     """One fitted candidate over ``features`` and ``label``."""
-    trees = {"minInstancesPerNode": settings.min_leaf_rows, "seed": settings.seed, "labelCol": "label"}
     if name == "dummy_median":
         value, _ = exact_medians(listed_values(encoded, {"label": F.col("label")}))["label"]
         return SQLTransformer(statement=f"SELECT *, CAST('{value!r}' AS DOUBLE) AS prediction FROM __THIS__")
     if name == "random_forest":
-        # Deep trees take many passes; with its nodes kept, a row need not go down every tree from the root in each of them.
-        forest = RandomForestRegressor(numTrees=settings.trees, maxDepth=settings.forest_depth, featureSubsetStrategy="all", cacheNodeIds=True, **trees)
-        return forest.fit(encoded)
+        return fit_forest(encoded, settings)
     if name == "gradient_boosting":
-        return GBTRegressor(maxIter=settings.rounds, stepSize=settings.step, maxDepth=settings.boosting_depth, **trees).fit(encoded)
+        boosting = GBTRegressor(
+            maxIter=settings.rounds, stepSize=settings.step, maxDepth=settings.boosting_depth,
+            minInstancesPerNode=settings.min_leaf_rows, seed=settings.seed, labelCol="label",
+        )
+        return boosting.fit(encoded)
     raise ValueError(f"unknown model {name!r}")
 
 

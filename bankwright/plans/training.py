@@ -151,6 +151,8 @@ def train_and_register(
     ``model_registry`` and ``model_scores``; the last two are the given tables
     with this run merged in.  Raises ValueError when there is nothing to train on.
     """
+    # Every step below reads the frame, and a snapshot's payloads are slow to parse.
+    frame = frame.persist()
     TR.check_trainable(frame)
     now = now or dt.datetime.now(dt.timezone.utc)
     out_dir = out_dir or scratch_path(spark, "trained-model")
@@ -164,6 +166,7 @@ def train_and_register(
     predicted = _converted(TR.predict(model, frame), target, frame)
     path = os.path.join(out_dir, "model_scores")
     R.with_run_scores(Tables(spark, tables_dir).model_scores, predicted, run_name, now).write.partitionBy("run_name").parquet(path)
+    frame.unpersist()
     return run_name, spark.read.parquet(path).where(F.col("run_name") == run_name), out_dir
 
 

@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from bankwright.operators import registry as R
@@ -67,6 +68,19 @@ def test_forest_keeps_the_nodes_of_its_rows(spark):
     assert TR.fit_regressor("random_forest", encoded, SMALL).getCacheNodeIds()
 
 
+def test_large_forests_are_fitted_in_parts(spark, scratch_dir):
+    """Made-up rows, more than one partition takes.  The parts have all trees and none twice, and predict their mean."""
+    rows = spark.range(0, 12_000, 1, 4).selectExpr("CAST(id % 97 AS DOUBLE) AS x", "CAST(id % 97 AS DOUBLE) AS label", "'train' AS split_name")
+    frame = TR._encoded(TR.fit_encoder(rows, TR.Inputs(("x",), ())), rows).persist()
+    model = TR.fit_regressor("random_forest", frame, SMALL)
+    parts = model.stages[:-1]
+    assert len(parts) == min(5, spark.sparkContext.defaultParallelism // 2) > 1
+    assert sum(p.getNumTrees for p in parts) == 5 and len({t.toDebugString.split("\n", 1)[1] for p in parts for t in p.trees}) == 5
+    model.save(os.path.join(scratch_dir, "forest"))
+    for r in PipelineModel.load(os.path.join(scratch_dir, "forest")).transform(frame).limit(200).collect():
+        assert r.prediction == pytest.approx(sum(t.predict(r.features) for p in parts for t in p.trees) / 5)
+
+
 def test_snapshot_inputs_follow_the_payload_without_the_target(spark):
     """Made-up snapshot rows; lists come as JSON text, as from a CSV file."""
     rows = [
