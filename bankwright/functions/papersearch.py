assemble_papers: give each request only the candidates its size can need

Symptom: assemble_papers shuffled far more data than it read; most of it was each pool's candidates, copied for every request of the pool and then dropped again.
Evidence: with 2,000 requests, 1.74 million candidate rows went to the requests, and three more shuffles followed on the 0.81 million that were left.
Fix: each pool now counts once, per candidate, how many technique groups of its topic hold a better one for no more minutes; a request for n problems takes those with fewer than n. Problems whose stored minutes are NaN no longer displace others.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1064 -> 859 s, shuffle 2.44 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.13 GB, longest task 71 -> 55 s, peak JVM execution memory of a task 1042 -> 228 MB; at 6 GB of input CPU 3623 -> 2346 s, shuffle 12.54 -> 4.55 GB, spill 3.64 -> 0.00 GB, read 1.61 -> 0.83 GB, longest task 298 -> 266 s, peak JVM execution memory of a task 1988 -> 847 MB; with hot keys, at 1 GB of input CPU 934 -> 686 s, shuffle 2.14 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.13 GB, longest task 66 -> 64 s, peak JVM execution memory of a task 1042 -> 228 MB.

@@ -39,28 +39,36 @@ WEIGHT_ROUND = 12
 EPS = 1e-9
 
 
-def prune(weights, minutes, ids, groups, classes, n: int) -> np.ndarray:
-    """Indices of candidates that survive dominance pruning, in preference order.
+def rivals(weights, minutes, ids, groups, classes) -> list[tuple[int, int]]:
+    """(candidate, rivals) in preference order: how many technique groups of its class hold a dominator of it.
 
     ``groups`` holds a group number per candidate, unique for candidates
-    without techniques; ``classes`` a class number per candidate.
+    without techniques; ``classes`` a class number per candidate.  Left out
+    are candidates that one of their own group dominates and those whose
+    minutes are NaN, which fit no paper.
     """
-    order = sorted(range(len(ids)), key=lambda i: (-weights[i], minutes[i], ids[i]))
-    keep = []
+    timed = np.flatnonzero(~np.isnan(minutes)).tolist()
+    found = []
     # Per class: each group's least minutes among the candidates so far, and all of these in order.
     least_by_class: dict[int, tuple[dict, list]] = {}
-    for i in order:
+    for i in sorted(timed, key=lambda i: (-weights[i], minutes[i], ids[i])):
         least, in_order = least_by_class.setdefault(classes[i], ({}, []))
         group, time = groups[i], minutes[i]
         own = least.get(group)
-        if (own is None or own > time + EPS) and bisect_right(in_order, time + EPS) < n:
-            keep.append(i)
+        if own is None or own > time + EPS:
+            found.append((i, bisect_right(in_order, time + EPS)))
         if own is None or time < own:
             if own is not None:
                 del in_order[bisect_left(in_order, own)]
             least[group] = time
             insort(in_order, time)
-    return np.asarray(keep, dtype=np.int64)
+    return found
+
+
+def prune(weights, minutes, ids, groups, classes, n: int) -> np.ndarray:
+    """Indices of candidates that survive dominance pruning, in preference order."""
+    found = rivals(weights, minutes, ids, groups, classes)
+    return np.asarray([i for i, count in found if count < n], dtype=np.int64)
 
 
 def _top_sum(values: np.ndarray, r: int, limits=()) -> float:

@@ -95,6 +95,20 @@ def test_assemble_matches_brute_force(spark, scratch_dir, apart):
         assert diffs == sorted(diffs)
 
 
+def test_requests_take_only_the_candidates_that_their_size_needs(spark, scratch_dir):
+    """Each problem is lighter and slower than the one before, so a paper of ``n`` needs the first ``n``."""
+    requests = spark.createDataFrame([("a", 2, "p"), ("b", 5, "p")], "name string, n_problems int, pool string").selectExpr(
+        "*", "1000 AS time_limit_minutes", "CAST(NULL AS STRING) AS contest_type", "CAST(NULL AS INT) AS year",
+        "CAST(NULL AS STRING) AS run_used", "CAST(NULL AS STRING) AS topic_bounds", "TIMESTAMP'2025-01-01 00:00:00' AS requested_at",
+    )
+    cands = [("p", f"q{i:02d}", None, 1.0, 1.0 - i / 100, 2.0 + i, None, []) for i in range(40)]
+    bounds = spark.createDataFrame([], "name string, topic string, min_count int, max_count int")
+    _, summary = A.assemble(requests, spark.createDataFrame(cands, CAND_SCHEMA), bounds, scratch_dir)
+    assert {r.name: len(r.problem_ids) for r in summary.collect()} == {"a": 2, "b": 5}
+    searched = spark.read.parquet(f"{scratch_dir}/pruned").groupBy("name").count()
+    assert {r.name: r["count"] for r in searched.collect()} == {"a": 2, "b": 5}
+
+
 def test_requests_with_one_filter_and_run_share_a_pool(spark):
     rows = [("a", "", 0, "r", 3), ("b", None, None, "r", 5), ("c", None, None, None, 1), ("d", "AMC_8", 2020, "r", 2)]
     requests = A.with_pool(spark.createDataFrame(rows, "name string, contest_type string, year int, run_used string, n_problems int"))

@@ -105,3 +105,22 @@ def test_pruning_time_grows_with_the_pool_not_its_square():
     start = time.process_time()
     kept = S.prune(w, m, [f"p{i:05d}" for i in range(size)], list(range(size)), [0] * size, 5)
     assert len(kept) == size and time.process_time() - start < 5
+
+
+@pytest.mark.parametrize("seed", range(50))
+def test_rivals_are_the_groups_with_a_dominator(seed):
+    w, m, ids, groups, classes, *_ = random_case(random.Random(seed))
+    want = {}
+    for i in range(len(ids)):
+        better = {
+            groups[j] for j in range(len(ids))
+            if classes[j] == classes[i] and m[j] <= m[i] and (-w[j], m[j], ids[j]) < (-w[i], m[i], ids[i])
+        }
+        if groups[i] not in better:
+            want[i] = len(better)
+    assert dict(S.rivals(w, m, ids, groups, classes)) == want
+
+
+def test_a_problem_without_a_time_displaces_no_other():
+    status, picks, _ = S.choose([1.0, 0.9], [float("nan"), 2.0], ["a", "b"], [0, 1], [0, 0], 1, 10.0, [0], [NO_MAX])
+    assert (status, picks) == ("assembled", [1])
