@@ -109,6 +109,18 @@ def test_requests_take_only_the_candidates_that_their_size_needs(spark, scratch_
     assert {r.name: r["count"] for r in searched.collect()} == {"a": 2, "b": 5}
 
 
+def test_pruning_carries_only_what_it_reads(spark):
+    """A techniques list is one text, and rate and difficulty stay behind; an empty or missing list groups nothing."""
+    cands = [("p", i, 0.5, 1.0, 1.0 - k / 10, 2.0, "algebra", t) for k, (i, t) in enumerate(
+        [("a", ["x", "y"]), ("b", ["x", "y"]), ("c", ["y", "x"]), ("d", []), ("e", None), ("f", [None]), ("g", [None])])]
+    narrow = A.searchable(spark.createDataFrame(cands, CAND_SCHEMA))
+    requests = spark.createDataFrame([("p", 9)], "name string, n_problems int")
+    active = spark.createDataFrame([("p", "algebra")], "name string, topic string")
+    kept = A.with_rivals(A.pruned_candidates(narrow, requests, active))
+    assert set(kept.columns) == {"name", "problem_id", "weight", "minutes", "primary_topic", "_group", "rivals"}
+    assert {r.problem_id: r.rivals for r in kept.collect()} == {"a": 0, "c": 1, "d": 2, "e": 3, "f": 4}
+
+
 def test_requests_with_one_filter_and_run_share_a_pool(spark):
     rows = [("a", "", 0, "r", 3), ("b", None, None, "r", 5), ("c", None, None, None, 1), ("d", "AMC_8", 2020, "r", 2)]
     requests = A.with_pool(spark.createDataFrame(rows, "name string, contest_type string, year int, run_used string, n_problems int"))
