@@ -8,6 +8,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from bankwright.operators import assembly as A
 from bankwright.plans import assembly as plans
@@ -121,6 +122,18 @@ def test_pruning_carries_only_what_it_reads(spark):
     assert {r.problem_id: r.rivals for r in kept.collect()} == {"a": 0, "c": 1, "d": 2, "e": 3, "f": 4}
 
 
+def test_settling_shuffles_candidates_once(spark):
+    cands = A.searchable(spark.createDataFrame([("a", "x", 0.5, 1.0, 1.0, 2.0, "algebra", ["t"])], CAND_SCHEMA))
+    requests = F.broadcast(spark.createDataFrame([("a", 1, 9)], "name string, n_problems int, time_limit_minutes int"))
+    active = spark.createDataFrame([], "name string, topic string, min_count int, max_count int")
+    papers = A.settled(cands, requests, active)
+    plan = papers._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("REPARTITION_BY_COL" in line for line in shuffles) == 1
+    assert not any("_group" in line for line in shuffles)
+    assert [r.picked for r in papers.collect()] == [["x"]]
+
+
 def test_requests_with_one_filter_and_run_share_a_pool(spark):
     rows = [("a", "", 0, "r", 3), ("b", None, None, "r", 5), ("c", None, None, None, 1), ("d", "AMC_8", 2020, "r", 2)]
     requests = A.with_pool(spark.createDataFrame(rows, "name string, contest_type string, year int, run_used string, n_problems int"))
